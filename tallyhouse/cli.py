@@ -18,14 +18,14 @@ from tallyhouse.batch import UNNUMBERED, Batch
 from tallyhouse.functions.money import FLAT_GROSS, GENERAL_FAULT, US_FAULT
 from tallyhouse.plans.runs.batches import FULL_RUN, Step, process_batch, storage_report
 from tallyhouse.session import build_session
-from tallyhouse.sources.inputs import read_feeds
+from tallyhouse.sources.inputs import read_catalog_feeds, read_feeds
 from tallyhouse.sources.tables import Warehouse
 
 GROSS_RULES = {"flat": FLAT_GROSS, "us-fault": US_FAULT, "general-fault": GENERAL_FAULT}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``plans`` and ``streaming`` that makes a DataFrame of an input folder."""
+    """The public functions that turn a session and an input folder into a DataFrame, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -39,8 +39,11 @@ def _is_job(value: object, module_name: str) -> bool:
         return False
     signature = inspect.signature(value)
     required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-    is_public = not value.__name__.startswith("_")
-    return is_public and required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    return (
+        not value.__name__.startswith("_")
+        and required == ["spark", "data_dir"]
+        and signature.return_annotation == "DataFrame"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,7 +53,9 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = commands.add_parser("batch", help="stage, load and audit one batch")
     batch.set_defaults(command=_run_batch)
-    batch.add_argument("--input", help="folder of the four feeds; only the stage step needs it")
+    source = batch.add_mutually_exclusive_group()
+    source.add_argument("--input", help="folder of the four feeds; only the stage step needs them")
+    source.add_argument("--namespace", help="catalog namespace of the four feeds")
     batch.add_argument("--warehouse", required=True, help="folder of the stored tables")
     batch.add_argument("--steps", nargs="+", choices=[step.value for step in Step])
 
@@ -80,11 +85,15 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 def _run_batch(options: argparse.Namespace) -> None:
     steps = [Step(name) for name in options.steps] if options.steps else FULL_RUN
-    if Step.STAGE in steps and not options.input:
-        raise SystemExit("the stage step needs --input")
+    if Step.STAGE in steps and not (options.input or options.namespace):
+        raise SystemExit("the stage step needs --input or --namespace")
     spark = build_session()
     warehouse, batch = Warehouse(spark, options.warehouse), _batch(options)
-    sources = read_feeds(spark, options.input) if Step.STAGE in steps else None
+    sources = None
+    if options.input:
+        sources = read_feeds(spark, options.input)
+    elif options.namespace:
+        sources = read_catalog_feeds(spark, options.namespace)
     process_batch(sources, warehouse, batch, GROSS_RULES[options.gross_rule or "flat"], steps)
     storage_report(warehouse, batch).show(truncate=False)
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import union_all, with_keys_in, without_keys_in
 
 
@@ -37,8 +38,17 @@ def changed_since(source: DataFrame, stored: DataFrame, cursor: str) -> DataFram
     return source.where(F.col(cursor) > F.lit(mark).cast(stored.schema[cursor].dataType))
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All batch rows, and the stored rows whose key the batch lacks. Null keys match nothing."""
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """All batch rows, and the stored rows whose key the batch lacks. Null keys match nothing.
+
+    With ``strict``, a batch that has a null or repeated key is refused.
+    """
+    if strict:
+        counts = batch.groupBy(*keys).count()
+        if conflict := counts.where(~present(*keys) | (F.col("count") > 1)).first():
+            raise ValueError(f"the batch has a null or repeated key: {conflict}")
     return without_keys_in(stored, batch, keys).unionByName(batch)
 
 

@@ -20,11 +20,10 @@ def frequent_sets(
 ) -> DataFrame:
     """Sets of two or more items held by enough baskets: ``items``, ``basket_cnt``, ``support``.
 
-    Rare items are dropped before baskets are gathered. That bounds even a huge basket, since the
-    frequent items number at most the mean basket size divided by ``min_share``.
+    Items on too few rows to be frequent are dropped before baskets are gathered. That bounds even
+    a huge basket: the other items number at most the mean rows per basket divided by ``min_share``.
     """
-    distinct = rows.where(present(basket, item)).select(basket, item).distinct()
-    contents = materialize(distinct, "basket-contents")
+    contents = rows.where(present(basket, item)).select(basket, item)
     basket_cnt = contents.select(basket).distinct().count()
     needed = max(min_baskets, ceil(basket_cnt * min_share))
 
@@ -32,7 +31,7 @@ def frequent_sets(
     gathered = (
         lookup(contents, materialize(frequent, "frequent-items"), [item], "left_semi")
         .groupBy(basket)
-        .agg(F.collect_list(item).alias("items"))
+        .agg(F.collect_set(item).alias("items"))
     )
     baskets = materialize(gathered.where(F.size("items") > 1).select("items"), "baskets")
 

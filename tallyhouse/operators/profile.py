@@ -2,47 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.text import value_text
-from tallyhouse.functions.totals import count_total, widened
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.totals import widened
+from tallyhouse.operators.joins import lookup, union_all
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column: rows, nulls, exact distinct values, the commonest's rows, and the range.
 
-    One scan counts the values of all columns, and every figure is read off those counts.
+    Columns of one type are stacked and their values counted together. So each column is read once,
+    the shuffled rows are narrow, and the number of stages doesn't grow with the number of columns.
     """
-    names = rows.columns
-    column_nm = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
-    values = rows.groupingSets([[name] for name in names], *names).agg(
-        column_nm.alias("_column"), F.count("*").alias("_rows")
+    by_type: dict[DataType, dict[str, list[str]]] = {}
+    for table, rows in tables.items():
+        for column in rows.schema:
+            by_type.setdefault(column.dataType, {}).setdefault(table, []).append(column.name)
+    return union_all(_profile_alike(tables, columns, kind) for kind, columns in by_type.items())
+
+
+def _profile_alike(
+    tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]], data_type: DataType
+) -> DataFrame:
+    labels, stacked = [], []
+    for table, names in columns.items():
+        values = tables[table].select(F.posexplode(F.array(names)).alias("id", "value"))
+        stacked.append(values.withColumns({"id": F.col("id") + len(labels), "seen": F.lit(True)}))
+        labels += [[table, name] for name in names]
+    # An unseen null for every column keeps the columns of empty tables in the result.
+    stacked.append(stacked[0].sparkSession.range(len(labels), numPartitions=1))
+    counts = union_all(stacked).groupBy("id", "value").agg(F.count("seen").alias("rows"))
+
+    profiles = counts.groupBy("id").agg(
+        F.sum("rows").alias("row_cnt"),
+        F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_cnt"),
+        F.count("value").alias("distinct_cnt"),
+        F.max(F.when(present("value"), F.col("rows")).otherwise(0)).alias("top_cnt"),
+        value_text(F.min("value"), data_type).alias("min_txt"),
+        value_text(F.max("value"), data_type).alias("max_txt"),
     )
-
-    def profile(name: str, data_type) -> Column:
-        # A column is null in the rows that count other columns, and aggregates skip nulls.
-        row_cnt = count_total(F.when(F.col("_column") == name, F.col("_rows")))
-        filled_rows = F.when(present(name), F.col("_rows"))
-        return F.struct(
-            F.lit(name).alias("column_nm"),
-            row_cnt.alias("row_cnt"),
-            (row_cnt - count_total(filled_rows)).alias("null_cnt"),
-            F.count(name).alias("distinct_cnt"),
-            F.coalesce(F.max(filled_rows), F.lit(0)).alias("top_cnt"),
-            value_text(F.min(name), data_type).alias("min_txt"),
-            value_text(F.max(name), data_type).alias("max_txt"),
-        )
-
-    profiles = F.array(*(profile(field.name, field.dataType) for field in rows.schema))
-    return values.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    label = F.lit(labels)[F.col("id")]
+    return profiles.select(label[0].alias("table_nm"), label[1].alias("column_nm"), "*").drop("id")
 
 
 def daily_volume(rows: DataFrame, time: str) -> DataFrame:
-    """``row_cnt`` for every ``volume_dt`` from the table's first day to its last, zeros included."""
+    """``row_cnt`` for every ``volume_dt`` from the first day to the last, zeros included."""
     counts = rows.where(present(time)).groupBy(day_of(time).alias("volume_dt")).count()
     span = counts.agg(F.sequence(F.min("volume_dt"), F.max("volume_dt")).alias("days"))
     calendar = span.select(F.explode("days").alias("volume_dt"))

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.incremental import greatest_per_key
+from tallyhouse.operators.joins import lookup, with_keys_in
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -38,13 +39,31 @@ def stratified_sample(
     """Draw ``size(group_cnt)`` rows from each group, without replacement; adds ``group_cnt``.
 
     Each row gets a lottery number from its contents and the seed, and the lowest numbers win, so
-    the sample doesn't depend on row order. A histogram of the numbers' leading bits shows in which
-    bucket a group's quota runs out, and only that sliver of the group has to be sorted.
+    the sample doesn't depend on row order. Identical rows get different numbers. The draw works on
+    128-bit fingerprints, and only the winners' rows are fetched.
     """
-    ticket = F.xxhash64(F.lit(seed), "_copy", *_with_null_flags(rows.columns))
-    lottery = numbered_copies(rows).withColumn("_ticket", ticket)
-    lottery = lottery.withColumn("_bucket", F.shiftright("_ticket", 64 - _BUCKET_BITS))
+    # Spark's hashes skip nulls, so without the flags (1, null) would hash as (null, 1) does.
+    contents = [part for name in rows.columns for part in (F.isnull(name), name)]
+    prints = {f"_print_{half}": F.xxhash64(F.lit(half), *contents) for half in (0, 1)}
+    printed = rows.withColumns(prints)
+
+    entrants = numbered_copies(materialize(printed.select(*keys, *prints), "fingerprints"))
+    lottery = entrants.withColumn("_ticket", F.xxhash64(F.lit(seed), *prints, "_copy"))
+    lowest = _lowest_tickets(lottery, keys, size).select(*prints, "group_cnt")
+    winners = materialize(lowest, "winners")
+    drawn_rows = greatest_per_key(with_keys_in(printed, winners, list(prints)), list(prints))
+    return lookup(winners, drawn_rows, list(prints)).select(*rows.columns, "group_cnt")
+
+
+def _lowest_tickets(
+    lottery: DataFrame, keys: Sequence[str], size: Callable[[Column], Column]
+) -> DataFrame:
+    """Each group's quota of lowest tickets.
 
+    A histogram of the tickets' leading bits shows in which bucket the quota runs out, so only that
+    sliver of a group has to be sorted.
+    """
+    lottery = lottery.withColumn("_bucket", F.shiftright("_ticket", 64 - _BUCKET_BITS))
     group = Window.partitionBy(*keys)
     histogram = lottery.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows"))
     before = F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows")
@@ -56,17 +75,10 @@ def stratified_sample(
     )
 
     placed = lookup(lottery, materialize(last_buckets, "quotas"), keys, nulls_match=True)
-    rank = F.row_number().over(group.orderBy("_ticket", *rows.columns))
     narrow_winners = (
         placed.where(F.col("_bucket") == F.col("_last_bucket"))
-        .withColumn("_rank", rank)
+        .withColumn("_rank", F.row_number().over(group.orderBy("_ticket", *lottery.columns)))
         .where(F.col("_rank") <= F.col("_wanted"))
         .drop("_rank")
     )
-    clear_winners = placed.where(F.col("_bucket") < F.col("_last_bucket"))
-    return clear_winners.unionByName(narrow_winners).select(*rows.columns, "group_cnt")
-
-
-def _with_null_flags(names: Sequence[str]) -> list[Column]:
-    """Spark's hashes skip nulls, so without the flags (1, null) would hash as (null, 1) does."""
-    return [part for name in names for part in (F.isnull(name), F.col(name))]
+    return placed.where(F.col("_bucket") < F.col("_last_bucket")).unionByName(narrow_winners)

@@ -32,6 +32,12 @@ SCENARIOS = {"FLAT_110": FLAT_GROSS, "US_115": US_FAULT, "ALL_112": GENERAL_FAUL
 PLAUSIBLE_FACTORS = (1.095, 1.105)
 
 
+def invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in full the stored fact rows that fail the gross audit, and by how much."""
+    failing = read_stored_fact(spark, data_dir).where(gross_is_wrong())
+    return failing.withColumn("gross_error", gross_error())
+
+
 def audit_under_rules(fact: DataFrame, rules: Mapping[str, GrossRule]) -> DataFrame:
     """What the gross audit would report under each named rule, from one pass over the fact."""
 

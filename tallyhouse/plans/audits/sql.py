@@ -1,9 +1,15 @@
-"""The audits' results stated plainly in DuckDB SQL over the input tables, to test the jobs against."""
+"""The audits' results stated plainly in DuckDB SQL, to test the jobs against."""
 
 from __future__ import annotations
 
 from tallyhouse.functions.keys import NULL_PART
-from tallyhouse.plans.loads.sql import ORDER_FACT, SALES_SUMMARY
+from tallyhouse.plans.loads.sql import (
+    ORDER_FACT,
+    REVENUE_STATUS,
+    SALES_SUMMARY,
+    VALUE_SEGMENT,
+    minute_boundaries,
+)
 
 GROSS_ERROR = "(gross_amount - line_item_amount - tax_amount)"
 ORDER_MONTH = "date_trunc('month', order_date)::DATE"
@@ -115,6 +121,12 @@ SUM_DETAILS = _details(
     SUM_HEADERS, 20250916001, ["order_id"], ("TOTAL_AMOUNT", "TOTAL_AMOUNT"), _SUM_FAILURES
 )
 
+ORDERS_FAILING_SUM_HEADER = f"""
+SELECT order_id, count(*) AS sales_cnt, max(total_amount) AS greatest_total, item_sum
+FROM ({SALES_SUMMARY}) JOIN ({ITEM_SUMS}) USING (order_id)
+GROUP BY ALL HAVING sum(item_sum) <> greatest_total
+"""
+
 SUM_BLIND_SPOTS = f"""
 SELECT *, CASE WHEN sales_cnt = 0 THEN 'NOT_IN_SALES'
                WHEN item_sum IS NULL THEN 'NULL_SUM'
@@ -153,6 +165,28 @@ UNION ALL {_scenario("US_115", "if(country_code = 'US', 1.15, 1.10)")}
 UNION ALL {_scenario("ALL_112", "1.12")}
 """
 
+FAILING_FACT_ROWS = f"""
+SELECT *, {GROSS_ERROR}::DECIMAL(15, 2) AS gross_error FROM stored_fact WHERE gross_error <> 0
+"""
+
+_RULES = {
+    "pay_latency_minutes": minute_boundaries("order_created_ts", "payment_ts"),
+    "tax_amount": "round(line_item_amount * 0.1, 2)",
+    "gross_amount": "round(line_item_amount * 1.1, 2)",
+    "order_value_segment": VALUE_SEGMENT,
+    "revenue_impact_status": REVENUE_STATUS,
+    "fct_order_sk": "order_id || product_code",
+}
+
+WRONG_DERIVATIONS = " UNION ALL ".join(
+    f"""
+    SELECT order_id, product_code, '{name}' AS column_nm, {name}::TEXT AS stored_txt,
+           ({rule})::TEXT AS expected_txt
+    FROM stored_fact WHERE stored_txt IS DISTINCT FROM expected_txt
+    """
+    for name, rule in _RULES.items()
+)
+
 FAILURE_SLICES = f"""
 WITH judged AS (SELECT *, {ORDER_MONTH} AS order_month, {GROSS_ERROR} AS miss FROM stored_fact)
 SELECT grouping(order_month, country_code, channel)::INT AS rolled_up,
@@ -253,8 +287,8 @@ FROM episodes LEFT JOIN audits USING (dq_type_dc, nr)
 """
 
 LOG_INTEGRITY = """
-SELECT dq_header_sk, dq_type_dc, audit_headers.etl_nr, failed_cnt, count(dq_detail_sk) AS detail_cnt,
-       detail_cnt - count(DISTINCT dq_detail_sk) AS repeated_cnt,
+SELECT dq_header_sk, dq_type_dc, audit_headers.etl_nr, failed_cnt,
+       count(dq_detail_sk) AS detail_cnt, detail_cnt - count(DISTINCT dq_detail_sk) AS repeated_cnt,
        CASE WHEN dq_type_dc IS NULL THEN 'NO_HEADER'
             WHEN status_cd = 'P' AND detail_cnt > 0 THEN 'DETAILS_ON_PASS'
             WHEN status_cd = 'F' AND detail_cnt = 0 THEN 'DETAILS_MISSING'

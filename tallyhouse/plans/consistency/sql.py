@@ -89,6 +89,13 @@ SELECT concat_ws(chr(9), {_TEXT_FIELDS}) AS record_txt FROM stored_fact
 WHERE {_FEW_DIGITS} AND NOT regexp_matches(concat({_TEXT_FIELDS}), '[\t\r\n]')
 """
 
+EXPORT_LOSSES = f"""
+WITH extract_lines AS (SELECT 0 AS line_id, record_txt FROM ({EXPORTED_LINES}))
+SELECT * EXCLUDE (sign), sum(sign)::BIGINT AS change_cnt
+FROM (SELECT *, 1 AS sign FROM ({ACCEPTED_RECORDS}) UNION ALL SELECT *, -1 FROM ({TARGET_EXTRACT}))
+GROUP BY ALL HAVING change_cnt <> 0
+"""
+
 KEY_STATUSES = _key_statuses(ACCEPTED_RECORDS, "FROM stored_fact")
 
 _DIFFERENCES = " UNION ALL ".join(

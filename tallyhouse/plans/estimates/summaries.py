@@ -70,9 +70,8 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("pair_cnt"), latencies.alias("latencies"))
     )
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "latencies")
-    return groups.select("*", F.explode(by_percentile).alias("percentile", "latency_minutes")).select(
-        "order_month", "payment_mode", "percentile", "pair_cnt", "latency_minutes"
-    )
+    listed = groups.select("*", F.explode(by_percentile).alias("percentile", "latency_minutes"))
+    return listed.select("order_month", "payment_mode", "percentile", "pair_cnt", "latency_minutes")
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.004) -> DataFrame:

@@ -59,19 +59,23 @@ def join_order_lines(
     return salted_join([buyers, *children], "order_id", hot_orders, payments is not None)
 
 
+def fact_derivations(rule: GrossRule = FLAT_GROSS) -> dict[str, Column]:
+    """The fact columns that follow from other columns of the same row, and how."""
+    return {
+        "pay_latency_minutes": minutes_between("order_created_ts", "payment_ts"),
+        "tax_amount": tax_amount("line_item_amount"),
+        "gross_amount": gross_by_country("line_item_amount", "country_code", rule),
+        "order_value_segment": value_segment("line_item_amount"),
+        "revenue_impact_status": revenue_status("order_status", "payment_status"),
+        "fct_order_sk": fact_key(),
+    }
+
+
 def derive_fact_columns(lines: DataFrame, rule: GrossRule = FLAT_GROSS) -> DataFrame:
     """Add the fact's measures, labels and key to joined order lines."""
-    return lines.withColumns(
-        {
-            "pay_latency_minutes": minutes_between("order_created_ts", "payment_ts"),
-            "processing_days": days_between("order_created_ts", "order_updated_ts"),
-            "line_item_amount": F.col("amount"),
-            "tax_amount": tax_amount("amount"),
-            "gross_amount": gross_by_country("amount", "country_code", rule),
-            "order_value_segment": value_segment("amount"),
-            "revenue_impact_status": revenue_status("order_status", "payment_status"),
-            "fct_order_sk": fact_key(),
-        }
+    processing_days = days_between("order_created_ts", "order_updated_ts")
+    return lines.withColumnRenamed("amount", "line_item_amount").withColumns(
+        {"processing_days": processing_days, **fact_derivations(rule)}
     )
 
 
@@ -154,3 +158,11 @@ def order_fact(
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals per order and payment status as the view ``int_sales_order``."""
     return publish_view(build_sales(read_feeds(spark, data_dir)), SALES_MART)
+
+
+def paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs of item and payment that the sales totals add up, to trace a wrong total."""
+    feeds = read_feeds(spark, data_dir)
+    marked = feeds._replace(payments=feeds.payments.withColumn("is_paid", F.lit(True)))
+    columns = ["order_id", "customer_id", "item_id", "payment_id", "payment_status"]
+    return join_order_lines(*marked).where("is_paid").select(*columns, "quantity", "amount")

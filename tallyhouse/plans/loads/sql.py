@@ -1,8 +1,9 @@
-"""The loads' results stated plainly in DuckDB SQL over the input tables, to test the jobs against."""
+"""The loads' results stated plainly in DuckDB SQL, to test the jobs against."""
 
 from __future__ import annotations
 
-from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, Feed
+from tallyhouse.functions.keys import NULL_PART
+from tallyhouse.sources.inputs import CURSOR_FEEDS, CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, Feed
 
 RUN_NUMBERS = """
 SELECT 20250916001 AS run_nr
@@ -13,6 +14,11 @@ UNION SELECT etl_nr FROM payment_delta
 """
 
 
+def minute_boundaries(start: str, end: str) -> str:
+    """The signed number of minute boundaries between two timestamps."""
+    return f"date_diff('minute', date_trunc('minute', {start}), date_trunc('minute', {end}))"
+
+
 def versions(feed: Feed) -> str:
     """Every received row of a feed, with the batch that brought it."""
     return f"SELECT *, 20250916001 AS etl_nr FROM {feed.name}_feed UNION ALL FROM {feed.name}_delta"
@@ -25,7 +31,8 @@ def staged_by_run(feed: Feed) -> str:
     WITH received AS ({versions(feed)}),
     runs AS ({RUN_NUMBERS}),
     marks AS (
-        SELECT run_nr, (SELECT max(updated_ts) FROM received WHERE etl_nr < run_nr) AS mark FROM runs
+        SELECT run_nr, (SELECT max(updated_ts) FROM received WHERE etl_nr < run_nr) AS mark
+        FROM runs
     ),
     taken AS (SELECT received.* FROM received JOIN marks ON run_nr = etl_nr WHERE {beyond_mark})
     SELECT run_nr, old.* EXCLUDE (etl_nr)
@@ -62,22 +69,26 @@ _AT_FIRST = _with_staged(lambda feed: f"SELECT 20250916001 AS run_nr, * FROM {fe
 _AT_EACH_RUN = _with_staged(staged_by_run)
 _AT_END = _with_staged(staged_at_end)
 
-_FACT = """
+VALUE_SEGMENT = """
+if(line_item_amount >= 50, if(line_item_amount > 200, 'HIGH_VALUE', 'MID_VALUE'), 'LOW_VALUE')
+"""
+REVENUE_STATUS = """
+if(order_status = 'CANCELLED' OR payment_status = 'FAILED', 'REVENUE_LOST',
+   if(payment_status = 'COMPLETED', 'REVENUE_REALIZED', 'REVENUE_PENDING'))
+"""
+
+_FACT = f"""
 SELECT
     run_nr, item_id, payment_id,
     order_id, customer_id, customer_name, country_code, order_date,
     stg_order.created_ts AS order_created_ts, payment_ts,
-    date_diff('minute', date_trunc('minute', order_created_ts), date_trunc('minute', payment_ts))
-        AS pay_latency_minutes,
+    {minute_boundaries("order_created_ts", "payment_ts")} AS pay_latency_minutes,
     stg_order.updated_ts::DATE - order_created_ts::DATE AS processing_days,
     product_code, quantity, unit_price, amount AS line_item_amount,
     (amount * 0.1)::DECIMAL(12, 2) AS tax_amount,
     (amount * if(country_code = 'US', 1.15, 1.1))::DECIMAL(14, 2) AS gross_amount,
     order_status, channel, payment_mode, payment_status,
-    if(amount >= 50, if(amount > 200, 'HIGH', 'MID'), 'LOW') || '_VALUE' AS order_value_segment,
-    if(payment_status = 'FAILED' OR order_status = 'CANCELLED', 'REVENUE_LOST',
-       if(payment_status = 'COMPLETED', 'REVENUE_REALIZED', 'REVENUE_PENDING'))
-        AS revenue_impact_status,
+    {VALUE_SEGMENT} AS order_value_segment, {REVENUE_STATUS} AS revenue_impact_status,
     order_id || product_code AS fct_order_sk
 FROM stg_order_item
 JOIN stg_order USING (run_nr, order_id)
@@ -105,6 +116,16 @@ STAGED_ITEMS = f"SELECT * EXCLUDE (run_nr) {staged_at_end(ITEMS)}"
 STAGED_PAYMENTS = f"SELECT * EXCLUDE (run_nr) {staged_at_end(PAYMENTS)}"
 NEWEST_ITEMS = newest_rows(ITEMS)
 
+RECOVERED_KEYS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS feed_nm, {feed.key} AS record_key, max(late.updated_ts) AS updated_ts
+    FROM {feed.name}_delta late LEFT JOIN ({staged_at_end(feed)}) staged USING ({feed.key})
+    WHERE record_key IS NOT NULL GROUP BY record_key
+    HAVING count(run_nr) = 0 OR max(late.updated_ts) > ifnull(max(staged.updated_ts), '-infinity')
+    """
+    for feed in CURSOR_FEEDS
+)
+
 FACT_WITH_ORIGIN = f"{_AT_FIRST} {_FACT}"
 ORDER_FACT = f"SELECT * EXCLUDE (run_nr, item_id, payment_id) FROM ({FACT_WITH_ORIGIN})"
 FACT_BY_RUN = f"SELECT * EXCLUDE (item_id, payment_id) FROM ({_AT_EACH_RUN} {_FACT})"
@@ -120,6 +141,14 @@ stg_order_item AS (
 SELECT unnest(item_id), * EXCLUDE (run_nr, item_id, payment_id) FROM ({_FACT})
 """
 
+PAID_LINES = """
+SELECT order_id, customer_id, item_id, payment_id, payment_status, quantity, amount
+FROM order_item_feed
+JOIN payment_feed USING (order_id)
+JOIN order_feed USING (order_id)
+JOIN customer_feed USING (customer_id)
+"""
+
 SALES_SUMMARY = f"SELECT * EXCLUDE (run_nr) FROM ({_AT_FIRST} {_sales()})"
 SALES_BY_RUN = f"{_AT_EACH_RUN} {_sales()}"
 APPENDED_SALES = f"SELECT * EXCLUDE (run_nr) FROM ({SALES_BY_RUN})"
@@ -172,12 +201,10 @@ GROUP BY fct_order_sk
 HAVING fct_order_sk IS NULL OR row_cnt > 1
 """
 
-SURROGATE_KEYS = """
+SURROGATE_KEYS = f"""
 SELECT DISTINCT order_id, product_code, order_id || product_code AS fct_order_sk,
-       md5(array_to_string(
-           [ifnull(part, '_dbt_utils_surrogate_key_null_') FOR part IN [order_id::TEXT, product_code]],
-           '-'
-       )) AS surrogate_key,
+       md5(ifnull(order_id::TEXT, '{NULL_PART}') || '-' || ifnull(product_code, '{NULL_PART}'))
+           AS surrogate_key,
        ('0x' || left(surrogate_key, 15))::BIGINT AS numeric_key
 FROM order_item_feed
 """

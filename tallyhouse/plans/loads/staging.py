@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.batch import FIRST_LOAD
 from tallyhouse.functions.columns import present
@@ -13,11 +14,22 @@ from tallyhouse.operators.incremental import (
     batch_numbers,
     changed_since,
     for_batch,
+    greatest_per_key,
     newest_versions,
     upsert,
 )
+from tallyhouse.operators.joins import lookup, union_all, with_keys_in
 from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, Feed, Feeds
+from tallyhouse.sources.inputs import (
+    CURSOR_FEEDS,
+    CUSTOMERS,
+    FEEDS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    Feed,
+    Feeds,
+)
 from tallyhouse.sources.schemas import conform
 from tallyhouse.sources.tables import Table, Warehouse
 
@@ -147,6 +159,36 @@ def stage_payments(
     return catch_up(Warehouse(spark, warehouse_dir), data_dir, PAYMENTS)
 
 
+def recover_late_rows(warehouse: Warehouse, feed: Feed, delivered: DataFrame) -> DataFrame:
+    """Merge the delivered versions that are newer than their key's staged rows, and return them.
+
+    A key that was never staged gets its newest version, even an undated one.
+    """
+    table = staged_table(warehouse, feed)
+    candidates = conform(delivered, feed.schema).where(present(feed.key))
+    staged = with_keys_in(table.read(), candidates, table.keys)
+    marks = staged.groupBy(feed.key).agg(F.max(feed.cursor).alias("staged_ts"))
+    newest = greatest_per_key(candidates, table.keys, [feed.cursor])
+    nothing_new = F.equal_null("staged_ts", F.greatest("staged_ts", feed.cursor))
+    table.merge(lookup(newest, marks, table.keys, "left_anti", condition=nothing_new))
+    return table.read_last_write()
+
+
+def stage_late_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage all deliveries, then load the changes that the cursors skipped, and list their keys."""
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def recover(feed: Feed) -> DataFrame:
+        catch_up(warehouse, data_dir, feed)
+        recovered = recover_late_rows(warehouse, feed, feed.read_deliveries(spark, data_dir))
+        key = F.col(feed.key).alias("record_key")
+        return recovered.select(F.lit(feed.name).alias("feed_nm"), key, feed.cursor)
+
+    return union_all(run_together(spark, [partial(recover, feed) for feed in CURSOR_FEEDS]))
+
+
 def stage_items_latest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

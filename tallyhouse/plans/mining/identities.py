@@ -44,7 +44,7 @@ def account_links(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts connected by any chain of shared email addresses or shared name and country."""
+    """Group the accounts that chains of shared emails, or shared name and country, connect."""
     customers = CUSTOMERS.read_versions(spark, data_dir).where(present("customer_id"))
     labels = connected_components(account_links(customers)).withColumnRenamed("node", "customer_id")
     linked = materialize(labels, "linked-accounts")

@@ -64,7 +64,8 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
         )
         for name, (context, value) in _signals().items()
     }
-    counts = rows.select(F.inline(F.array(*cells.values()))).groupBy("signal", "context", "bin").count()
+    observations = rows.select(F.inline(F.array(*cells.values())))
+    counts = observations.groupBy("signal", "context", "bin").count()
     peaks = counts.groupBy("signal", "context").agg(F.max("count").alias("peak"))
     rarity = lookup(counts, peaks, ["signal", "context"], nulls_match=True)
     surprises = materialize(
@@ -77,12 +78,11 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
         )
         placed = rows.withColumns({"context": cell["context"], "bin": cell["bin"]})
         rows = lookup(placed, known, ["context", "bin"], "left", nulls_match=True)
-    strongest = F.greatest(
-        *(F.struct(F.col(f"_{name}").alias("surprise"), F.lit(name).alias("name")) for name in cells)
-    )
+    parts = {name: F.col(f"_{name}").alias("surprise") for name in cells}
+    strongest = F.greatest(*(F.struct(parts[name], F.lit(name).alias("name")) for name in parts))
     return rows.select(
         *fact.columns,
-        sum(F.col(f"_{name}") for name in cells).alias("anomaly_score"),
+        sum(parts.values()).alias("anomaly_score"),
         F.when(strongest["surprise"] > 0, strongest["name"]).alias("main_signal"),
     )
 

@@ -18,7 +18,7 @@ _INCIDENT_SIGMAS = 3
 
 
 def daily_orders(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each channel's distinct orders as ``actual_cnt`` on every ``day`` of a span, zeros included."""
+    """Each channel's distinct orders as ``actual_cnt`` on every ``day`` of a span, even if 0."""
     counts = (
         orders.withColumn("day", day_of("created_ts"))
         .where(present("order_id", "channel") & F.col("day").between(first_day, last_day))
@@ -44,7 +44,8 @@ def forecast_days(days: DataFrame, last_known_day: date) -> DataFrame:
     allowance = _INCIDENT_SHARE * usual + _INCIDENT_SIGMAS * F.sqrt(usual + 1)
     ordinary = F.when(F.abs(known - usual) <= allowance, known)
     growth = F.try_divide(ordinary, level)
-    trend = F.regr_intercept(growth, age).over(channel) + F.regr_slope(growth, age).over(channel) * age
+    slope = F.regr_slope(growth, age).over(channel)
+    trend = F.regr_intercept(growth, age).over(channel) + slope * age
     fitted = (
         days.withColumn("known", F.when(age <= 0, F.col("actual_cnt")))
         .withColumn("usual", F.percentile(known, 0.5).over(weekday))
@@ -56,7 +57,8 @@ def forecast_days(days: DataFrame, last_known_day: date) -> DataFrame:
             }
         )
     )
-    return fitted.where((age > 0) & (F.col("known_orders") > 0)).select(*days.columns, "forecast_cnt")
+    future = fitted.where((age > 0) & (F.col("known_orders") > 0))
+    return future.select(*days.columns, "forecast_cnt")
 
 
 def order_volume_forecast(

@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import minutes_between, timestamp_literal
 from tallyhouse.operators.joins import lookup, with_unique_key
 from tallyhouse.plans.models.revenue_loss import TRAINING_CUTOFF
 from tallyhouse.sources.inputs import ORDERS, PAYMENTS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 
 PREDICTORS = ["payment_mode", "channel"]
@@ -27,7 +28,8 @@ def payment_examples(orders: DataFrame, payments: DataFrame) -> DataFrame:
     placed = with_unique_key(orders.select("order_id", "channel", "created_ts"), "order_id")
     pairs = lookup(with_unique_key(payments, "payment_id"), placed, ["order_id"])
     timed = pairs.withColumn("pay_latency_minutes", minutes_between("created_ts", "payment_ts"))
-    return timed.where(F.col("pay_latency_minutes") >= 0)
+    examples = timed.select("payment_id", "created_ts", *PREDICTORS, "pay_latency_minutes")
+    return examples.where(F.col("pay_latency_minutes") >= 0)
 
 
 def fit_latency_model(training: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def payment_latency_model(
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn payment latency from orders before the cutoff, save the model and predict the rest."""
-    examples = payment_examples(ORDERS.read(spark, data_dir), PAYMENTS.read(spark, data_dir))
+    orders, payments = ORDERS.read(spark, data_dir), PAYMENTS.read(spark, data_dir)
+    examples = materialize(payment_examples(orders, payments), "payment-examples")
     is_past = F.col("created_ts") < timestamp_literal(cutoff)
     table = Warehouse(spark, warehouse_dir).table("payment_latency_model")
     model = table.store(fit_latency_model(examples.where(is_past)))

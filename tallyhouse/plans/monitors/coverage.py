@@ -1,7 +1,9 @@
-"""Accounting for every item and every payment."""
+"""Accounting for every item, payment and delivery."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.labels import PAYMENT_COMPLETED
 from tallyhouse.functions.money import gross_amount
 from tallyhouse.functions.totals import count_total, money_total
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources.inputs import ITEMS, PAYMENTS, read_feeds
+from tallyhouse.operators.joins import lookup, union_all, without_keys_in
+from tallyhouse.operators.ordered import Ordered, previous
+from tallyhouse.sources.inputs import FEEDS, ITEMS, PAYMENTS, read_audit_headers, read_feeds
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +85,33 @@ def payment_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("OVERPAID")
     )
     return orders.withColumns({"balance": balance, "status": status}).drop("item_cnt")
+
+
+def double_charge_check(
+    spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Find completed payments that repeat the order, mode and amount of one made shortly before."""
+    alike = ["order_id", "payment_mode", "payment_amount"]
+    attempt = ["payment_ts", "payment_id"]
+    completed = F.col("payment_status") == PAYMENT_COMPLETED
+    # A payment that was sent twice, or in several versions, is one charge.
+    charges = (
+        PAYMENTS.read(spark, data_dir)
+        .where(completed & present("order_id", *attempt) & (F.col("payment_amount") > 0))
+        .groupBy(*alike, "payment_id")
+        .agg(F.min("payment_ts").alias("payment_ts"))
+    )
+    followed = Ordered.of(charges, alike, attempt).scan(
+        earlier_id=previous("payment_id"), earlier_ts=previous("payment_ts")
+    )
+    return followed.rows.where(F.col("payment_ts") - F.col("earlier_ts") <= within)
+
+
+def unseen_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the deliveries that no audit header mentions, with the rows they brought per feed."""
+    deliveries = union_all(
+        feed.read_deliveries(spark, data_dir).select("etl_nr", F.lit(feed.name).alias("feed_nm"))
+        for feed in FEEDS
+    )
+    sizes = deliveries.groupBy("etl_nr", "feed_nm").agg(F.count("*").alias("row_cnt"))
+    return without_keys_in(sizes, read_audit_headers(spark, data_dir), ["etl_nr"])

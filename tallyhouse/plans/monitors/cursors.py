@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.batch import FIRST_LOAD
 from tallyhouse.functions.columns import present
+from tallyhouse.functions.dates import seconds_elapsed
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.loads.staging import catch_up_all
 from tallyhouse.sources.inputs import CURSOR_FEEDS, Feed
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 
+_SECONDS_PER_DAY = 86_400
+
 
 def _cursors(feed: Feed, rows: DataFrame, *other_columns) -> DataFrame:
     return rows.select(
@@ -23,8 +26,8 @@ def _cursors(feed: Feed, rows: DataFrame, *other_columns) -> DataFrame:
     )
 
 
-def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each cursor load's mark and how many of its delivered rows it takes or skips.
+def _delivered_with_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered row's ``cursor``, beside the ``mark_ts`` that its load compares it with.
 
     A skipped row never exceeds the mark, so a load's mark is the greatest cursor delivered before
     it, and no load has to be run to know it.
@@ -38,12 +41,15 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = first.unionByName(delivered).groupBy(load).agg(F.max("cursor").alias("newest"))
     in_order = Window.partitionBy("feed_nm").orderBy("etl_nr")
     mark = F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marks = materialize(loads.select(*load, mark.alias("mark_ts")), "marks")
+    return lookup(delivered, materialize(loads.select(*load, mark.alias("mark_ts")), "marks"), load)
+
 
+def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each cursor load's mark and how many of its delivered rows it takes or skips."""
     cursor, mark_ts = F.col("cursor"), F.col("mark_ts")
     return (
-        lookup(delivered, marks, load)
-        .groupBy(*load, "mark_ts")
+        _delivered_with_marks(spark, data_dir)
+        .groupBy("feed_nm", "etl_nr", "mark_ts")
         .agg(
             F.count("*").alias("delivered_cnt"),
             F.count_if(mark_ts.isNull() | (cursor > mark_ts)).alias("taken_cnt"),
@@ -53,6 +59,23 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cursor_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days behind its mark each feed's cursor would have to look to catch late rows.
+
+    ``caught_share`` is the share of the feed's late rows that a lookback of that length takes.
+    """
+    behind = F.floor(seconds_elapsed("cursor", "mark_ts") / _SECONDS_PER_DAY).cast("long")
+    days = (
+        _delivered_with_marks(spark, data_dir)
+        .where(F.col("cursor") <= F.col("mark_ts"))
+        .groupBy("feed_nm", (behind + 1).alias("lookback_days"))
+        .agg(F.count("*").alias("late_cnt"))
+    )
+    feed = Window.partitionBy("feed_nm")
+    caught = F.sum("late_cnt").over(feed.orderBy("lookback_days"))
+    return days.withColumn("caught_share", caught / F.sum("late_cnt").over(feed))
+
+
 def missed_changes(feed: Feed, received: DataFrame, staged: DataFrame) -> DataFrame:
     """The keys whose newest received version is not the staged one, and why."""
     stacked = union_all(

@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
 from tallyhouse.functions.labels import check_status
-from tallyhouse.operators.joins import lookup, repeated_keys, union_all, without_keys_in
+from tallyhouse.operators.joins import keys_only_in, lookup, repeated_keys, union_all
 from tallyhouse.operators.profile import (
     daily_volume,
     mix_distance,
@@ -19,6 +18,7 @@ from tallyhouse.operators.profile import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS, ORDERS, PAYMENTS, Feed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 
 # The feed whose key each feed refers to, by a column of the same name.
@@ -42,13 +42,18 @@ def _labelled(feed: Feed, rows: DataFrame) -> DataFrame:
 
 def _failing_rows(spark: SparkSession, data_dir: str, feed: Feed) -> Mapping[str, DataFrame]:
     rows = feed.read(spark, data_dir)
+
+    def having(bad_keys: DataFrame) -> DataFrame:
+        # Bad keys are usually few. Once Spark knows that, it finds their rows without a shuffle.
+        return lookup(rows, materialize(bad_keys, "bad-keys"), bad_keys.columns, "left_semi")
+
     tests = {
         "KEY_NOT_NULL": rows.where(F.isnull(feed.key)),
-        "KEY_UNIQUE": lookup(rows, repeated_keys(rows, feed.key), [feed.key], "left_semi"),
+        "KEY_UNIQUE": having(repeated_keys(rows, feed.key)),
     }
     if parent := PARENTS.get(feed):
-        children, parents = rows.where(present(parent.key)), parent.read(spark, data_dir)
-        tests["PARENT_EXISTS"] = without_keys_in(children, parents, [parent.key])
+        parents = parent.read(spark, data_dir)
+        tests["PARENT_EXISTS"] = having(keys_only_in(rows, parents, [parent.key]))
     return tests
 
 
@@ -79,7 +84,7 @@ def feed_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feed column: nulls, exact distinct values, commonest value's rows, range."""
-    return union_all(_labelled(feed, profile_columns(feed.read(spark, data_dir))) for feed in FEEDS)
+    return profile_columns({feed.table_name: feed.read(spark, data_dir) for feed in FEEDS})
 
 
 def feed_volume_check(spark: SparkSession, data_dir: str, tolerance: float = 2.0) -> DataFrame:

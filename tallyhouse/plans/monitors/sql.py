@@ -44,9 +44,11 @@ def _profile(table: str, column: str, sql_type: str) -> str:
     SELECT '{table}' AS table_nm, '{column}' AS column_nm, count(*) AS row_cnt,
            count(*) - count(value) AS null_cnt, count(DISTINCT value) AS distinct_cnt,
            ifnull(max(copies), 0) AS top_cnt,
-           {as_text("min(value)", sql_type)} AS min_txt, {as_text("max(value)", sql_type)} AS max_txt
+           {as_text("min(value)", sql_type)} AS min_txt,
+           {as_text("max(value)", sql_type)} AS max_txt
     FROM (
-        SELECT {column} AS value, count({column}) OVER (PARTITION BY {column}) AS copies FROM {table}
+        SELECT {column} AS value, count({column}) OVER (PARTITION BY {column}) AS copies
+        FROM {table}
     )
     """
 
@@ -190,3 +192,38 @@ SELECT order_id, ifnull(due, 0)::DECIMAL(24, 2) AS due_amount,
             ELSE 'OVERPAID' END AS status
 FROM owed FULL JOIN settled USING (order_id) WHERE order_id IS NOT NULL
 """
+
+DOUBLE_CHARGES = """
+SELECT *, lag(payment_id) OVER alike AS earlier_id, lag(payment_ts) OVER alike AS earlier_ts
+FROM (
+    SELECT order_id, payment_mode, payment_amount, payment_id, min(payment_ts) AS payment_ts
+    FROM payment_feed
+    WHERE payment_status = 'COMPLETED' AND payment_amount > 0
+      AND order_id IS NOT NULL AND payment_id IS NOT NULL AND payment_ts IS NOT NULL
+    GROUP BY ALL
+)
+WINDOW alike AS (
+    PARTITION BY order_id, payment_mode, payment_amount ORDER BY payment_ts, payment_id
+)
+QUALIFY payment_ts <= earlier_ts + INTERVAL 1 HOUR
+"""
+
+_DELIVERED = _union(
+    f"SELECT etl_nr, '{feed.name}' AS feed_nm, updated_ts FROM {feed.name}_delta" for feed in FEEDS
+)
+
+LOOKBACK_SHARES = f"""
+WITH days AS (
+    SELECT feed_nm, (epoch_us(mark_ts) - epoch_us(updated_ts)) // 86400000000 + 1 AS lookback_days,
+           count(*) AS late_cnt
+    FROM ({_DELIVERED}) JOIN ({LOAD_MARKS}) USING (feed_nm, etl_nr)
+    WHERE updated_ts <= mark_ts GROUP BY ALL
+)
+SELECT *, sum(late_cnt) OVER (feed ORDER BY lookback_days) / sum(late_cnt) OVER feed AS caught_share
+FROM days WINDOW feed AS (PARTITION BY feed_nm)
+"""
+
+UNAUDITED_DELIVERIES = f"""
+SELECT etl_nr, feed_nm, count(*) AS row_cnt
+FROM ({_DELIVERED}) ANTI JOIN audit_headers USING (etl_nr) GROUP BY ALL
+"""

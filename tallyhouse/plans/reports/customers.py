@@ -45,7 +45,7 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total(realized, 32).alias("realized_amount"),
         )
     )
-    rows = materialize(customers, "customer-totals").withColumn("negated", -F.col("realized_amount"))
+    rows = materialize(customers, "customers").withColumn("negated", -F.col("realized_amount"))
     ranked = Ordered.of(rows, [], ["negated", "customer_id"]).scan(
         value_rank=row_number(), running_amount=running_sum("realized_amount")
     )

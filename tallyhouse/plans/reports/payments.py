@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import cumulative_weights, weighted_percentile
 from tallyhouse.sources.inputs import PAYMENTS, read_stored_fact
 
-LATENCY_PERCENTILES = (50, 90, 99)
+PERCENTILES = (50, 90, 99)
 
 
 def payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(weight).alias("payment_cnt"),
             F.sum(F.when(minutes < 0, weight).otherwise(0)).alias("negative_cnt"),
             (F.sum(widened(minutes) * weight).cast("double") / F.sum(weight)).alias("mean_minutes"),
-            *(weighted_percentile("minutes", p).alias(f"p{p}_minutes") for p in LATENCY_PERCENTILES),
+            *(weighted_percentile("minutes", p).alias(f"p{p}_minutes") for p in PERCENTILES),
             F.max(minutes).alias("max_minutes"),
         )
     )

@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 from tallyhouse.plans.audits.sql import ORDER_MONTH
-from tallyhouse.plans.loads.sql import ORDER_FACT, versions
+from tallyhouse.plans.loads.sql import ORDER_FACT, minute_boundaries, versions
 from tallyhouse.sources.inputs import ORDERS
 
 
-def minute_boundaries(start: str, end: str) -> str:
-    """The signed number of minute boundaries between two timestamps."""
-    return f"date_diff('minute', date_trunc('minute', {start}), date_trunc('minute', {end}))"
-
-
 def _line_amount(condition: str = "true") -> str:
     return f"ifnull(sum(line_item_amount) FILTER ({condition}), 0)::DECIMAL(22, 2)"
 
@@ -67,7 +62,9 @@ WITH products AS (
 SELECT order_month, country_code, (row_number() OVER market)::INT AS product_rank,
        product_code, realized_amount, total_qty, order_cnt
 FROM products
-WINDOW market AS (PARTITION BY order_month, country_code ORDER BY realized_amount DESC, product_code)
+WINDOW market AS (
+    PARTITION BY order_month, country_code ORDER BY realized_amount DESC, product_code
+)
 QUALIFY product_rank <= 10
 """
 
@@ -112,7 +109,8 @@ FROM followed GROUP BY ALL
 
 PROCESSING_DAYS_SHARES = """
 WITH histogram AS (
-    SELECT country_code, channel, placed.updated_ts::DATE - placed.created_ts::DATE AS processing_days,
+    SELECT country_code, channel,
+           placed.updated_ts::DATE - placed.created_ts::DATE AS processing_days,
            count(DISTINCT order_id) AS order_cnt
     FROM order_feed placed JOIN customer_feed USING (customer_id)
     WHERE order_status = 'DELIVERED' AND order_id IS NOT NULL AND processing_days IS NOT NULL
@@ -158,7 +156,8 @@ customers AS (
            max(order_date) AS last_order_date, ifnull(earned, 0)::DECIMAL(32, 2) AS realized_amount
     FROM placed LEFT JOIN revenue USING (customer_id) GROUP BY ALL
 )
-SELECT *, row_number() OVER ranking AS value_rank, sum(realized_amount) OVER ranking AS running_amount
+SELECT *, row_number() OVER ranking AS value_rank,
+       sum(realized_amount) OVER ranking AS running_amount
 FROM customers WINDOW ranking AS (ORDER BY realized_amount DESC, customer_id)
 """
 

@@ -1,4 +1,4 @@
-"""The batch reports stated plainly in DuckDB SQL over the input tables, to test the jobs against."""
+"""The batch reports stated plainly in DuckDB SQL, to test the jobs against."""
 
 from __future__ import annotations
 

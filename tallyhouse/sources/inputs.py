@@ -68,6 +68,12 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(*(feed.read(spark, data_dir) for feed in FEEDS))
 
 
+def read_catalog_feeds(spark: SparkSession, namespace: str) -> Feeds:
+    """The four feeds from catalog tables, named ``<namespace>.customer_feed`` and so on."""
+    tables = {feed: spark.table(f"{namespace}.{feed.table_name}") for feed in FEEDS}
+    return Feeds(*(schemas.conform(rows, feed.schema) for feed, rows in tables.items()))
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> Feeds:
     """The later deliveries of all four feeds."""
     return Feeds(*(feed.read_deliveries(spark, data_dir) for feed in FEEDS))

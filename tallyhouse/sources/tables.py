@@ -187,7 +187,7 @@ class Table(Dataset):
         return current.select(self.schema.names)
 
     def read_with_replaced(self) -> DataFrame:
-        """A plain scan, which also returns rows that merges have replaced since the last rewrite."""
+        """A plain scan, which includes rows that merges have replaced since the last rewrite."""
         return super().read()
 
     def read_last_write(self) -> DataFrame:

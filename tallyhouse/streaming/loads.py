@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -90,7 +88,7 @@ def stream_order_fact(
     warehouse_dir: str | None = None,
     rule: GrossRule = US_FAULT,
 ) -> DataFrame:
-    """Turn a stream of order items into fact rows, with the staged orders, customers and payments."""
+    """Turn a stream of order items into fact rows as they arrive, using the other staged feeds."""
     warehouse = Warehouse(spark, warehouse_dir)
     staged = catch_up_all(warehouse, data_dir, [ORDERS, CUSTOMERS, PAYMENTS])
     job = StreamedFact(warehouse, *staged, rule)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from tallyhouse.plans.audits.sql import GROSS_ERROR
 from tallyhouse.plans.consistency.sql import PARSED_LINES, SAME_KEY, SAME_VALUES
-from tallyhouse.plans.loads.sql import FACT_OF_DELIVERED_ITEMS, NEWEST_ITEMS, newest_rows
-from tallyhouse.plans.reports.sql import minute_boundaries
+from tallyhouse.plans.loads.sql import (
+    FACT_OF_DELIVERED_ITEMS,
+    NEWEST_ITEMS,
+    minute_boundaries,
+    newest_rows,
+)
 from tallyhouse.sources.inputs import ORDERS
 
 NEWEST_ORDERS = newest_rows(ORDERS)
@@ -52,7 +56,8 @@ FROM numbered GROUP BY order_id, burst HAVING attempt_cnt >= 3
 
 GROSS_VERDICTS_BY_DAY = f"""
 SELECT order_created_ts::DATE AS audit_dt, count(*) AS total_cnt,
-       count(*) FILTER ({GROSS_ERROR} <> 0) AS failed_cnt, if(failed_cnt > 0, 'F', 'P') AS status_cd,
+       count(*) FILTER ({GROSS_ERROR} <> 0) AS failed_cnt,
+       if(failed_cnt > 0, 'F', 'P') AS status_cd,
        ifnull(sum({GROSS_ERROR}), 0)::DECIMAL(26, 2) AS gross_error
 FROM stored_fact GROUP BY audit_dt
 """

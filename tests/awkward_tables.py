@@ -33,12 +33,13 @@ CODES = {
     "revenue_impact_status": ["REVENUE_REALIZED", "REVENUE_REALIZED", "REVENUE_LOST"],
     "fct_order_sk": ["1A", "123"],
 }
+CHECKS = {"GROSS_AMOUNT_INTEGRITY_CHECK": "GROSS_AMOUNT", "SOURCE_TARGET_SUM_CHECK": "TOTAL_AMOUNT"}
 AMOUNTS = ["0", "0.05", "-0.05", "0.15", "-0.5", "10", "49.99", "50", "200", "200.01", "-200"]
 BAD_FIELDS = [
-    *("", " 1", "1 ", "+1", "-", "-0", "007", "1.", ".5", "1.5", "1.555", "1e3", "١٢", "1\n", "NaN"),
+    *("", " 1", "1 ", "+1", "-", "-0", "007", "1.", ".5", "1.5", "1.555", "1e3", "١٢", "1\n"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "0" * 20, "1" * 11),
     *("99999999.99", "100000000", "0" * 45 + "1.5", "2024-02-29", "2023-02-29", "2024-2-3"),
-    *("0000-01-01", "0001-01-01", "1582-10-10", "2024-07-01 24:00:00.000000"),
+    *("NaN", "0000-01-01", "0001-01-01", "1582-10-10", "2024-07-01 24:00:00.000000"),
     *("2024-07-01 23:59:60.000000", "2024-07-01T10:00:00.000000", "2024-07-01 10:00:00.000"),
     *("0001-01-01 00:00:00.000000", "9999-12-31 23:59:59.999999", "2025-03-09 02:30:00.000000"),
 ]
@@ -142,8 +143,7 @@ def _audit_log(values: _Values) -> tuple[list[tuple], list[tuple]]:
     keys += ["ORDER_ID=|PROD=A", " ORDER_ID=1", "ORDER_ID=" + "9" * 19 + "|PROD=A"]
     amounts = ["1.50", "-0.50", "007.00", "1.5", "1", "x", "9" * 20 + ".99", "9" * 21 + ".00"]
     headers, details = [], []
-    checks = {"GROSS_AMOUNT_INTEGRITY_CHECK": "GROSS_AMOUNT", "SOURCE_TARGET_SUM_CHECK": "TOTAL_AMOUNT"}
-    for check, code in checks.items():
+    for check, code in CHECKS.items():
         for etl_nr in (0, *range(20240701001, 20240701009)):
             key, moment = values.random.getrandbits(40), values.moment()
             day, size = moment.date(), pick([0, 3, 25, 25, 25])

@@ -70,7 +70,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Require the same column names, types and rows. Only doubles may differ, in the last digits."""
+    """Require the same column names, types and rows. Doubles may differ in their last digits."""
     with duck(data_dir) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(name, name) for name in (str(t).lower() for t in relation.types)]
