@@ -14,6 +14,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
+# FP-growth ships its trees recursively; a basket of some 350 items overflows a default stack.
+_SAFE_LENGTH = 150
+
 
 def frequent_sets(
     rows: DataFrame, basket: str, item: str, min_share: Fraction, min_baskets: int = 1
@@ -22,25 +25,52 @@ def frequent_sets(
 
     Items on too few rows to be frequent are dropped before baskets are gathered. That bounds even
     a huge basket: the other items number at most the mean rows per basket divided by ``min_share``.
+
+    The few very long baskets stay out of FP-growth. Its threshold is lowered by their number, so
+    it misses no set that they could make frequent, and what they hold is counted afterwards.
     """
-    contents = rows.where(present(basket, item)).select(basket, item)
-    basket_cnt = contents.select(basket).distinct().count()
+    contents = rows.where(present(basket, item)).select(basket, item).toDF("basket", "item")
+    basket_cnt = contents.select("basket").distinct().count()
     needed = max(min_baskets, ceil(basket_cnt * min_share))
 
-    frequent = contents.groupBy(item).count().where(F.col("count") >= needed)
+    common = contents.groupBy("item").count().where(F.col("count") >= needed)
     gathered = (
-        lookup(contents, materialize(frequent, "frequent-items"), [item], "left_semi")
-        .groupBy(basket)
-        .agg(F.collect_set(item).alias("items"))
+        lookup(contents, materialize(common, "common-items"), ["item"], "left_semi")
+        .groupBy("basket")
+        .agg(F.collect_set("item").alias("items"))
     )
-    baskets = materialize(gathered.where(F.size("items") > 1).select("items"), "baskets")
+    length = F.size("items")
+    baskets = materialize(gathered.where(length > 1), "baskets")
+
+    mined_lengths = dict(baskets.groupBy(length).count().collect())
+    long_cnt = 0
+    while (longest := max(mined_lengths, default=0)) > _SAFE_LENGTH:
+        if long_cnt + mined_lengths[longest] > needed // 2:
+            break
+        long_cnt += mined_lengths.pop(longest)
 
     # FP-growth takes a share of its input and rounds up; the half keeps that clear of float error.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
+    share = min(1.0, (needed - long_cnt - 0.5) / max(sum(mined_lengths.values()), 1))
     miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(rows.sparkSession))
-    found = miner.fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    found = miner.fit(baskets.where(length <= longest)).freqItemsets.where(length > 1)
+    if long_cnt:
+        found = _with_support_from(materialize(found, "item-sets"), baskets.where(length > longest))
+    return found.where(F.col("freq") >= needed).select(
         F.sort_array("items").alias("items"),
         F.col("freq").alias("basket_cnt"),
         (F.col("freq") / basket_cnt).alias("support"),
     )
+
+
+def _with_support_from(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Raise each set's ``freq`` by the number of these baskets that hold all of it."""
+    member = F.explode("items").alias("item")
+    holdings = (
+        sets.select("items", member)
+        .join(baskets.select("basket", member), "item")
+        .groupBy("items", "basket")
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .select("items", F.lit(1).alias("freq"))
+    )
+    return sets.unionByName(holdings).groupBy("items").agg(F.sum("freq").alias("freq"))

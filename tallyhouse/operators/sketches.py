@@ -54,7 +54,10 @@ def heavy_hitters(rows: DataFrame, name: str, min_share: float) -> DataFrame:
         .agg(sketch.alias("sketch"), F.count("*").alias("total_cnt"))
     )
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_VALUES))
-    whole = partial.agg(combined.alias("sketch"), F.sum("total_cnt").alias("total_cnt"))
+    # Ungrouped, Spark would also combine the sketches of an empty partition, and that fails.
+    whole = partial.groupBy(F.lit(name)).agg(
+        combined.alias("sketch"), F.sum("total_cnt").alias("total_cnt")
+    )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(ceil(2 / min_share)))
     estimates = whole.select(F.inline(top).alias("value", "row_estimate"), "total_cnt")
     return estimates.where(F.col("row_estimate") >= F.col("total_cnt") * min_share)

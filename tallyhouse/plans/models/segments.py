@@ -41,14 +41,14 @@ def buying_habits(orders: DataFrame, items: DataFrame, run_date: date) -> DataFr
     )
 
 
-def _standardised(rows: DataFrame, features: Sequence[Column]) -> Column:
-    """The features as a vector, each with mean 0 and variance 1 over the rows, or 0 if constant."""
+def _standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
+    """The features that vary over the rows, each scaled to mean 0 and variance 1."""
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in features)).first()
-    scaled = [
-        (value - mean) / deviation if deviation > _NO_SPREAD else F.lit(0.0)
+    return [
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(features, moments)
+        if (deviation or 0) > _NO_SPREAD
     ]
-    return array_to_vector(F.array(scaled))
 
 
 def customer_segments(
@@ -61,13 +61,14 @@ def customer_segments(
     """Sort customers into segments by k-means on how recently, how often and how much they buy."""
     habits = buying_habits(ORDERS.read(spark, data_dir), ITEMS.read(spark, data_dir), run_date)
     customers = materialize(habits, "buying-habits")
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     features = [
         F.col("recency_days").cast("double"),
         F.log1p("order_cnt"),
         F.log1p(F.greatest("total_amount", F.lit(0))),
     ]
-    points = customers.withColumn("features", _standardised(customers, features))
+    varying = _standardised(customers, features)
+    if not varying:
+        return customers.withColumn("segment", F.lit(0))
+    points = customers.withColumn("features", array_to_vector(F.array(varying)))
     model = KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
