@@ -63,12 +63,18 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str]
     return winners.select([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def newest_versions(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], cursor: str
+def rows_matching(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:
-    """For each key in the batch, the newest of its stored and delivered rows."""
-    rivals = with_keys_in(stored, batch, keys)
-    return greatest_per_key(rivals.unionByName(batch), keys, [cursor])
+    """The rows of a large table whose key occurs in a batch. The first key must be an id or text.
+
+    The batch's range of that key is pushed to the scan. Ids rise with time and changes concern
+    recent ones, so most row groups are skipped; a small batch is then broadcast against the rest.
+    """
+    leading = F.col(keys[0])
+    in_range = leading.between(*batch.agg(F.min(leading), F.max(leading)).first())
+    nearby = stored.where(in_range | leading.isNull() if nulls_match else in_range)
+    return with_keys_in(nearby, batch, keys, nulls_match)
 
 
 def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def without_keys_in(
 
 def with_unique_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not null and occurs in no other row."""
-    return lookup(rows.where(present(key)), repeated_keys(rows, key), [key], "left_anti")
+    keyed = rows.where(present(key)).groupBy(key)
+    counted = keyed.agg(F.count("*").alias("_rows"), F.first(F.struct("*")).alias("_row"))
+    return counted.where(F.col("_rows") == 1).select("_row.*")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -145,10 +145,10 @@ class Ordered:
         position = F.struct(*self.order)
         summaries = (
             self.sliced.where("_is_cut")
-            .groupBy(slice_keys)
+            .groupBy("_is_cut", *slice_keys)
             .agg(*(scan.summarise(position).alias(name) for name, scan in scans.items()))
         )
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        slices = Window.partitionBy("_is_cut", *self.keys).orderBy("_slice")
         carried = summaries.select(
             *slice_keys,
             *(scan.across(F.col(name), slices).alias(f"_{name}") for name, scan in scans.items()),

@@ -27,17 +27,24 @@ def _bit(name: str) -> Column:
 def id_bitmap(rows: DataFrame, name: str) -> DataFrame:
     """The ids in a bigint column, as one row of ``bits`` for each ``word`` of 64 adjacent ids.
 
-    For ids from a sequence it has a 64th of the rows. Unlike a Bloom filter it is exact, and it is
-    an ordinary table: Spark broadcasts it while it is small and shuffles it when it isn't.
+    For ids from a sequence it has a 64th of the rows. Unlike a Bloom filter it is exact, and as an
+    ordinary table it never has to fit into one machine's memory.
     """
     return rows.where(present(name)).groupBy(_word(name)).agg(F.bit_or(_bit(name)).alias("bits"))
 
 
-def not_in_bitmap(rows: DataFrame, name: str, bitmap: DataFrame) -> DataFrame:
-    """The rows with a non-null id that the bitmap lacks."""
-    addressed = rows.where(present(name)).select("*", _word(name))
+def bitmap_difference(bitmap: DataFrame, other: DataFrame) -> DataFrame:
+    """A bitmap of the ids that ``bitmap`` has and ``other`` lacks."""
+    both = bitmap.join(other.withColumnRenamed("bits", "other_bits"), "word", "left")
+    remaining = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("other_bits", F.lit(0))))
+    return both.select("word", remaining.alias("bits")).where(F.col("bits") != 0)
+
+
+def in_bitmap(rows: DataFrame, name: str, bitmap: DataFrame) -> DataFrame:
+    """The rows whose id is in the bitmap."""
     is_set = F.col("bits").bitwiseAND(_bit(name)) != 0
-    return lookup(addressed, bitmap, ["word"], "left_anti", condition=is_set).drop("word")
+    addressed = rows.select("*", _word(name))
+    return lookup(addressed, bitmap, ["word"], "left_semi", condition=is_set).drop("word")
 
 
 def heavy_hitters(rows: DataFrame, name: str, min_share: float) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import minutes_between, month_of
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.sketches import heavy_hitters, id_bitmap, not_in_bitmap
+from tallyhouse.operators.sketches import bitmap_difference, heavy_hitters, id_bitmap, in_bitmap
 from tallyhouse.sources.inputs import ITEMS, ORDERS, PAYMENTS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
 
 # 2^13 registers: at most 8 KB per sketch, for a standard error of about 1.15%.
@@ -97,5 +98,7 @@ def approx_orphan_screen(
         feed.read(spark, data_dir).select(F.lit(feed.table_name).alias("table_nm"), "order_id")
         for feed in (ITEMS, PAYMENTS)
     )
-    orphans = not_in_bitmap(mentions, "order_id", known)
+    # Only bitmaps are shuffled. That of the unknown ids is normally small enough to broadcast.
+    unknown = materialize(bitmap_difference(id_bitmap(mentions, "order_id"), known), "unknown-ids")
+    orphans = in_bitmap(mentions, "order_id", unknown)
     return orphans.groupBy("table_nm", "order_id").agg(F.count("*").alias("row_cnt"))

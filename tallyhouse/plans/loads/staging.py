@@ -15,7 +15,6 @@ from tallyhouse.operators.incremental import (
     changed_since,
     for_batch,
     greatest_per_key,
-    newest_versions,
     upsert,
 )
 from tallyhouse.operators.joins import lookup, union_all, with_keys_in
@@ -123,7 +122,8 @@ class LatestVersions:
         keys = self.table.keys
         rows = conform(rows, self.table.schema)
         keyed, unkeyed = rows.where(present(*keys)), rows.where(~present(*keys))
-        winners = newest_versions(self.table.read(), keyed, keys, "updated_ts")
+        versions = self.table.read_matching(keyed).unionByName(keyed)
+        winners = greatest_per_key(versions, keys, ["updated_ts"])
         run_together(
             self.table.spark,
             [

@@ -80,12 +80,12 @@ class RecordFormat:
 
     def unwritable_field(self) -> Column:
         """The name of a row's first field that a line can't carry; null if the row fits."""
-        line_breakers = f"[{re.escape(self.separator)}\r\n]"
         misfits = [F.lit(None).cast("string")]
         for column in self.schema:
             value = F.col(column.name)
             if isinstance(column.dataType, StringType):
-                misfits.append(F.when(value.rlike(line_breakers), column.name))
+                breaks_line = value.contains("\r") | value.contains("\n")
+                misfits.append(F.when(breaks_line | value.contains(self.separator), column.name))
             elif self.max_digits.get(column.name, _BIGINT_DIGITS) < _BIGINT_DIGITS:
                 greatest = 10 ** self.max_digits[column.name] - 1
                 misfits.append(F.when(~value.between(-greatest, greatest), column.name))

@@ -8,13 +8,14 @@ Nothing is ever changed in place or deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tallyhouse.operators.incremental import rows_matching
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import matching_paths
 from tallyhouse.sources.schemas import TEXT, conform, schema_of
@@ -24,10 +25,11 @@ log = logging.getLogger(__name__)
 
 MERGES_BEFORE_COMPACTION = 16
 _NO_LOAD = -1
+_WRITE_ID = "write_id"
 
 
 class _Write(NamedTuple):
-    """One write's folder, named ``_write=<position>_<kind>_<greatest load number so far>``."""
+    """One write's folder, named ``write_id=<position>_<kind>_<greatest load number so far>``."""
 
     path: str
     position: int
@@ -90,10 +92,11 @@ class Dataset:
         return [w.path for w in self._started() if live and w.position < live[0].position]
 
     def _started(self) -> list[_Write]:
-        return [_Write.at(path) for path in matching_paths(self.spark, f"{self.path}/_write=*")]
+        folders = matching_paths(self.spark, f"{self.path}/{_WRITE_ID}=*")
+        return [_Write.at(folder) for folder in folders]
 
     def _finished(self) -> list[_Write]:
-        markers = matching_paths(self.spark, f"{self.path}/_write=*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.path}/{_WRITE_ID}=*/_SUCCESS")
         return [_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _live(self) -> list[_Write]:
@@ -117,7 +120,7 @@ class Dataset:
         position = max((write.position for write in self._started()), default=0) + 1
         name = f"{position:09d}_{kind}_{last_load if load_nr is None else load_nr}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        self._save(writer, f"{self.path}/_write={name}")
+        self._save(writer, f"{self.path}/{_WRITE_ID}={name}")
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -170,21 +173,17 @@ class Table(Dataset):
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table with its merges applied, so that reading it is a plain scan."""
-        if self._merges(self._live()):
+        """Rewrite the table as one folder with its merges applied, so that it reads as a scan."""
+        if len(self._live()) > 1:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        live = self._live()
-        merges = self._merges(live)
-        if not merges:
-            return self._scan([w.path for w in live], self.schema).select(self.schema.names)
+        return self._current(lambda rows: rows)
+
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``batch``, picked out before the merges are applied."""
         self._require_keys()
-        last_merge = self._numbered(merges).groupBy(self.keys).agg(F.max("_write").alias("_last"))
-        rows = self._numbered(live).where(~F.col("_deleted").eqNullSafe(True))
-        replaced = F.col("_write") < F.col("_last")
-        current = lookup(rows, last_merge, self.keys, "left_anti", self.nulls_match, replaced)
-        return current.select(self.schema.names)
+        return self._current(lambda rows: rows_matching(rows, batch, self.keys, self.nulls_match))
 
     def read_with_replaced(self) -> DataFrame:
         """A plain scan, which includes rows that merges have replaced since the last rewrite."""
@@ -195,6 +194,19 @@ class Table(Dataset):
         paths = [write.path for write in self._finished()[-1:]]
         return self._scan(paths, self.schema).select(self.schema.names)
 
+    def _current(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self._live()
+        if not live:
+            return super().read()
+        rows = narrowed(self._numbered(live))
+        if merges := self._merges(live):
+            self._require_keys()
+            last = self._numbered(merges).groupBy(self.keys).agg(F.max(_WRITE_ID).alias("_last"))
+            kept = rows.where(~F.col("_deleted").eqNullSafe(True))
+            replaced = F.col(_WRITE_ID) < F.col("_last")
+            rows = lookup(kept, last, self.keys, "left_anti", self.nulls_match, replaced)
+        return rows.select(self.schema.names)
+
     def _require_keys(self) -> None:
         if not self.keys:
             raise ValueError(f"{self.path} takes merges, so it must be opened with its keys")
@@ -204,9 +216,9 @@ class Table(Dataset):
         return [write for write in writes if write.kind == "merge"]
 
     def _numbered(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = schema_of(*self.schema, _deleted=BooleanType(), _write=TEXT)
+        schema = schema_of(*self.schema, _deleted=BooleanType()).add(_WRITE_ID, TEXT)
         rows = self._scan([write.path for write in writes], schema)
-        return rows.withColumn("_write", F.substring_index("_write", "_", 1).cast("int"))
+        return rows.withColumn(_WRITE_ID, F.substring_index(_WRITE_ID, "_", 1).cast("int"))
 
 
 class PartitionedTable(Dataset):

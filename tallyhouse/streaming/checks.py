@@ -15,10 +15,10 @@ from tallyhouse.functions.totals import money_total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reconcile import CHANGED, MATCH, SOURCE_ONLY
 from tallyhouse.plans.consistency.extracts import FACT_RECORDS
-from tallyhouse.sources.delimited import REJECT_REASON
+from tallyhouse.sources.delimited import LINE, REJECT_REASON
 from tallyhouse.sources.inputs import read_extract_lines, read_stored_fact
 from tallyhouse.sources.schemas import BIGINT, DATE, FACT, FACT_LAYOUT, TEXT, schema_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import for_each_increment, replay
 
@@ -92,7 +92,7 @@ class ExtractVerdicts:
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         """Append the verdicts on each increment of extract lines."""
-        parsed = FACT_RECORDS.parse(lines)
+        parsed = FACT_RECORDS.parse(lines).drop(LINE)
         return [for_each_increment(parsed, self.warehouse, "extract_verdicts", self._load)]
 
     @staticmethod
@@ -100,9 +100,11 @@ class ExtractVerdicts:
         return F.struct(FACT_LAYOUT.schema.names).alias("record")
 
     def _load(self, parsed: DataFrame, load_nr: int) -> None:
+        with cached(parsed) as lines:
+            self.verdicts.append(self._judge(lines), load_nr)
+
+    def _judge(self, lines: DataFrame) -> DataFrame:
         keys = FACT_LAYOUT.key.names
-        typed = parsed.select("line_id", REJECT_REASON, *FACT_LAYOUT.schema.names)
-        lines = materialize(typed, "parsed-lines")
         rejected = present(REJECT_REASON)
         accepted = lines.where(~rejected).select("line_id", *keys, self._record())
         # Inner joins let Spark broadcast a small increment; outer ones would shuffle the fact.
@@ -118,7 +120,7 @@ class ExtractVerdicts:
             .otherwise(CHANGED)
         )
         tgt_cnt = F.when(~rejected, F.coalesce("tgt_cnt", F.lit(0)))
-        self.verdicts.append(judged.withColumns({"verdict": verdict, "tgt_cnt": tgt_cnt}), load_nr)
+        return judged.withColumns({"verdict": verdict, "tgt_cnt": tgt_cnt})
 
 
 def stream_extract_reconcile(

@@ -11,13 +11,13 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import FLAT_GROSS, US_FAULT, GrossRule
 from tallyhouse.functions.totals import money_total, widened
 from tallyhouse.operators.incremental import greatest_per_key
-from tallyhouse.operators.joins import union_all, with_keys_in, without_keys_in
+from tallyhouse.operators.joins import union_all, without_keys_in
 from tallyhouse.operators.salting import find_hot_keys, salted_join
 from tallyhouse.plans.loads.marts import derive_fact_columns, join_order_lines
 from tallyhouse.plans.loads.staging import LatestVersions, catch_up_all
 from tallyhouse.sources.inputs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from tallyhouse.sources.schemas import BIGINT, FACT, ORDER_ITEM, TEXT, conform, schema_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.tables import Warehouse
 from tallyhouse.streaming.runner import STARTING_ROWS, for_each_increment, replay
 
@@ -131,17 +131,27 @@ class ProductTotals:
     def _load(self, changes: DataFrame, load_nr: int) -> None:
         if self.items.has_load(load_nr):
             return
-        replaced = materialize(with_keys_in(self.items.read(), changes, [ITEMS.key]), "old-items")
-        current = self._newest(replaced.unionByName(conform(changes, ORDER_ITEM)))
-        # The totals go first: after a stop, the old versions must still be there to take back.
-        self._add(self._contributions(current, 1).union(self._contributions(replaced, -1)), load_nr)
-        self.items.merge(current, load_nr)
+        with (
+            cached(self.items.read_matching(changes)) as old,
+            cached(self._newest(old.unionByName(conform(changes, ORDER_ITEM)))) as new,
+        ):
+            # The totals go first: after a stop, the old versions must still be there to take back.
+            self._add(self._contributions(new, 1).union(self._contributions(old, -1)), load_nr)
+            self.items.merge(new, load_nr)
 
     def _add(self, contributions: DataFrame, load_nr: int) -> None:
-        changes = materialize(self._summed(contributions), "product-changes")
-        stored = with_keys_in(self.totals.read(), changes, ["product_code"], nulls_match=True)
-        updated = self._summed(union_all([stored, changes]))
-        self.totals.merge(updated, load_nr, delete=F.col("item_cnt") == 0)
+        changed = contributions.withColumn("changed", F.lit(True))
+        products = (
+            union_all([self.totals.read(), changed])
+            .groupBy("product_code")
+            .agg(
+                F.sum("item_cnt").alias("item_cnt"),
+                F.coalesce(F.sum("total_qty"), F.lit(0)).alias("total_qty"),
+                money_total("total_amount", 22).alias("total_amount"),
+                F.max("changed").alias("changed"),
+            )
+        )
+        self.totals.merge(products.where("changed"), load_nr, delete=F.col("item_cnt") == 0)
 
     @staticmethod
     def _newest(items: DataFrame) -> DataFrame:
@@ -156,14 +166,6 @@ class ProductTotals:
             (F.col("amount") * sign).alias("total_amount"),
         )
 
-    @staticmethod
-    def _summed(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("product_code").agg(
-            F.sum("item_cnt").alias("item_cnt"),
-            F.coalesce(F.sum("total_qty"), F.lit(0)).alias("total_qty"),
-            money_total("total_amount", 22).alias("total_amount"),
-        )
-
 
 def stream_product_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import minutes_between
 from tallyhouse.functions.labels import PAYMENT_COMPLETED, PAYMENT_FAILED
-from tallyhouse.operators.joins import keys_only_in, union_all, with_keys_in
+from tallyhouse.operators.incremental import rows_matching
+from tallyhouse.operators.joins import keys_only_in, union_all
 from tallyhouse.operators.temporal import as_of_join, sessions
 from tallyhouse.sources.inputs import ORDERS, PAYMENTS
 from tallyhouse.sources.schemas import BIGINT, PAYMENT, TEXT, TIMESTAMP, conform, schema_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Table, Warehouse
 from tallyhouse.streaming.runner import for_each_increment, replay
 
@@ -23,7 +24,7 @@ from tallyhouse.streaming.runner import for_each_increment, replay
 def _extend_history(history: Table, events: DataFrame, load_nr: int) -> DataFrame:
     """Store new events, and return all distinct events so far of the orders that they concern."""
     history.append(events, load_nr)
-    return with_keys_in(history.read(), history.read_last_write(), ["order_id"]).distinct()
+    return history.read_matching(history.read_last_write()).distinct()
 
 
 class NewPaymentVersions:
@@ -40,9 +41,8 @@ class NewPaymentVersions:
         return [for_each_increment(versions, self.warehouse, "payment_versions", self._load)]
 
     def _load(self, versions: DataFrame, load_nr: int) -> None:
-        # Narrowing the past to this increment's versions lets Spark scan it without a shuffle.
         past = self.known.unionByName(self.emitted.read())
-        repeats = with_keys_in(past, versions, PAYMENT.names, nulls_match=True)
+        repeats = rows_matching(past, versions, PAYMENT.names, nulls_match=True)
         self.emitted.append(keys_only_in(versions, repeats, PAYMENT.names), load_nr)
 
 
@@ -73,7 +73,7 @@ class PaymentMatcher:
     def __init__(self, warehouse: Warehouse, deadline: timedelta = timedelta(hours=24)):
         self.warehouse = warehouse
         self.deadline = deadline
-        self.events = warehouse.table("order_payment_events", self._EVENTS)
+        self.events = warehouse.table("order_payment_events", self._EVENTS, ["order_id"])
         self.outcomes = warehouse.table("order_payment_outcomes", self._OUTCOMES, ["order_id"])
 
     def writers(self, orders: DataFrame, payments: DataFrame) -> list[DataStreamWriter]:
@@ -88,21 +88,23 @@ class PaymentMatcher:
         return [for_each_increment(events, self.warehouse, "payment_matcher", self._load)]
 
     def _load(self, events: DataFrame, load_nr: int) -> None:
-        history = materialize(_extend_history(self.events, events, load_nr), "order-events")
+        with cached(_extend_history(self.events, events, load_nr)) as history:
+            self.outcomes.merge(self._decide(history), load_nr)
+
+    def _decide(self, history: DataFrame) -> DataFrame:
         orders, payments = (
             history.where(present(time)).select("order_id", time)
             for time in ("created_ts", "paid_ts")
         )
         matched = as_of_join(orders, payments, ["order_id"], "created_ts", "paid_ts", forward=True)
         in_time = F.col("paid_ts") - F.col("created_ts") <= self.deadline
-        outcomes = matched.withColumns(
+        return matched.withColumns(
             {
                 "outcome": F.when(in_time, "PAID").otherwise("TIMED_OUT"),
                 "paid_ts": F.when(in_time, F.col("paid_ts")),
                 "pay_latency_minutes": F.when(in_time, minutes_between("created_ts", "paid_ts")),
             }
         )
-        self.outcomes.merge(outcomes, load_nr)
 
 
 def stream_order_payment_match(
@@ -125,7 +127,7 @@ class FailureBursts:
         self.warehouse = warehouse
         self.gap_minutes = gap_minutes
         self.min_attempts = min_attempts
-        self.attempts = warehouse.table("failed_attempts", self._ATTEMPTS)
+        self.attempts = warehouse.table("failed_attempts", self._ATTEMPTS, ["order_id"])
         self.bursts = warehouse.table("payment_bursts", self._BURSTS, ["order_id"])
 
     def writers(self, payments: DataFrame) -> list[DataStreamWriter]:

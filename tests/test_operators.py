@@ -15,7 +15,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.reconcile import reconcile_columns, reconcile_rows
 from tallyhouse.operators.salting import HotKey, salted_join
-from tallyhouse.operators.sketches import id_bitmap, not_in_bitmap
+from tallyhouse.operators.sketches import bitmap_difference, id_bitmap, in_bitmap
 from tallyhouse.operators.temporal import as_of_join, sessions
 from tests.support import bag, frame
 
@@ -163,7 +163,8 @@ def test_bitmap_is_exact_at_word_boundaries_and_for_negative_ids(spark):
     unknown = [1, 62, 65, 127, -2, -63, -65, -(2**63)]
     bitmap = id_bitmap(frame(spark, "id bigint", [[value] for value in known]), "id")
     probes = frame(spark, "id bigint", [[value] for value in known + unknown])
-    assert bag(not_in_bitmap(probes, "id", bitmap)) == Counter((value,) for value in unknown)
+    lacking = bitmap_difference(id_bitmap(probes, "id"), bitmap)
+    assert bag(in_bitmap(probes, "id", lacking)) == Counter((value,) for value in unknown)
 
 
 def test_copies_are_numbered_across_chunks(spark, monkeypatch):
