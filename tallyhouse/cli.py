@@ -66,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--warehouse", help="folder of the stored tables; default: a new one")
     job.add_argument("--output", help="new folder for the result as Parquet; default: show it")
 
+    superseded = commands.add_parser("superseded", help="list old table folders that may expire")
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("--warehouse", required=True, help="folder of the stored tables")
+
     for command in (batch, job):
         command.add_argument("--etl-nr", type=int, help="batch number")
         command.add_argument("--run-date", type=date.fromisoformat, help="business date of the run")
@@ -83,6 +87,11 @@ def _list_jobs(_options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _list_superseded(options: argparse.Namespace) -> None:
+    for folder in Warehouse(build_session(), options.warehouse).superseded():
+        print(folder)
+
+
 def _run_batch(options: argparse.Namespace) -> None:
     steps = [Step(name) for name in options.steps] if options.steps else FULL_RUN
     if Step.STAGE in steps and not (options.input or options.namespace):

@@ -23,7 +23,7 @@ LINE_AMOUNT_CHECK = Check(
 )
 
 
-def judge_line_amounts(items: DataFrame) -> DataFrame:
+def assess_line_amounts(items: DataFrame) -> DataFrame:
     """Every item with its expected amount, and a ``finding`` unless it is proven right."""
     expected = (F.col("quantity") * F.col("unit_price")).cast("decimal(32,2)")
     difference = F.col("amount") - expected
@@ -43,8 +43,8 @@ def line_amount_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch: Batch = FIRST_LOAD
 ) -> DataFrame:
     """Audit the items' amounts, log header and details, and return the items not proven right."""
-    judged = judge_line_amounts(ITEMS.read(spark, data_dir))
-    failing = judged.where(present("finding"))
+    assessed = assess_line_amounts(ITEMS.read(spark, data_dir))
+    failing = assessed.where(present("finding"))
     described = failing.withColumns(
         {
             "record_id": record_id("item_id"),
@@ -53,6 +53,6 @@ def line_amount_check(
         }
     )
     log = AuditLog(Warehouse(spark, warehouse_dir), LINE_AMOUNT_CHECK)
-    log.write_header(failure_counts(judged, present("finding")), batch)
+    log.write_header(failure_counts(assessed, present("finding")), batch)
     log.write_details(described, batch)
     return failing

@@ -188,13 +188,13 @@ WRONG_DERIVATIONS = " UNION ALL ".join(
 )
 
 FAILURE_SLICES = f"""
-WITH judged AS (SELECT *, {ORDER_MONTH} AS order_month, {GROSS_ERROR} AS miss FROM stored_fact)
+WITH assessed AS (SELECT *, {ORDER_MONTH} AS order_month, {GROSS_ERROR} AS miss FROM stored_fact)
 SELECT grouping(order_month, country_code, channel)::INT AS rolled_up,
        order_month, country_code, channel, count(*) AS row_cnt,
        count(*) FILTER (miss <> 0) AS failed_cnt, failed_cnt / row_cnt AS failure_rate,
-       failure_rate / (SELECT avg(if(miss <> 0, 1, 0)) FROM judged) AS lift,
+       failure_rate / (SELECT avg(if(miss <> 0, 1, 0)) FROM assessed) AS lift,
        sum(miss)::DECIMAL(26, 2) AS gross_error
-FROM judged GROUP BY CUBE (order_month, country_code, channel) HAVING failed_cnt > 0
+FROM assessed GROUP BY CUBE (order_month, country_code, channel) HAVING failed_cnt > 0
 """
 
 FITTED_FACTORS = f"""

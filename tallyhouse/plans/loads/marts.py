@@ -56,7 +56,10 @@ def join_order_lines(
     # A customer with very many rows makes its orders hot, which shows only after the join.
     multiplied = any(hot.table == 1 for hot in hot_customers)
     hot_orders = find_hot_keys([buyers if multiplied else orders, *children], "order_id")
-    return salted_join([buyers, *children], "order_id", hot_orders, payments is not None)
+    # These tables are of like size. A broadcast would save little, and would leave the costly wide
+    # rows to as few tasks as the largest table has file splits.
+    shuffled = [buyers, *(rows.hint("merge") for rows in children)]
+    return salted_join(shuffled, "order_id", hot_orders, payments is not None)
 
 
 def fact_derivations(rule: GrossRule = FLAT_GROSS) -> dict[str, Column]:

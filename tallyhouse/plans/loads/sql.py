@@ -211,7 +211,7 @@ FROM order_item_feed
 
 PUBLICATION_OUTCOMES = f"""
 WITH keyed AS (SELECT *, count(*) OVER (PARTITION BY fct_order_sk) AS key_rows FROM ({ORDER_FACT})),
-judged AS (
+assessed AS (
     SELECT count(*) AS row_cnt, sum(ifnull(line_item_amount, 0)) AS amount,
            CASE WHEN bool_or(gross_amount <> line_item_amount + tax_amount) THEN 'HELD_GROSS'
                 WHEN bool_or(line_item_amount IS NULL OR fct_order_sk IS NULL) THEN 'HELD_NULL'
@@ -221,7 +221,7 @@ judged AS (
 )
 SELECT outcome, count(*) AS order_cnt, sum(row_cnt)::BIGINT AS row_cnt,
        sum(amount)::DECIMAL(22, 2) AS line_amount
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL
 """
 
 CUSTOMER_HISTORY = f"""

@@ -84,12 +84,15 @@ def stage(
         table.merge(rows, load_nr)
 
 
-def stage_for_marts(
-    warehouse: Warehouse, sources: Sequence[DataFrame], load_nr: int | None = None
+def stage_all(
+    warehouse: Warehouse,
+    sources: Sequence[DataFrame],
+    load_nr: int | None = None,
+    rewrite: bool = False,
 ) -> Feeds:
-    """Run one load of all four feeds, and return the staged tables ready for a mart rebuild."""
+    """Run one load of all four feeds side by side, and return the staged tables."""
     loads = [
-        partial(stage, warehouse, feed, rows, load_nr, rewrite=True)
+        partial(stage, warehouse, feed, rows, load_nr, rewrite)
         for feed, rows in zip(FEEDS, sources, strict=True)
     ]
     run_together(warehouse.spark, loads)

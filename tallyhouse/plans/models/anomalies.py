@@ -1,15 +1,20 @@
 """Scoring fact rows by how unusual they are, to find faults that no fixed rule covers.
 
-This is the histogram-based outlier score of Goldstein and Dengel (2012), with each value judged in
-a context: a price against its product's usual price, a latency within its payment mode. A signal's
-surprise is the logarithm of how much rarer the row's bin is than the context's commonest bin.
+This is the histogram-based outlier score of Goldstein and Dengel (2012), with each value seen in a
+context: a price against its product's usual price, a latency within its payment mode. A signal's
+surprise is the logarithm of how much rarer the row's bin is than the context's commonest bin. A
+missing number is no surprise; the audits report those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.inputs import read_stored_fact
 from tallyhouse.sources.scratch import materialize
@@ -28,57 +33,72 @@ _SHOWN_COLUMNS = (
 )
 
 
+class _Signal(NamedTuple):
+    """The bin that a row falls into, and the context within which bins are compared."""
+
+    bin: Column
+    context: Column
+
+
 def _magnitude(value: Column) -> Column:
     """A signed bin that doubles in width at each step away from zero."""
-    return (F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1))).cast("int")
+    steps = F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1))
+    return steps.cast("int").cast("string")
 
 
-def _closeness(value: Column, expected: Column) -> Column:
-    """How many doublings lie between a value and its expected one; null if the signs differ."""
-    return F.round(F.log2(F.try_divide(value.cast("double"), expected))).cast("int")
+def _doublings(value: Column, expected: Column) -> Column:
+    """A bin for how many doublings lie between a value and its expected one."""
+    ratio = F.try_divide(value.cast("double"), expected)
+    return (
+        F.when(value == expected, "0")
+        .when(ratio > 0, F.rint(F.log2(ratio)).cast("int").cast("string"))
+        .when(present(value, expected), "other sign")
+    )
 
 
-def _signals() -> dict[str, tuple[Column, Column]]:
-    """Each signal's context and bin."""
+def _signals() -> dict[str, _Signal]:
     anywhere = F.lit("")
     price, quantity = F.col("unit_price"), F.col("quantity")
     statuses = F.struct("order_status", "payment_status", "revenue_impact_status")
     return {
-        "PRICE": (anywhere, _closeness(price, F.col("usual_price"))),
-        "QUANTITY": (anywhere, _magnitude(quantity)),
-        "AMOUNT": (anywhere, _closeness(F.col("line_item_amount"), quantity * price)),
-        "LATENCY": (F.col("payment_mode"), _magnitude(F.col("pay_latency_minutes"))),
-        "STATUS": (anywhere, statuses),
+        "PRICE": _Signal(_doublings(price, F.col("usual_price")), anywhere),
+        "QUANTITY": _Signal(_magnitude(quantity), anywhere),
+        "AMOUNT": _Signal(_doublings(F.col("line_item_amount"), quantity * price), anywhere),
+        "LATENCY": _Signal(_magnitude(F.col("pay_latency_minutes")), F.col("payment_mode")),
+        "STATUS": _Signal(statuses.cast("string"), anywhere),
     }
 
 
+def _surprises(rows: DataFrame, signals: Mapping[str, _Signal]) -> DataFrame:
+    """The ``surprise`` of every ``signal``, ``context`` and ``bin`` that occurs."""
+    observations = F.array(
+        *(
+            F.struct(F.lit(name).alias("signal"), s.context.alias("context"), s.bin.alias("bin"))
+            for name, s in signals.items()
+        )
+    )
+    observed = rows.select(F.inline(observations)).where(present("bin"))
+    counts = observed.groupBy("signal", "context", "bin").count()
+    peaks = counts.groupBy("signal", "context").agg(F.max("count").alias("peak"))
+    compared = lookup(counts, peaks, ["signal", "context"], nulls_match=True)
+    return compared.withColumn("surprise", F.log(F.col("peak") / F.col("count")))
+
+
 def score_anomalies(fact: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, the sum of a row's surprises, and its ``main_signal``."""
     usual = F.percentile_approx("unit_price", 0.5, 100).cast("double").alias("usual_price")
     prices = materialize(fact.groupBy("product_code").agg(usual), "usual-prices")
     rows = lookup(fact, prices, ["product_code"], "left", nulls_match=True)
 
-    cells = {
-        name: F.struct(
-            F.lit(name).alias("signal"), context.alias("context"), value.cast("string").alias("bin")
-        )
-        for name, (context, value) in _signals().items()
-    }
-    observations = rows.select(F.inline(F.array(*cells.values())))
-    counts = observations.groupBy("signal", "context", "bin").count()
-    peaks = counts.groupBy("signal", "context").agg(F.max("count").alias("peak"))
-    rarity = lookup(counts, peaks, ["signal", "context"], nulls_match=True)
-    surprises = materialize(
-        rarity.withColumn("surprise", F.log(F.col("peak") / F.col("count"))), "surprises"
-    )
-
-    for name, cell in cells.items():
-        known = surprises.where(F.col("signal") == name).select(
-            "context", "bin", F.col("surprise").alias(f"_{name}")
-        )
-        placed = rows.withColumns({"context": cell["context"], "bin": cell["bin"]})
+    signals = _signals()
+    surprises = materialize(_surprises(rows, signals), "surprises")
+    for name, signal in signals.items():
+        of_signal = surprises.where(F.col("signal") == name)
+        known = of_signal.select("context", "bin", F.col("surprise").alias(f"_{name}"))
+        placed = rows.withColumns({"context": signal.context, "bin": signal.bin})
         rows = lookup(placed, known, ["context", "bin"], "left", nulls_match=True)
-    parts = {name: F.col(f"_{name}").alias("surprise") for name in cells}
+
+    parts = {name: F.coalesce(f"_{name}", F.lit(0.0)).alias("surprise") for name in signals}
     strongest = F.greatest(*(F.struct(parts[name], F.lit(name).alias("name")) for name in parts))
     return rows.select(
         *fact.columns,

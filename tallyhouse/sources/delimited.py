@@ -65,8 +65,8 @@ class RecordFormat:
         for name, text in texts.items():
             if not isinstance(self.schema[name].dataType, StringType):
                 reason = reason.when(F.isnull(f"_values.{name}") & (text != ""), name)
-        judged = _with_computed_once(typed, REJECT_REASON, reason)
-        accepted = judged.withColumn("_values", F.when(F.isnull(REJECT_REASON), F.col("_values")))
+        assessed = _with_computed_once(typed, REJECT_REASON, reason)
+        accepted = assessed.withColumn("_values", F.when(F.isnull(REJECT_REASON), F.col("_values")))
         return accepted.select(*lines.columns, REJECT_REASON, "_values.*")
 
     def accepted(self, lines: DataFrame) -> DataFrame:

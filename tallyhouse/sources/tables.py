@@ -21,7 +21,7 @@ from tallyhouse.sources.files import matching_paths
 from tallyhouse.sources.schemas import TEXT, conform, schema_of
 from tallyhouse.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 MERGES_BEFORE_COMPACTION = 16
 _NO_LOAD = -1
@@ -115,7 +115,7 @@ class Dataset:
     def _commit(self, rows: DataFrame, kind: str, load_nr: int | None) -> None:
         last_load = self._last_load()
         if load_nr is not None and load_nr <= last_load:
-            log.info("%s is at load %d; skipping load %d", self.path, last_load, load_nr)
+            logger.info("%s is at load %d; skipping load %d", self.path, last_load, load_nr)
             return
         position = max((write.position for write in self._started()), default=0) + 1
         name = f"{position:09d}_{kind}_{last_load if load_nr is None else load_nr}"
@@ -275,6 +275,11 @@ class Warehouse:
         """Open a table, whether or not it has been written yet."""
         return Table(self.spark, self.path(name), schema, keys, nulls_match)
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables that new readers no longer use."""
+        tables = [Dataset(self.spark, path) for path in matching_paths(self.spark, self.path("*"))]
+        return [folder for table in tables for folder in table.superseded()]
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name a query for the session's SQL users, storing nothing, and read it by that name."""

@@ -73,7 +73,7 @@ def stream_gross_audit(
 
 
 class ExtractVerdicts:
-    """A verdict for each extract line, judged alone against a fixed fact.
+    """A verdict for each extract line, compared on its own with a fixed fact.
 
     The fact is reduced once to its distinct records and its rows per key. A line matches at most
     one row of each, so a key that is hot on both sides multiplies nothing.
@@ -101,16 +101,16 @@ class ExtractVerdicts:
 
     def _load(self, parsed: DataFrame, load_nr: int) -> None:
         with cached(parsed) as lines:
-            self.verdicts.append(self._judge(lines), load_nr)
+            self.verdicts.append(self._assess(lines), load_nr)
 
-    def _judge(self, lines: DataFrame) -> DataFrame:
+    def _assess(self, lines: DataFrame) -> DataFrame:
         keys = FACT_LAYOUT.key.names
         rejected = present(REJECT_REASON)
         accepted = lines.where(~rejected).select("line_id", *keys, self._record())
         # Inner joins let Spark broadcast a small increment; outer ones would shuffle the fact.
         counted = lookup(accepted, self.key_counts, keys, nulls_match=True)
         equal = accepted.join(self.records.select(self._record()), "record")
-        judged = lines.join(counted.select("line_id", "tgt_cnt"), "line_id", "left").join(
+        assessed = lines.join(counted.select("line_id", "tgt_cnt"), "line_id", "left").join(
             equal.select("line_id", F.lit(True).alias("is_equal")), "line_id", "left"
         )
         verdict = (
@@ -120,7 +120,7 @@ class ExtractVerdicts:
             .otherwise(CHANGED)
         )
         tgt_cnt = F.when(~rejected, F.coalesce("tgt_cnt", F.lit(0)))
-        return judged.withColumns({"verdict": verdict, "tgt_cnt": tgt_cnt})
+        return assessed.withColumns({"verdict": verdict, "tgt_cnt": tgt_cnt})
 
 
 def stream_extract_reconcile(

@@ -7,8 +7,11 @@ from tallyhouse.plans.consistency.sql import PARSED_LINES, SAME_KEY, SAME_VALUES
 from tallyhouse.plans.loads.sql import (
     FACT_OF_DELIVERED_ITEMS,
     NEWEST_ITEMS,
+    STAGED_CUSTOMERS,
+    STAGED_ORDERS,
     minute_boundaries,
     newest_rows,
+    versions,
 )
 from tallyhouse.sources.inputs import ORDERS
 
@@ -72,3 +75,13 @@ SELECT line_id, src.order_id, src.product_code,
 FROM ({PARSED_LINES}) src LEFT JOIN (SELECT *, true AS is_stored FROM stored_fact) tgt ON {SAME_KEY}
 GROUP BY line_id, src.order_id, src.product_code, reject_reason
 """
+
+ORDERS_WITHOUT_ID = f"SELECT * EXCLUDE (etl_nr) FROM ({versions(ORDERS)}) WHERE order_id IS NULL"
+
+UNMATCHED_ITEMS = f"""
+FROM order_item_delta
+ANTI JOIN (FROM ({STAGED_ORDERS}) SEMI JOIN ({STAGED_CUSTOMERS}) USING (customer_id))
+USING (order_id)
+"""
+
+LOGGED_FAILURES = f"FROM stored_fact WHERE {GROSS_ERROR} <> 0"

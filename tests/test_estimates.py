@@ -6,7 +6,7 @@ from math import ceil, sqrt
 
 import pytest
 
-from tallyhouse.plans.estimates import samples, summaries
+from tallyhouse.plans.estimates import samples, sql, summaries
 from tallyhouse.sources.inputs import read_stored_fact
 from tests.support import bag, duck, write_inputs
 
@@ -17,18 +17,13 @@ def data_dir(request, test_data, awkward_dir, empty_dir):
     return folders[request.param]
 
 
-def exact(data_dir, sql):
+def exact(data_dir, statement):
     with duck(data_dir) as connection:
-        return connection.sql(sql).fetchall()
+        return connection.sql(statement).fetchall()
 
 
 def test_distinct_buyers_and_orders_are_close(spark, data_dir):
-    truth = exact(
-        data_dir,
-        """SELECT product_code, count(*), count(DISTINCT customer_id), count(DISTINCT order_id)
-        FROM order_item_feed JOIN order_feed USING (order_id)
-        WHERE product_code IS NOT NULL GROUP BY ALL""",
-    )
+    truth = exact(data_dir, sql.PRODUCT_BUYERS)
     estimates = summaries.approx_product_buyers(spark, data_dir).collect()
     for estimate, true in zip(sorted(estimates), sorted(truth), strict=True):
         assert estimate[:2] == true[:2]
@@ -36,13 +31,7 @@ def test_distinct_buyers_and_orders_are_close(spark, data_dir):
 
 
 def test_latency_percentiles_have_nearly_the_right_rank(spark, data_dir):
-    truth = exact(
-        data_dir,
-        """SELECT date_trunc('month', created_ts)::DATE, payment_mode, list_sort(list(date_diff(
-            'minute', date_trunc('minute', created_ts), date_trunc('minute', payment_ts))))
-        FROM order_feed JOIN payment_feed USING (order_id)
-        WHERE created_ts IS NOT NULL AND payment_ts IS NOT NULL GROUP BY ALL""",
-    )
+    truth = exact(data_dir, sql.SORTED_LATENCIES)
     groups = {(month, mode): latencies for month, mode, latencies in truth}
     rows = summaries.approx_latency_quantiles(spark, data_dir).collect()
     assert len(rows) == 5 * len(groups)
@@ -56,9 +45,9 @@ def test_latency_percentiles_have_nearly_the_right_rank(spark, data_dir):
 
 def test_heavy_keys_are_found_and_counted_closely(spark, data_dir):
     rows = summaries.approx_heavy_keys(spark, data_dir).collect()
-    for table, column in (("order_item_feed", "product_code"), ("order_feed", "customer_id")):
-        counts = f"SELECT {column}::TEXT v, count(*) FROM {table} WHERE v IS NOT NULL GROUP BY v"
-        truth = dict(exact(data_dir, counts))
+    counts = exact(data_dir, sql.ROWS_PER_KEY)
+    for column in ("product_code", "customer_id"):
+        truth = {value: count for name, value, count in counts if name == column}
         total = sum(truth.values())
         found = {row.value_txt: row for row in rows if row.column_nm == column}
         assert {value for value, count in truth.items() if count >= total * 0.005} <= found.keys()
@@ -68,12 +57,7 @@ def test_heavy_keys_are_found_and_counted_closely(spark, data_dir):
 
 
 def test_the_sample_has_the_right_size_and_estimates_the_failure_rate(spark, data_dir, warehouse):
-    truth = exact(
-        data_dir,
-        """SELECT country_code, count(*),
-            avg(if(gross_amount <> line_item_amount + tax_amount, 1, 0))
-        FROM stored_fact GROUP BY ALL""",
-    )
+    truth = exact(data_dir, sql.FAILURE_RATES)
     audit = samples.sampled_gross_audit(spark, data_dir, warehouse.root).collect()
     rows = {row.country_code: row for row in audit}
     assert len(rows) == len(truth)

@@ -7,11 +7,11 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tallyhouse.plans.models import anomalies, forecast, latency, revenue_loss, segments
+from tallyhouse.plans.models import anomalies, forecast, latency, revenue_loss, segments, sql
 from tallyhouse.sources.inputs import read_feeds, read_stored_fact
 from tallyhouse.sources.schemas import FACT
 from tests.awkward_tables import CLOCK_CHANGE
-from tests.support import bag, frame, write_inputs
+from tests.support import assert_matches_sql, bag, frame, write_inputs
 
 
 @pytest.fixture
@@ -151,3 +151,19 @@ def test_predictions_are_finite_on_awkward_tables(cluster_like_spark, awkward_di
 def test_every_fact_row_gets_one_anomaly_score(spark, awkward_dir):
     scored = anomalies.fact_anomaly_scores(spark, awkward_dir)
     assert scored.count() == read_stored_fact(spark, awkward_dir).count()
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (revenue_loss.revenue_loss_model, sql.HELD_OUT_ORDERS),
+        (latency.payment_latency_model, sql.HELD_OUT_PAYMENTS),
+        (forecast.order_volume_forecast, sql.HELD_OUT_DAYS),
+        (segments.customer_segments, sql.BUYING_HABITS),
+    ],
+    ids=["loss", "latency", "forecast", "segments"],
+)
+def test_exactly_the_right_rows_get_a_prediction(spark, test_data, awkward_dir, job, statement):
+    for folder in (str(test_data / "sf0.001"), awkward_dir):
+        result = job(spark, folder)
+        assert_matches_sql(result.drop(result.columns[-1]), statement, folder)

@@ -10,11 +10,12 @@ from tallyhouse.operators.audit import AuditLog
 from tallyhouse.plans.audits import line_amounts, repair
 from tallyhouse.plans.consistency import comparison, extracts
 from tallyhouse.plans.loads import guarded, refresh, staging, targets
-from tallyhouse.plans.loads.sql import CURRENT_FACT, STAGED_CUSTOMERS, STAGED_ORDERS
+from tallyhouse.plans.loads.sql import CURRENT_FACT
 from tallyhouse.plans.monitors import cursors, feeds
 from tallyhouse.sources.inputs import read_stored_fact
 from tallyhouse.sources.schemas import FACT
 from tallyhouse.streaming import checks, loads
+from tallyhouse.streaming.sql import LOGGED_FAILURES, ORDERS_WITHOUT_ID, UNMATCHED_ITEMS
 from tests.awkward_tables import DELIVERIES, awkward_tables
 from tests.support import assert_matches_sql, bag, write_inputs
 
@@ -121,24 +122,9 @@ def test_feed_tests_store_their_failing_rows(spark, awkward_dir, warehouse):
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
     [
-        (
-            loads.stream_stage_orders,
-            "stg_order_latest_quarantine",
-            """FROM (FROM order_feed UNION ALL SELECT * EXCLUDE (etl_nr) FROM order_delta)
-            WHERE order_id IS NULL""",
-        ),
-        (
-            loads.stream_order_fact,
-            "items_unmatched",
-            f"""FROM order_item_delta ANTI JOIN (
-                FROM ({STAGED_ORDERS}) SEMI JOIN ({STAGED_CUSTOMERS}) USING (customer_id)
-            ) USING (order_id)""",
-        ),
-        (
-            checks.stream_gross_audit,
-            "gross_audit_failures",
-            "FROM stored_fact WHERE gross_amount <> line_item_amount + tax_amount",
-        ),
+        (loads.stream_stage_orders, "stg_order_latest_quarantine", ORDERS_WITHOUT_ID),
+        (loads.stream_order_fact, "items_unmatched", UNMATCHED_ITEMS),
+        (checks.stream_gross_audit, "gross_audit_failures", LOGGED_FAILURES),
     ],
     ids=["orders", "items", "failures"],
 )

@@ -84,7 +84,7 @@ def test_compaction_keeps_rows_and_load_number_and_deletes_nothing(spark, wareho
         table.merge(frame(spark, PAIR, [(load_nr % 2, str(load_nr))]), load_nr)
     assert bag(table.read()) == bag(table.read_with_replaced()) == Counter([(0, "2"), (1, "1")])
     assert table.has_load(2) and not table.has_load(3)
-    assert [Path(urlparse(path).path).is_dir() for path in table.superseded()] == [True] * 3
+    assert [Path(urlparse(path).path).is_dir() for path in warehouse.superseded()] == [True] * 3
 
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
