@@ -50,7 +50,7 @@ def staged_table(warehouse: Warehouse, feed: Feed) -> Table:
 
 def read_staged(warehouse: Warehouse) -> Feeds:
     """The present contents of the four staged tables."""
-    return Feeds(*(staged_table(warehouse, feed).read() for feed in FEEDS))
+    return Feeds(*(staged_table(warehouse, feed).required().read() for feed in FEEDS))
 
 
 def stage(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +59,19 @@ class Dataset:
     def schema(self) -> StructType:
         """The declared schema, or else that of the stored rows."""
         if self._schema is None:
-            if not self.exists():
-                raise FileNotFoundError(f"nothing has been stored in {self.path}")
-            self._schema = self.spark.read.parquet(self._live()[0].path).schema
+            self._schema = self.spark.read.parquet(self.required()._live()[0].path).schema
         return self._schema
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._finished())
 
+    def required(self) -> Self:
+        """Refuse a dataset that was never written, which would otherwise read as an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return self
+
     def has_load(self, load_nr: int | None) -> bool:
         """Whether this load, or a later one, is stored."""
         return load_nr is not None and load_nr <= self._last_load()
@@ -167,10 +171,10 @@ class Table(Dataset):
         if not self.exists():
             self.replace(rows.where(~deleted), load_nr)
             return
-        flagged = schema_of(*self.schema, _deleted=BooleanType())
-        self._commit(conform(rows.withColumn("_deleted", deleted), flagged), "merge", load_nr)
         if len(self._merges(self._live())) >= MERGES_BEFORE_COMPACTION:
             self.compact()
+        flagged = schema_of(*self.schema, _deleted=BooleanType())
+        self._commit(conform(rows.withColumn("_deleted", deleted), flagged), "merge", load_nr)
 
     def compact(self) -> None:
         """Rewrite the table as one folder with its merges applied, so that it reads as a scan."""
@@ -178,6 +182,7 @@ class Table(Dataset):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
+        """The rows as of now, with all merges applied."""
         return self._current(lambda rows: rows)
 
     def read_matching(self, batch: DataFrame) -> DataFrame:

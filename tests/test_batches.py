@@ -131,6 +131,13 @@ def test_steps_run_alone_from_stored_tables(spark, shop, warehouse):
     assert verdicts(warehouse, GROSS_CHECK) == {1: ("F", 1, 6, 1)}
 
 
+@pytest.mark.parametrize("step", [Step.LOAD, Step.HEADERS])
+def test_a_step_refuses_to_run_before_its_input_is_stored(warehouse, step):
+    with pytest.raises(FileNotFoundError):
+        process_batch(None, warehouse, Batch(1), steps=[step])
+    assert not fact_target(warehouse).exists() and audit_report(warehouse).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("totals", "failed_cnt", "detail_cnt"),
     [([10], 0, 0), ([20], 1, 1), ([10, 10], 1, 0), ([20, 20], 0, 2), ([None], 0, 0)],

@@ -82,7 +82,10 @@ def test_compaction_keeps_rows_and_load_number_and_deletes_nothing(spark, wareho
     table = warehouse.table("t", PAIR, ["k"])
     for load_nr in range(3):
         table.merge(frame(spark, PAIR, [(load_nr % 2, str(load_nr))]), load_nr)
-    assert bag(table.read()) == bag(table.read_with_replaced()) == Counter([(0, "2"), (1, "1")])
+    table.merge(frame(spark, PAIR, [(5, "unnumbered")]))
+    expected = Counter([(0, "2"), (1, "1"), (5, "unnumbered")])
+    assert bag(table.read()) == bag(table.read_with_replaced()) == expected
+    assert bag(table.read_last_write()) == Counter([(5, "unnumbered")])
     assert table.has_load(2) and not table.has_load(3)
     assert [Path(urlparse(path).path).is_dir() for path in warehouse.superseded()] == [True] * 3
 
