@@ -96,7 +96,10 @@ def _salted(rows: DataFrame, position: int, key: str, hot_keys: Sequence[HotKey]
 
 
 def _parts(key: str, hot_keys: Sequence[HotKey]) -> Column:
-    return F.coalesce(*(F.when(F.col(key) == hot.value, hot.parts) for hot in hot_keys), F.lit(1))
+    if not hot_keys:
+        return F.lit(1)
+    parts = F.create_map(*(F.lit(entry) for hot in hot_keys for entry in (hot.value, hot.parts)))
+    return F.coalesce(F.try_element_at(parts, key), F.lit(1))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

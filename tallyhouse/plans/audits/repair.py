@@ -19,7 +19,7 @@ MONTH = "order_month"
 def monthly_fact(warehouse: Warehouse) -> PartitionedTable:
     """The copy of the fact that is stored by month of the order date."""
     schema = schema_of(*FACT, order_month=DATE)
-    return PartitionedTable(warehouse.spark, warehouse.path("fct_order_by_month"), schema, MONTH)
+    return warehouse.partitioned_table("fct_order_by_month", schema, MONTH)
 
 
 def repair_gross(fact: DataFrame) -> DataFrame:

@@ -280,6 +280,10 @@ class Warehouse:
         """Open a table, whether or not it has been written yet."""
         return Table(self.spark, self.path(name), schema, keys, nulls_match)
 
+    def partitioned_table(self, name: str, schema: StructType, partition: str) -> PartitionedTable:
+        """Open a table that is stored by the values of one column."""
+        return PartitionedTable(self.spark, self.path(name), schema, partition)
+
     def superseded(self) -> list[str]:
         """The folders of all tables that new readers no longer use."""
         tables = [Dataset(self.spark, path) for path in matching_paths(self.spark, self.path("*"))]

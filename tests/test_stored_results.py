@@ -92,8 +92,10 @@ def test_lines_with_another_separator_are_typed_or_quarantined(spark, warehouse,
     assert bag(parsed, "line_id", "order_id", "product_code") == Counter(
         [(1, 7, "a\tb"), (2, None, None), (3, None, None)]
     )
-    assert bag(warehouse.table("extract_records").read(), "line_id") == Counter([(1,)])
-    assert bag(warehouse.table("extract_quarantine").read()) == Counter(
+    stored = extracts.extract_records(warehouse).read()
+    assert bag(stored.where("outcome = 'accepted'"), "line_id") == Counter([(1,)])
+    quarantined = stored.where("outcome = 'quarantined'")
+    assert bag(quarantined, "line_id", "record_txt", "reject_reason") == Counter(
         [(*lines[1], "order_id"), (*lines[2], "FIELD_COUNT")]
     )
 
