@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.operators.joins import union_all
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import estimated_bytes, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
@@ -48,7 +48,7 @@ def find_hot_keys(tables: Sequence[DataFrame], key: str) -> list[HotKey]:
     samples = [
         rows.select(key, F.lit(position).alias("table")).sample(sampled_rows / hot_rows, seed=0)
         for position, rows in enumerate(tables)
-        if _estimated_bytes(rows) > hot_rows * _STORED_BYTES_PER_ROW
+        if estimated_bytes(rows) > hot_rows * _STORED_BYTES_PER_ROW
     ]
     if not samples:
         return []
@@ -100,7 +100,3 @@ def _parts(key: str, hot_keys: Sequence[HotKey]) -> Column:
         return F.lit(1)
     parts = F.create_map(*(F.lit(entry) for hot in hot_keys for entry in (hot.value, hot.parts)))
     return F.coalesce(F.try_element_at(parts, key), F.lit(1))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -25,13 +25,14 @@ from tallyhouse.sources.inputs import Feeds, read_feeds
 from tallyhouse.sources.schemas import FACT, SALES, conform
 from tallyhouse.sources.tables import Warehouse, publish_view
 
+FACT_KEY = "fct_order_sk"
 FACT_MART = "int_fct_order"
 SALES_MART = "int_sales_order"
 
 
 def fact_key() -> Column:
     """``fct_order_sk``: order id and product code written together. It can repeat or be null."""
-    return concat_key("order_id", "product_code").alias("fct_order_sk")
+    return concat_key("order_id", "product_code").alias(FACT_KEY)
 
 
 def join_order_lines(
@@ -70,7 +71,7 @@ def fact_derivations(rule: GrossRule = FLAT_GROSS) -> dict[str, Column]:
         "gross_amount": gross_by_country("line_item_amount", "country_code", rule),
         "order_value_segment": value_segment("line_item_amount"),
         "revenue_impact_status": revenue_status("order_status", "payment_status"),
-        "fct_order_sk": fact_key(),
+        FACT_KEY: fact_key(),
     }
 
 

@@ -15,7 +15,6 @@ from tallyhouse.operators.incremental import (
     changed_since,
     for_batch,
     greatest_per_key,
-    upsert,
 )
 from tallyhouse.operators.joins import lookup, union_all, with_keys_in
 from tallyhouse.session import run_together
@@ -53,50 +52,26 @@ def read_staged(warehouse: Warehouse) -> Feeds:
     return Feeds(*(staged_table(warehouse, feed).required().read() for feed in FEEDS))
 
 
-def stage(
-    warehouse: Warehouse,
-    feed: Feed,
-    rows: DataFrame,
-    load_nr: int | None = None,
-    rewrite: bool = False,
-) -> None:
+def stage(warehouse: Warehouse, feed: Feed, rows: DataFrame, load_nr: int | None = None) -> None:
     """Run one load of one feed.
 
     The first load stores everything. Later ones take the rows beyond the feed's cursor, if it has
     one, and those replace the stored rows of their key. Nothing is deduplicated.
-
-    Only the taken rows are written. With ``rewrite`` the whole table is, which pays off when it is
-    about to be scanned several times.
     """
     table = staged_table(warehouse, feed)
     if table.has_load(load_nr):
         return
     rows = conform(rows, feed.schema)
-    if not table.exists():
-        table.replace(rows, load_nr)
-        return
-    if feed.cursor:
+    if feed.cursor and table.exists():
         # A replaced row is older than its replacement, so it can't raise the mark.
         rows = changed_since(rows, table.read_with_replaced(), feed.cursor)
-    if rewrite:
-        table.replace(upsert(table.read(), rows, table.keys), load_nr)
-    else:
-        table.merge(rows, load_nr)
-
-
-def stage_all(
-    warehouse: Warehouse,
-    sources: Sequence[DataFrame],
-    load_nr: int | None = None,
-    rewrite: bool = False,
-) -> Feeds:
-    """Run one load of all four feeds side by side, and return the staged tables."""
-    loads = [
-        partial(stage, warehouse, feed, rows, load_nr, rewrite)
-        for feed, rows in zip(FEEDS, sources, strict=True)
-    ]
-    run_together(warehouse.spark, loads)
-    return read_staged(warehouse)
+    table.merge(rows, load_nr)
+
+
+def stage_all(warehouse: Warehouse, sources: Sequence[DataFrame], load_nr: int | None) -> None:
+    """Run one load of all four feeds side by side."""
+    loads = zip(FEEDS, sources, strict=True)
+    run_together(warehouse.spark, [partial(stage, warehouse, *load, load_nr) for load in loads])
 
 
 def catch_up(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:

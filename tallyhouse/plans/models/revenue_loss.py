@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.labels import ORDER_CANCELLED, PAYMENT_FAILED
 from tallyhouse.operators.joins import lookup, with_unique_key
 from tallyhouse.plans.loads.marts import item_sums
+from tallyhouse.session import one_row
 from tallyhouse.sources.inputs import Feeds, read_feeds
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Warehouse
@@ -83,8 +84,7 @@ def save_loss_model(warehouse: Warehouse, model: LogisticRegressionModel) -> Non
     """Save the model beside earlier ones, and only then name it as the current one."""
     folder = f"{MODEL_NAME}_versions/{uuid.uuid4().hex}"
     model.save(warehouse.path(folder))
-    pointer = warehouse.spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
-    warehouse.table(MODEL_NAME).replace(pointer)
+    warehouse.table(MODEL_NAME).replace(one_row(warehouse.spark, folder=folder))
 
 
 def load_loss_model(warehouse: Warehouse) -> LogisticRegressionModel:

@@ -1,4 +1,4 @@
-"""Session settings, and running independent Spark jobs side by side."""
+"""Session settings, and helpers that need only a session."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -40,6 +41,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from file sizes alone."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A row of constants. Unlike ``createDataFrame``, it needs no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(v).alias(n) for n, v in values.items()))
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's slow tail doesn't idle the cluster.
 

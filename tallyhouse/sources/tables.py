@@ -29,17 +29,21 @@ _WRITE_ID = "write_id"
 
 
 class _Write(NamedTuple):
-    """One write's folder, named ``write_id=<position>_<kind>_<greatest load number so far>``."""
+    """One write's folder, named ``write_id=<position>_<kind>_<relation>_<load number>``.
+
+    The relation is ``load`` for the write of that load, and ``after`` for unnumbered later ones.
+    """
 
     path: str
     position: int
     kind: str
+    is_load: bool
     load_nr: int
 
     @classmethod
     def at(cls, path: str) -> _Write:
-        position, kind, load_nr = path.rpartition("=")[2].split("_")
-        return cls(path, int(position), kind, int(load_nr))
+        position, kind, relation, load_nr = path.rpartition("=")[2].split("_")
+        return cls(path, int(position), kind, relation == "load", int(load_nr))
 
 
 class Dataset:
@@ -76,10 +80,14 @@ class Dataset:
         """Whether this load, or a later one, is stored."""
         return load_nr is not None and load_nr <= self._last_load()
 
+    def current_load(self) -> int | None:
+        """The load number of the latest write; None if that was unnumbered or there is none."""
+        writes = self._finished()
+        return writes[-1].load_nr if writes and writes[-1].is_load else None
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't affect the returned DataFrame."""
-        paths = [write.path for write in self._live()]
-        return self._scan(paths, self.schema).select(self.schema.names)
+        return self._rows_of(self._live())
 
     def replace(self, rows: DataFrame, load_nr: int | None = None) -> None:
         """Make ``rows`` the whole contents. They may be derived from the present contents."""
@@ -122,9 +130,12 @@ class Dataset:
             logger.info("%s is at load %d; skipping load %d", self.path, last_load, load_nr)
             return
         position = max((write.position for write in self._started()), default=0) + 1
-        name = f"{position:09d}_{kind}_{last_load if load_nr is None else load_nr}"
+        load = f"after_{last_load}" if load_nr is None else f"load_{load_nr}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        self._save(writer, f"{self.path}/{_WRITE_ID}={name}")
+        self._save(writer, f"{self.path}/{_WRITE_ID}={position:09d}_{kind}_{load}")
+
+    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._scan([write.path for write in writes], self.schema).select(self.schema.names)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -196,8 +207,15 @@ class Table(Dataset):
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the latest write, such as those that were just appended."""
-        paths = [write.path for write in self._finished()[-1:]]
-        return self._scan(paths, self.schema).select(self.schema.names)
+        return self._rows_of(self._finished()[-1:])
+
+    def read_since(self, load_nr: int) -> DataFrame | None:
+        """The rows written after a load; None if it is unknown or a rewrite has followed it."""
+        live = self._live()
+        for index, write in enumerate(live):
+            if write.is_load and write.load_nr == load_nr:
+                return self._rows_of(live[index + 1 :])
+        return None
 
     def _current(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
         live = self._live()

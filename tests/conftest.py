@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.salting import HOT_KEY_ROWS_SETTING
+from tallyhouse.plans.loads.fact_upsert import REBUILD_BELOW_BYTES_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import Warehouse
 from tests.awkward_tables import awkward_tables
@@ -37,6 +38,7 @@ def cluster_like_spark(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         HOT_KEY_ROWS_SETTING: "8",
+        REBUILD_BELOW_BYTES_SETTING: "0",
     }.items():
         session.conf.set(name, value)
     return session

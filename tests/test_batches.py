@@ -12,10 +12,11 @@ from tallyhouse.functions.money import GENERAL_FAULT, US_FAULT
 from tallyhouse.operators.audit import AuditLog
 from tallyhouse.plans.audits.gross import GROSS_CHECK
 from tallyhouse.plans.audits.sums import SUM_CHECK, sum_counts, sum_failures
+from tallyhouse.plans.loads.fact_upsert import fact_target
 from tallyhouse.plans.loads.guarded import fact_key_conflicts
 from tallyhouse.plans.loads.marts import FACT_MART, SALES_MART
 from tallyhouse.plans.loads.staging import stage, staged_table
-from tallyhouse.plans.loads.targets import fact_target, sales_target
+from tallyhouse.plans.loads.targets import sales_target
 from tallyhouse.plans.runs.batches import AUDIT_ONLY, Step, audit_report, process_batch
 from tallyhouse.sources.inputs import FEEDS, ORDERS, PAYMENTS, read_feeds
 from tests.support import bag, frame, write_inputs

@@ -9,7 +9,7 @@ from tallyhouse.functions.money import gross_is_wrong
 from tallyhouse.operators.audit import AuditLog
 from tallyhouse.plans.audits import line_amounts, repair
 from tallyhouse.plans.consistency import comparison, extracts
-from tallyhouse.plans.loads import guarded, refresh, staging, targets
+from tallyhouse.plans.loads import fact_upsert, guarded, refresh, staging, targets
 from tallyhouse.plans.loads.sql import CURRENT_FACT
 from tallyhouse.plans.monitors import cursors, feeds
 from tallyhouse.sources.inputs import read_stored_fact
@@ -34,7 +34,7 @@ def test_refreshing_delivery_by_delivery_equals_a_rebuild(spark, awkward_dir, wa
 def test_after_a_purge_the_keyed_rows_equal_a_rebuild(spark, awkward_dir, warehouse):
     assert not targets.fact_stale_rows(spark, awkward_dir, warehouse.root).isEmpty()
     keyed = "fct_order_sk IS NOT NULL"
-    stored = targets.fact_target(warehouse).read()
+    stored = fact_upsert.fact_target(warehouse).read()
     assert_matches_sql(stored.where(keyed), f"FROM ({CURRENT_FACT}) WHERE {keyed}", awkward_dir)
     assert not stored.where(f"NOT {keyed}").isEmpty()
 
