@@ -13,7 +13,7 @@ from tallyhouse.functions.money import FLAT_GROSS, US_FAULT, GrossRule
 from tallyhouse.operators.incremental import batch_numbers, net_changes
 from tallyhouse.operators.joins import lookup, union_all, with_keys_in
 from tallyhouse.plans.loads.marts import build_fact
-from tallyhouse.plans.loads.staging import catch_up_all
+from tallyhouse.plans.loads.staging import catch_up_all, read_staged, staged_since
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import Feeds, read_deliveries, read_feeds
 from tallyhouse.sources.schemas import BIGINT, FACT, schema_of
@@ -52,7 +52,7 @@ class RefreshedFact:
         self.table.replace(build_fact(feeds, self.rule, _ORIGIN.names), load_nr)
 
     def refresh(self, staged: Feeds, delivered: Feeds, load_nr: int | None = None) -> None:
-        """Rebuild the orders touched by ``delivered``, the rows received since the last refresh.
+        """Rebuild the orders touched by ``delivered``, the rows staged since the last refresh.
 
         The changes are written before the fact, so a stop between the two loses neither.
         """
@@ -79,17 +79,16 @@ def fact_incremental_refresh(
     """Refresh the fact for the orders that new deliveries touched, and return the net changes."""
     warehouse = Warehouse(spark, warehouse_dir)
     fact = RefreshedFact(warehouse, rule)
-    deliveries = read_deliveries(spark, data_dir)
-    staged, etl_nrs, _ = run_together(
+    etl_nrs, *_ = run_together(
         spark,
         [
+            partial(batch_numbers, read_deliveries(spark, data_dir)),
             partial(catch_up_all, warehouse, data_dir),
-            partial(batch_numbers, deliveries),
             partial(fact.create, read_feeds(spark, data_dir), FIRST_LOAD.etl_nr),
         ],
     )
-    pending = [etl_nr for etl_nr in etl_nrs if not fact.table.has_load(etl_nr)]
-    if pending:
-        delivered = Feeds(*(rows.where(F.col("etl_nr") >= pending[0]) for rows in deliveries))
-        fact.refresh(Feeds(*staged), delivered, pending[-1])
+    if etl_nrs and not fact.table.has_load(etl_nrs[-1]):
+        staged = read_staged(warehouse)
+        changes = staged_since(warehouse, fact.table.current_load()) or staged
+        fact.refresh(staged, changes, etl_nrs[-1])
     return fact.changes.read()

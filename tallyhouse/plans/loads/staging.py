@@ -52,6 +52,12 @@ def read_staged(warehouse: Warehouse) -> Feeds:
     return Feeds(*(staged_table(warehouse, feed).required().read() for feed in FEEDS))
 
 
+def staged_since(warehouse: Warehouse, load_nr: int) -> Feeds | None:
+    """The rows that were staged after a load; None if a table can no longer tell."""
+    changes = [staged_table(warehouse, feed).read_since(load_nr) for feed in FEEDS]
+    return None if any(rows is None for rows in changes) else Feeds(*changes)
+
+
 def stage(warehouse: Warehouse, feed: Feed, rows: DataFrame, load_nr: int | None = None) -> None:
     """Run one load of one feed.
 
