@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
-from tallyhouse.operators.joins import union_all, with_keys_in, without_keys_in
+from tallyhouse.operators.joins import union_all, without_keys_in
 
 
 def batch_numbers(deliveries: Iterable[DataFrame]) -> list[int]:
@@ -63,24 +63,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str]
     return winners.select([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def rows_matching(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch. The first key must be an id or text.
-
-    The batch's range of that key is pushed to the scan. Ids rise with time and changes concern
-    recent ones, so most row groups are skipped; a small batch is then broadcast against the rest.
-    """
-    leading = F.col(keys[0])
-    in_range = leading.between(*batch.agg(F.min(leading), F.max(leading)).first())
-    nearby = stored.where(in_range | leading.isNull() if nulls_match else in_range)
-    return with_keys_in(nearby, batch, keys, nulls_match)
+def copies_per_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row, with its copies in either table as ``before_cnt`` and ``after_cnt``."""
+    sides = {"before_cnt": before, "after_cnt": after}
+    marked = union_all(rows.withColumn(name, F.lit(1)) for name, rows in sides.items())
+    return marked.groupBy(before.columns).agg(*(F.count(name).alias(name) for name in sides))
 
 
 def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row whose number of copies changed, with the difference as ``change_cnt``."""
-    signed = union_all(
-        rows.withColumn("change_cnt", F.lit(sign)) for rows, sign in ((before, -1), (after, 1))
-    )
-    net = signed.groupBy(before.columns).agg(F.sum("change_cnt").alias("change_cnt"))
-    return net.where(F.col("change_cnt") != 0)
+    change = F.col("after_cnt") - F.col("before_cnt")
+    changed = copies_per_side(before, after).where(change != 0)
+    return changed.select(*before.columns, change.alias("change_cnt"))

@@ -61,13 +61,19 @@ def find_hot_keys(tables: Sequence[DataFrame], key: str) -> list[HotKey]:
     return list(found.values())
 
 
+def spread_join(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """An inner ``salted_join`` on whichever keys are found to be hot."""
+    return salted_join(tables, key, find_hot_keys(tables, key))
+
+
 def salted_join(
     tables: Sequence[DataFrame], key: str, hot_keys: Sequence[HotKey], last_optional: bool = False
 ) -> DataFrame:
     """Join tables on one key, with a single shuffle of each. Null keys match nothing.
 
     With ``last_optional`` the last join is a left one. ``hot_keys`` must come from tables in the
-    same order, so that a key hot in the optional table is known to have rows there.
+    same order, so that a key hot in the optional table is known to have rows there. The salt is a
+    hash of the whole row, so give the tables only the columns that are needed.
     """
     how = "left" if last_optional else "inner"
     if not hot_keys:

@@ -35,7 +35,7 @@ def _is_valid(text: str, name: str) -> str:
     return f"{text} SIMILAR TO '-?{shape}' AND {value} IS NOT NULL"
 
 
-def _flat_gross(fact: str) -> str:
+def flat_gross(fact: str) -> str:
     corrected = "(line_item_amount + tax_amount)::DECIMAL(14, 2) AS gross_amount"
     return f"SELECT {LAYOUT_COLUMNS} FROM (SELECT * REPLACE ({corrected}) FROM ({fact}))"
 
@@ -57,7 +57,7 @@ def _key_statuses(source: str, target: str) -> str:
     """
 
 
-SOURCE_EXTRACT = _flat_gross(ORDER_FACT)
+SOURCE_EXTRACT = flat_gross(ORDER_FACT)
 TARGET_EXTRACT = f"SELECT {LAYOUT_COLUMNS} FROM stored_fact"
 
 _FIELDS = {name: f"fields[{position}]" for position, name in enumerate(_TYPES, 1)}
@@ -150,6 +150,6 @@ DRIFT_BY_STATUS = f"""
 SELECT status, count(src_cnt) AS key_cnt, ifnull(sum(src_cnt), 0)::BIGINT AS src_cnt,
        ifnull(sum(tgt_cnt), 0)::BIGINT AS tgt_cnt
 FROM (SELECT unnest(['MATCH', 'CHANGED', 'SOURCE_ONLY', 'TARGET_ONLY', 'DUPLICATE_KEY']) AS status)
-LEFT JOIN ({_key_statuses(_flat_gross(CURRENT_FACT), ORDER_FACT)}) USING (status)
+LEFT JOIN ({_key_statuses(flat_gross(CURRENT_FACT), ORDER_FACT)}) USING (status)
 GROUP BY status
 """

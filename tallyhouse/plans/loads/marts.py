@@ -19,7 +19,6 @@ from tallyhouse.functions.money import (
     tax_amount,
 )
 from tallyhouse.functions.totals import widened
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.salting import find_hot_keys, salted_join
 from tallyhouse.sources.inputs import Feeds, read_feeds
 from tallyhouse.sources.schemas import FACT, SALES, conform
@@ -44,12 +43,13 @@ def join_order_lines(
     """One row per order and customer, times its items, its payments or both, as they are given.
 
     Orders without a customer or items drop out; unpaid ones stay, with null payment columns.
-    Customers are joined first, so the items, the largest table, are shuffled only once.
+    Customers are joined first, so the items, the largest table, are shuffled only once. Salting
+    reads every column that it is given, so leave out those that aren't needed.
     """
     orders = orders.withColumnsRenamed(
         {"created_ts": "order_created_ts", "updated_ts": "order_updated_ts"}
     )
-    customers = customers.select("customer_id", "customer_name", "country_code")
+    customers = customers.select([name for name in customers.columns if name in FACT.names])
     hot_customers = find_hot_keys([orders, customers], "customer_id")
     buyers = salted_join([orders, customers], "customer_id", hot_customers)
 
@@ -83,9 +83,22 @@ def derive_fact_columns(lines: DataFrame, rule: GrossRule = FLAT_GROSS) -> DataF
     )
 
 
-def build_fact(feeds: Feeds, rule: GrossRule = FLAT_GROSS, keep: Sequence[str] = ()) -> DataFrame:
-    """The fact: one row per order line and payment. ``keep`` puts further feed columns in front."""
-    return derive_fact_columns(join_order_lines(*feeds), rule).select(*keep, *FACT.names)
+def build_fact(feeds: Feeds, rule: GrossRule = FLAT_GROSS) -> DataFrame:
+    """The fact: one row per order line and payment."""
+    return derive_fact_columns(join_order_lines(*feeds), rule).select(FACT.names)
+
+
+def basket_sums(items: DataFrame) -> DataFrame:
+    """Each order's ``item_cnt``, ``item_qty`` and ``item_sum``, before any join."""
+    return (
+        items.where(present("order_id"))
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("item_cnt"),
+            F.sum(widened("quantity")).alias("item_qty"),
+            F.sum("amount").alias("item_sum"),
+        )
+    )
 
 
 def item_sums(items: DataFrame) -> DataFrame:
@@ -99,49 +112,46 @@ def order_totals(
     order_columns: Sequence[str] = (),
     customer_columns: Sequence[str] = (),
     paid_only: bool = False,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """The fact's ``row_cnt``, ``total_qty`` and ``total_amount``, without building its rows.
 
-    There is one row per order, customer, payment status and the given columns. Each feed is
-    reduced before it is joined, and an order's item sums are multiplied by the number of rows that
-    the fact's joins would have matched. So repeated and hot keys cause no fan-out.
+    There is one row per order, customer, payment status and the given columns. Customers, items and
+    payments are reduced before they are joined, and an order's item sums are multiplied by the
+    number of rows that the fact's joins would have matched. So repeated keys cause no fan-out. A
+    caller that has the items' ``basket_sums`` already can pass them as ``sums``.
     """
 
     def counted(rows: DataFrame, name: str, *columns: str) -> DataFrame:
         return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
-    orders = counted(feeds.orders, "order_rows", "order_id", "customer_id", *order_columns)
+    orders = feeds.orders.select("order_id", "customer_id", *order_columns)
     customers = counted(feeds.customers, "customer_rows", "customer_id", *customer_columns)
     payments = counted(feeds.payments, "payment_rows", "order_id", "payment_status")
-    items = feeds.items.groupBy("order_id").agg(
-        F.count("*").alias("row_cnt"),
-        F.sum(widened("quantity")).alias("total_qty"),
-        F.sum("amount").alias("total_amount"),
-    )
+    sums = basket_sums(feeds.items) if sums is None else sums
+    baskets = sums.join(payments, "order_id", "inner" if paid_only else "left")
 
-    buyers = lookup(orders, customers, ["customer_id"])
-    baskets = items.join(payments, "order_id", "inner" if paid_only else "left")
-    matches = F.col("order_rows") * F.col("customer_rows") * F.coalesce("payment_rows", F.lit(1))
-    return lookup(buyers, baskets, ["order_id"]).select(
-        "order_id",
-        "customer_id",
-        *order_columns,
-        *customer_columns,
-        "payment_status",
-        *((F.col(name) * matches).alias(name) for name in ("row_cnt", "total_qty", "total_amount")),
-    )
+    buyers = salted_join([orders, customers], "customer_id", find_hot_keys([orders], "customer_id"))
+    joined = salted_join([buyers, baskets], "order_id", find_hot_keys([orders], "order_id"))
+    grain = [*orders.columns, *customer_columns, "payment_status"]
+    totals = {"item_cnt": "row_cnt", "item_qty": "total_qty", "item_sum": "total_amount"}
+    matches = F.sum(F.col("customer_rows") * F.coalesce("payment_rows", F.lit(1)))
+    multiplied = ((F.col(name) * F.col("matches")).alias(total) for name, total in totals.items())
+    return joined.groupBy(*grain, *totals).agg(matches.alias("matches")).select(*grain, *multiplied)
 
 
-def build_sales(feeds: Feeds, dedupe_payments: bool = False) -> DataFrame:
+def build_sales(
+    feeds: Feeds, dedupe_payments: bool = False, sums: DataFrame | None = None
+) -> DataFrame:
     """Quantity and amount per paid order and payment status.
 
     Two payments of one status double an order's totals, which is what the sum audit looks for.
-    With ``dedupe_payments`` each status counts once.
+    With ``dedupe_payments`` each status counts once. ``sums`` is as for ``order_totals``.
     """
     if dedupe_payments:
         statuses = feeds.payments.select("order_id", "payment_status").distinct()
         feeds = feeds._replace(payments=statuses)
-    totals = order_totals(feeds, customer_columns=["customer_name", "country_code"], paid_only=True)
+    totals = order_totals(feeds, [], ["customer_name", "country_code"], paid_only=True, sums=sums)
     return conform(totals, SALES)
 
 
@@ -167,6 +177,12 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of item and payment that the sales totals add up, to trace a wrong total."""
     feeds = read_feeds(spark, data_dir)
-    marked = feeds._replace(payments=feeds.payments.withColumn("is_paid", F.lit(True)))
-    columns = ["order_id", "customer_id", "item_id", "payment_id", "payment_status"]
-    return join_order_lines(*marked).where("is_paid").select(*columns, "quantity", "amount")
+    payment = ["payment_id", "payment_status"]
+    lines = join_order_lines(
+        feeds.customers.select("customer_id"),
+        feeds.orders.select("order_id", "customer_id"),
+        feeds.items.select("order_id", "item_id", "quantity", "amount"),
+        feeds.payments.select("order_id", *payment, F.lit(True).alias("is_paid")),
+    )
+    paid = lines.where("is_paid")
+    return paid.select("order_id", "customer_id", "item_id", *payment, "quantity", "amount")

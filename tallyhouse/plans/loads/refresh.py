@@ -2,72 +2,69 @@
 
 from __future__ import annotations
 
-from functools import partial
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.batch import FIRST_LOAD
-from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import FLAT_GROSS, US_FAULT, GrossRule
-from tallyhouse.operators.incremental import batch_numbers, net_changes
-from tallyhouse.operators.joins import lookup, union_all, with_keys_in
+from tallyhouse.operators.incremental import net_changes
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.plans.loads.changes import Bookmark, orders_with_new_headers
 from tallyhouse.plans.loads.marts import build_fact
-from tallyhouse.plans.loads.staging import catch_up_all, read_staged, staged_since
-from tallyhouse.session import run_together
-from tallyhouse.sources.inputs import Feeds, read_deliveries, read_feeds
+from tallyhouse.plans.loads.staging import catch_up_all, read_staged, stage_all, staged_table
+from tallyhouse.sources.inputs import FEEDS, Feeds, read_feeds
 from tallyhouse.sources.schemas import BIGINT, FACT, schema_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import working_copies
 from tallyhouse.sources.tables import Warehouse
 
-# Each stored row remembers the item and payment it came from. That is how a refresh finds the
-# order that a moved item or payment has left.
-_ORIGIN = schema_of(item_id=BIGINT, payment_id=BIGINT)
-
-
-def touched_orders(fact: DataFrame, staged: Feeds, delivered: Feeds) -> DataFrame:
-    """The distinct ids of all orders whose fact rows the delivered rows can have changed."""
-    mentions = [
-        delivered.orders,
-        delivered.items,
-        delivered.payments,
-        with_keys_in(staged.orders, delivered.customers, ["customer_id"]),
-        with_keys_in(fact, delivered.items, ["item_id"]),
-        with_keys_in(fact, delivered.payments, ["payment_id"]),
-    ]
-    order_ids = union_all(rows.select("order_id") for rows in mentions)
-    return order_ids.where(present("order_id")).distinct()
+logger = logging.getLogger(__name__)
 
 
 class RefreshedFact:
     """A fact that always equals a full rebuild, and the net changes of its latest refresh."""
 
     def __init__(self, warehouse: Warehouse, rule: GrossRule = FLAT_GROSS):
+        self.warehouse = warehouse
         self.rule = rule
-        self.table = warehouse.table("fct_order_current", schema_of(*_ORIGIN, *FACT), ["order_id"])
+        self.table = warehouse.table("fct_order_current", FACT, ["order_id"])
         self.changes = warehouse.table("fct_order_changes", schema_of(*FACT, change_cnt=BIGINT))
+        self.bookmark = Bookmark(warehouse, self.table)
 
-    def create(self, feeds: Feeds, load_nr: int | None = None) -> None:
-        """Build the whole fact."""
-        self.table.replace(build_fact(feeds, self.rule, _ORIGIN.names), load_nr)
+    def create(self) -> None:
+        """Build the whole fact of the staged tables, unless that has been done."""
+        if not self.bookmark.table.exists():
+            self.table.replace(build_fact(read_staged(self.warehouse), self.rule))
+            self.bookmark.advance(self.rule)
 
-    def refresh(self, staged: Feeds, delivered: Feeds, load_nr: int | None = None) -> None:
-        """Rebuild the orders touched by ``delivered``, the rows staged since the last refresh.
+    def refresh(self, load_nr: int | None = None) -> None:
+        """Rebuild the orders that staging has touched since the last refresh.
 
         The changes are written before the fact, so a stop between the two loses neither.
         """
-        stored = self.table.read()
-        touched = materialize(touched_orders(stored, staged, delivered), "touched-orders")
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, touched, ["order_id"], "left_semi")
-
-        affected = Feeds(staged.customers, *map(of_touched, staged[1:]))
-        rebuilt = materialize(build_fact(affected, self.rule, _ORIGIN.names), "rebuilt-orders")
-        before, after = of_touched(stored).select(FACT.names), rebuilt.select(FACT.names)
-        self.changes.replace(net_changes(before, after), load_nr)
-        cleared = touched.withColumn("cleared", F.lit(True))
-        self.table.merge(union_all([rebuilt, cleared]), load_nr, delete=F.col("cleared"))
+        if self.table.has_load(load_nr):
+            return
+        staged, stored = read_staged(self.warehouse), self.table.required().read()
+        with working_copies(self.warehouse.spark, "fact-refresh") as store:
+            order_ids = store(self._outdated_orders(staged, stored))
+
+            def of_orders(rows: DataFrame) -> DataFrame:
+                return lookup(rows, order_ids, ["order_id"], "left_semi")
+
+            affected = Feeds(staged.customers, *map(of_orders, staged[1:]))
+            rebuilt = store(build_fact(affected, self.rule))
+            self.changes.replace(net_changes(of_orders(stored), rebuilt), load_nr)
+            self.table.merge(rebuilt, load_nr, delete=order_ids)
+        self.bookmark.advance(self.rule)
+
+    def _outdated_orders(self, staged: Feeds, stored: DataFrame) -> DataFrame:
+        if touched := self.bookmark.pending(self.rule):
+            mentions = [orders_with_new_headers(staged, touched), touched.items]
+        else:
+            logger.warning("%s has another gross rule; rebuilding every order", self.table.name)
+            self.bookmark.clear()
+            mentions = [staged.orders, stored]
+        return union_all(rows.select("order_id") for rows in mentions).distinct()
 
 
 def fact_incremental_refresh(
@@ -79,16 +76,8 @@ def fact_incremental_refresh(
     """Refresh the fact for the orders that new deliveries touched, and return the net changes."""
     warehouse = Warehouse(spark, warehouse_dir)
     fact = RefreshedFact(warehouse, rule)
-    etl_nrs, *_ = run_together(
-        spark,
-        [
-            partial(batch_numbers, read_deliveries(spark, data_dir)),
-            partial(catch_up_all, warehouse, data_dir),
-            partial(fact.create, read_feeds(spark, data_dir), FIRST_LOAD.etl_nr),
-        ],
-    )
-    if etl_nrs and not fact.table.has_load(etl_nrs[-1]):
-        staged = read_staged(warehouse)
-        changes = staged_since(warehouse, fact.table.current_load()) or staged
-        fact.refresh(staged, changes, etl_nrs[-1])
+    stage_all(warehouse, read_feeds(spark, data_dir), FIRST_LOAD.etl_nr)
+    fact.create()
+    catch_up_all(warehouse, data_dir)
+    fact.refresh(max(nr for feed in FEEDS for nr in staged_table(warehouse, feed).loads()))
     return fact.changes.read()

@@ -60,14 +60,23 @@ def newest_rows(feed: Feed) -> str:
     """
 
 
+def current_source(feed: Feed) -> str:
+    """Each key's rows from the last load that brought it, and all rows without a key."""
+    return f"""
+    SELECT * EXCLUDE (etl_nr) FROM ({versions(feed)})
+    QUALIFY {feed.key} IS NULL OR etl_nr = max(etl_nr) OVER (PARTITION BY {feed.key})
+    """
+
+
 def _with_staged(contents) -> str:
     return "WITH " + ", ".join(f"stg_{feed.name} AS ({contents(feed)})" for feed in FEEDS)
 
 
-# Three states of the staged tables. Each can be put in front of the two mart queries below.
+# Four states of the staged tables. Each can be put in front of the two mart queries below.
 _AT_FIRST = _with_staged(lambda feed: f"SELECT 20250916001 AS run_nr, * FROM {feed.name}_feed")
 _AT_EACH_RUN = _with_staged(staged_by_run)
 _AT_END = _with_staged(staged_at_end)
+_REBUILT = _with_staged(lambda feed: f"SELECT 0 AS run_nr, * FROM ({current_source(feed)})")
 
 VALUE_SEGMENT = """
 if(line_item_amount >= 50, if(line_item_amount > 200, 'HIGH_VALUE', 'MID_VALUE'), 'LOW_VALUE')
@@ -130,6 +139,7 @@ FACT_WITH_ORIGIN = f"{_AT_FIRST} {_FACT}"
 ORDER_FACT = f"SELECT * EXCLUDE (run_nr, item_id, payment_id) FROM ({FACT_WITH_ORIGIN})"
 FACT_BY_RUN = f"SELECT * EXCLUDE (item_id, payment_id) FROM ({_AT_EACH_RUN} {_FACT})"
 CURRENT_FACT = f"SELECT * EXCLUDE (run_nr, item_id, payment_id) FROM ({_AT_END} {_FACT})"
+REBUILT_FACT = f"SELECT * EXCLUDE (run_nr, item_id, payment_id) FROM ({_REBUILT} {_FACT})"
 
 FACT_OF_DELIVERED_ITEMS = f"""
 WITH stg_customer AS (SELECT 0 AS run_nr, * FROM ({STAGED_CUSTOMERS})),
@@ -152,6 +162,7 @@ JOIN customer_feed USING (customer_id)
 SALES_SUMMARY = f"SELECT * EXCLUDE (run_nr) FROM ({_AT_FIRST} {_sales()})"
 SALES_BY_RUN = f"{_AT_EACH_RUN} {_sales()}"
 APPENDED_SALES = f"SELECT * EXCLUDE (run_nr) FROM ({SALES_BY_RUN})"
+REBUILT_SALES = f"SELECT * EXCLUDE (run_nr) FROM ({_REBUILT} {_sales()})"
 
 FACT_TARGET_BY_RUN = f"""
 WITH rebuilt AS ({FACT_BY_RUN}), runs AS ({RUN_NUMBERS})

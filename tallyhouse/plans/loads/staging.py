@@ -17,6 +17,7 @@ from tallyhouse.operators.incremental import (
     greatest_per_key,
 )
 from tallyhouse.operators.joins import lookup, union_all, with_keys_in
+from tallyhouse.plans.loads.changes import has_bookmarks, note_touched
 from tallyhouse.session import run_together
 from tallyhouse.sources.inputs import (
     CURSOR_FEEDS,
@@ -29,6 +30,7 @@ from tallyhouse.sources.inputs import (
     Feeds,
 )
 from tallyhouse.sources.schemas import conform
+from tallyhouse.sources.scratch import materialize, working_copies
 from tallyhouse.sources.tables import Table, Warehouse
 
 
@@ -52,25 +54,34 @@ def read_staged(warehouse: Warehouse) -> Feeds:
     return Feeds(*(staged_table(warehouse, feed).required().read() for feed in FEEDS))
 
 
-def staged_since(warehouse: Warehouse, load_nr: int) -> Feeds | None:
-    """The rows that were staged after a load; None if a table can no longer tell."""
-    changes = [staged_table(warehouse, feed).read_since(load_nr) for feed in FEEDS]
-    return None if any(rows is None for rows in changes) else Feeds(*changes)
-
-
 def stage(warehouse: Warehouse, feed: Feed, rows: DataFrame, load_nr: int | None = None) -> None:
     """Run one load of one feed.
 
     The first load stores everything. Later ones take the rows beyond the feed's cursor, if it has
-    one, and those replace the stored rows of their key. Nothing is deduplicated.
+    one, and those replace the stored rows of their key. Nothing is deduplicated. The result depends
+    on the order of the loads, so rows that come after a load with a greater number are refused.
     """
     table = staged_table(warehouse, feed)
-    if table.has_load(load_nr):
+    loads = table.loads()
+    if load_nr in loads:
+        return
+    if load_nr is not None and load_nr < max(loads, default=load_nr) and rows.isEmpty():
         return
+    table.require_in_order(load_nr)
     rows = conform(rows, feed.schema)
     if feed.cursor and table.exists():
-        # A replaced row is older than its replacement, so it can't raise the mark.
-        rows = changed_since(rows, table.read_with_replaced(), feed.cursor)
+        rows = changed_since(rows, table.read(), feed.cursor)
+    merge_staged(warehouse, feed, rows, load_nr)
+
+
+def merge_staged(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, load_nr: int | None = None
+) -> None:
+    """Upsert rows into a staged table, and tell the incremental marts what that touches."""
+    table = staged_table(warehouse, feed)
+    if has_bookmarks(warehouse):
+        replaced = with_keys_in(table.read(), rows, table.keys)
+        note_touched(warehouse, feed, rows.unionByName(replaced))
     table.merge(rows, load_nr)
 
 
@@ -105,16 +116,13 @@ class LatestVersions:
         """Merge delivered rows into the table, and quarantine those without a key."""
         keys = self.table.keys
         rows = conform(rows, self.table.schema)
-        keyed, unkeyed = rows.where(present(*keys)), rows.where(~present(*keys))
-        versions = self.table.read_matching(keyed).unionByName(keyed)
-        winners = greatest_per_key(versions, keys, ["updated_ts"])
-        run_together(
-            self.table.spark,
-            [
-                partial(self.table.merge, winners, load_nr),
-                partial(self.quarantine.append, unkeyed, load_nr),
-            ],
-        )
+        self.quarantine.append(rows.where(~present(*keys)), load_nr)
+        if self.table.has_load(load_nr):
+            return
+        keyed = rows.where(present(*keys))
+        versions = with_keys_in(self.table.read(), keyed, keys).unionByName(keyed)
+        with working_copies(self.table.spark, "newest-versions") as store:
+            self.table.merge(store(greatest_per_key(versions, keys, ["updated_ts"])), load_nr)
 
 
 def stage_customers(
@@ -154,8 +162,10 @@ def recover_late_rows(warehouse: Warehouse, feed: Feed, delivered: DataFrame) ->
     marks = staged.groupBy(feed.key).agg(F.max(feed.cursor).alias("staged_ts"))
     newest = greatest_per_key(candidates, table.keys, [feed.cursor])
     nothing_new = F.equal_null("staged_ts", F.greatest("staged_ts", feed.cursor))
-    table.merge(lookup(newest, marks, table.keys, "left_anti", condition=nothing_new))
-    return table.read_last_write()
+    late = lookup(newest, marks, table.keys, "left_anti", condition=nothing_new)
+    recovered = materialize(late, "late-rows")
+    merge_staged(warehouse, feed, recovered)
+    return recovered
 
 
 def stage_late_changes(

@@ -1,4 +1,4 @@
-"""Folder operations through Hadoop, so that they work on every file system Spark can write."""
+"""File operations through Hadoop, so that they work on every file system Spark can write."""
 
 from __future__ import annotations
 
@@ -17,9 +17,35 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a folder to a path that doesn't exist yet."""
-    file_system, target = _resolve(spark, destination)
-    file_system.mkdirs(target.getParent())
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
-        raise OSError(f"could not move {source} to {destination}")
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file; None if the path is a folder."""
+    file_system, resolved = _resolve(spark, path)
+    status = file_system.getFileStatus(resolved)
+    return status.getLen() if status.isFile() else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, resolved = _resolve(spark, path)
+    stream = file_system.open(resolved)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that doesn't exist yet."""
+    file_system, resolved = _resolve(spark, path)
+    stream = file_system.create(resolved, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only what they wrote themselves in this run."""
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.delete(resolved, True) and file_system.exists(resolved):
+        raise OSError(f"could not remove {path}")

@@ -11,9 +11,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import schemas
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of an input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
@@ -30,14 +35,23 @@ class Feed:
         """The name of the full first read."""
         return f"{self.name}_feed"
 
+    @property
+    def delivery_table_name(self) -> str:
+        """The name of the table of later deliveries."""
+        return f"{self.name}_delta"
+
+    @property
+    def delivery_schema(self) -> StructType:
+        """The feed's columns, and the ``etl_nr`` that brought the row."""
+        return schemas.schema_of(*self.schema, etl_nr=schemas.BIGINT)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of the full first read."""
         return scan_table(spark, data_dir, self.table_name, self.schema)
 
     def read_deliveries(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows of all later deliveries, each with the ``etl_nr`` that brought it."""
-        schema = schemas.schema_of(*self.schema, etl_nr=schemas.BIGINT)
-        return scan_table(spark, data_dir, f"{self.name}_delta", schema)
+        """The rows of all later deliveries."""
+        return scan_table(spark, data_dir, self.delivery_table_name, self.delivery_schema)
 
     def read_versions(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Every row ever received, whichever load brought it."""

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import remove
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that outlives any one of them."""
@@ -28,21 +32,39 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, so a lost executor repeats none of the earlier work. It also tells
     Spark the true size of the rows, by which it decides whether a join may broadcast them.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_copies(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a block a function like ``materialize``, whose copies are freed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove(spark, folder)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors from their first use until the end of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block, and let Spark know their size.
+    """Like ``reused``, but compute the rows at once, which lets Spark know their size.
 
     This suits a stream's increments, whose lineage is short and which must leave no files behind.
     """
-    rows.persist()
-    try:
-        rows.count()
+    with reused(rows):
+        rows.write.format("noop").mode("append").save()
         yield rows
-    finally:
-        rows.unpersist()

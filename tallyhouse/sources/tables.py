@@ -2,73 +2,74 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. So every write here
 goes to a new numbered subfolder, and counts only once Spark has put its ``_SUCCESS`` marker there.
-Nothing is ever changed in place or deleted. A table takes one writer at a time.
+Reading is always a plain scan. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.incremental import rows_matching
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import matching_paths
-from tallyhouse.sources.schemas import TEXT, conform, schema_of
+from tallyhouse.operators.joins import lookup, without_keys_in
+from tallyhouse.sources.files import matching_paths, read_text, remove, write_text
+from tallyhouse.sources.schemas import conform
 from tallyhouse.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-MERGES_BEFORE_COMPACTION = 16
-_NO_LOAD = -1
-_WRITE_ID = "write_id"
+_UNNUMBERED = "unnumbered"
+# In a merge's folder, the list of the older files that it left as they were.
+_KEPT_FILES = "_kept_files"
 
 
 class _Write(NamedTuple):
-    """One write's folder, named ``write_id=<position>_<kind>_<relation>_<load number>``.
+    """One write's folder, named ``write_id=<position>_<kind>_<load number>_<attempt>``."""
 
-    The relation is ``load`` for the write of that load, and ``after`` for unnumbered later ones.
-    """
-
-    path: str
+    folder: str
     position: int
     kind: str
-    is_load: bool
-    load_nr: int
+    load_nr: int | None
 
     @classmethod
-    def at(cls, path: str) -> _Write:
-        position, kind, relation, load_nr = path.rpartition("=")[2].split("_")
-        return cls(path, int(position), kind, relation == "load", int(load_nr))
+    def named(cls, folder: str) -> _Write:
+        position, kind, load, _ = folder.partition("=")[2].split("_")
+        return cls(folder, int(position), kind, None if load == _UNNUMBERED else int(load))
 
 
 class Dataset:
     """Rows kept under a name and replaced as a whole.
 
-    A write can carry a ``load_nr``, a batch or increment number that rises from load to load. A
-    write whose number has been reached is skipped, so a restarted job can simply repeat it.
+    A write can carry a ``load_nr``, a batch or increment number. A write whose very number is
+    stored already is skipped, so a restarted job can simply repeat it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
+        self.own_folders: set[str] = set()
         self._schema = schema
 
     @property
     def schema(self) -> StructType:
         """The declared schema, or else that of the stored rows."""
         if self._schema is None:
-            self._schema = self.spark.read.parquet(self.required()._live()[0].path).schema
+            self._schema = self.spark.read.parquet(self.required()._live()[-1]).schema
         return self._schema
 
+    def version(self) -> int:
+        """The number of writes that have finished."""
+        return max((write.position for write in self._finished()), default=0)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return self.version() > 0
 
     def required(self) -> Self:
         """Refuse a dataset that was never written, which would otherwise read as an empty one."""
@@ -76,22 +77,26 @@ class Dataset:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return self
 
+    def loads(self) -> set[int]:
+        """The numbers of the loads that are stored."""
+        return {write.load_nr for write in self._finished()} - {None}
+
     def has_load(self, load_nr: int | None) -> bool:
-        """Whether this load, or a later one, is stored."""
-        return load_nr is not None and load_nr <= self._last_load()
+        """Whether this very load is stored."""
+        return load_nr in self.loads()
 
-    def current_load(self) -> int | None:
-        """The load number of the latest write; None if that was unnumbered or there is none."""
-        writes = self._finished()
-        return writes[-1].load_nr if writes and writes[-1].is_load else None
+    def require_in_order(self, load_nr: int | None) -> None:
+        """Refuse a load that would come after one with a greater number."""
+        if load_nr is not None and (latest := max(self.loads(), default=load_nr)) > load_nr:
+            raise ValueError(f"{self.path} has load {latest}, so it is too late for {load_nr}")
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't affect the returned DataFrame."""
-        return self._rows_of(self._live())
+        return self._scan(self._live())
 
     def replace(self, rows: DataFrame, load_nr: int | None = None) -> None:
         """Make ``rows`` the whole contents. They may be derived from the present contents."""
-        self._commit(self._conformed(rows), "full", load_nr)
+        self._commit(rows, "full", load_nr)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the contents and return them as read back."""
@@ -99,59 +104,72 @@ class Dataset:
         return self.read()
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention policy to expire."""
-        live = self._live()
-        return [w.path for w in self._started() if live and w.position < live[0].position]
+        """Data that new readers no longer use, for a retention policy to expire.
 
-    def _started(self) -> list[_Write]:
-        folders = matching_paths(self.spark, f"{self.path}/{_WRITE_ID}=*")
-        return [_Write.at(folder) for folder in folders]
+        The write folders and their markers aren't listed, as they record which loads have run.
+        """
+        live, version, old = set(self._live()), self.version(), []
+        for path in matching_paths(self.spark, f"{self.path}/write_id=*/{{[^_]*,_temporary}}"):
+            folder, name = path.split("/")[-2:]
+            is_live = live & {f"{self.path}/{folder}", f"{self.path}/{folder}/{name}"}
+            if not is_live and _Write.named(folder).position <= version:
+                old.append(f"{self.path}/{folder}/{name}")
+        return old
+
+    def expire_own(self) -> list[str]:
+        """Delete the ``superseded`` data that this run wrote, and return what earlier runs left."""
+        for path in self.superseded():
+            if path.split("/")[-2] in self.own_folders:
+                remove(self.spark, path)
+        return self.superseded()
 
     def _finished(self) -> list[_Write]:
-        markers = matching_paths(self.spark, f"{self.path}/{_WRITE_ID}=*/_SUCCESS")
-        return [_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
-
-    def _live(self) -> list[_Write]:
-        writes = self._finished()
-        start = max((i for i, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
-
-    def _last_load(self) -> int:
-        return max((write.load_nr for write in self._finished()), default=_NO_LOAD)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+        markers = matching_paths(self.spark, f"{self.path}/write_id=*/_SUCCESS")
+        return [_Write.named(marker.split("/")[-2]) for marker in markers]
+
+    def _live(self) -> list[str]:
+        """The files and folders that make up the present contents, oldest first."""
+        names: list[str] = []
+        for write in reversed(self._finished()):
+            names.append(write.folder)
+            if write.kind == "merge":
+                names += read_text(self.spark, f"{self.path}/{write.folder}/{_KEPT_FILES}").split()
+            if write.kind in ("full", "merge"):
+                break
+        return [f"{self.path}/{name}" for name in reversed(names)]
+
+    def _commit(
+        self, rows: DataFrame, kind: str, load_nr: int | None, kept: Sequence[str] = ()
+    ) -> None:
+        finished = self._finished()
+        if load_nr is not None and any(write.load_nr == load_nr for write in finished):
+            logger.info("%s has load %d already", self.path, load_nr)
+            return
         if self._schema is None:
             self._schema = rows.schema
-        return conform(rows, self._schema)
-
-    def _commit(self, rows: DataFrame, kind: str, load_nr: int | None) -> None:
-        last_load = self._last_load()
-        if load_nr is not None and load_nr <= last_load:
-            logger.info("%s is at load %d; skipping load %d", self.path, last_load, load_nr)
-            return
-        position = max((write.position for write in self._started()), default=0) + 1
-        load = f"after_{last_load}" if load_nr is None else f"load_{load_nr}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        self._save(writer, f"{self.path}/{_WRITE_ID}={position:09d}_{kind}_{load}")
-
-    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan([write.path for write in writes], self.schema).select(self.schema.names)
+        writer = conform(rows, self._schema).write.mode("append")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+        position = finished[-1].position + 1 if finished else 1
+        load = _UNNUMBERED if load_nr is None else load_nr
+        folder = f"write_id={position:09d}_{kind}_{load}_{uuid.uuid4().hex[:12]}"
+        self.own_folders.add(folder)
+        if kept:
+            write_text(self.spark, f"{self.path}/{folder}/{_KEPT_FILES}", "\n".join(kept))
+        self._save(writer, f"{self.path}/{folder}")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
 
 class Table(Dataset):
-    """A dataset that also takes appends, and merges on ``keys``.
-
-    A merge writes only the rows it is given, so its cost follows the change and not the table.
-    ``read`` leaves out the rows that later merges replaced, until ``compact`` rewrites the table.
-    """
+    """A dataset that also takes appends, and merges on ``keys``."""
 
     def __init__(
         self,
@@ -167,81 +185,40 @@ class Table(Dataset):
 
     def append(self, rows: DataFrame, load_nr: int | None = None) -> None:
         """Add rows, leaving the stored ones untouched."""
-        self._commit(self._conformed(rows), "append", load_nr)
+        self._commit(rows, "append", load_nr)
 
     def merge(
-        self, rows: DataFrame, load_nr: int | None = None, delete: Column | None = None
+        self, rows: DataFrame, load_nr: int | None = None, delete: DataFrame | None = None
     ) -> None:
         """Replace all stored rows of each given key by all given rows of that key.
 
-        A row for which ``delete`` is true removes its key's stored rows and is not kept itself.
-        A null key matches nothing, unless the table was opened with ``nulls_match``.
+        The keys in ``delete`` lose their stored rows too. A null key matches nothing, unless the
+        table was opened with ``nulls_match``. Only the files that hold one of the keys are
+        rewritten. The arguments are read more than once, so store them first if they are costly.
         """
-        self._require_keys()
-        deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
-        if not self.exists():
-            self.replace(rows.where(~deleted), load_nr)
+        if not self.keys:
+            raise ValueError(f"{self.path} must be opened with its keys to take a merge")
+        if self.has_load(load_nr) or not self.exists():
+            self.replace(rows, load_nr)
             return
-        if len(self._merges(self._live())) >= MERGES_BEFORE_COMPACTION:
-            self.compact()
-        flagged = schema_of(*self.schema, _deleted=BooleanType())
-        self._commit(conform(rows.withColumn("_deleted", deleted), flagged), "merge", load_nr)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder with its merges applied, so that it reads as a scan."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The rows as of now, with all merges applied."""
-        return self._current(lambda rows: rows)
-
-    def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``batch``, picked out before the merges are applied."""
-        self._require_keys()
-        return self._current(lambda rows: rows_matching(rows, batch, self.keys, self.nulls_match))
-
-    def read_with_replaced(self) -> DataFrame:
-        """A plain scan, which includes rows that merges have replaced since the last rewrite."""
-        return super().read()
+        keys = rows.select(self.keys)
+        if delete is not None:
+            keys = keys.unionByName(delete.select(self.keys))
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        marked = keys.distinct().withColumn("_hit", F.lit(True))
+        located = self.read().select(*self.keys, file)
+        found = lookup(located, marked, self.keys, "left", self.nulls_match)
+        hits = dict(found.groupBy("_file").agg(F.count("_hit")).collect())
+
+        kept = sorted(name for name, count in hits.items() if not count)
+        rewritten = self._scan([f"{self.path}/{name}" for name, count in hits.items() if count])
+        survivors = without_keys_in(rewritten, keys, self.keys, self.nulls_match)
+        merged = survivors.unionByName(conform(rows, self.schema))
+        self._commit(merged, "merge" if kept else "full", load_nr, kept)
 
     def read_last_write(self) -> DataFrame:
-        """Only the rows of the latest write, such as those that were just appended."""
-        return self._rows_of(self._finished()[-1:])
-
-    def read_since(self, load_nr: int) -> DataFrame | None:
-        """The rows written after a load; None if it is unknown or a rewrite has followed it."""
-        live = self._live()
-        for index, write in enumerate(live):
-            if write.is_load and write.load_nr == load_nr:
-                return self._rows_of(live[index + 1 :])
-        return None
-
-    def _current(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        live = self._live()
-        if not live:
-            return super().read()
-        rows = narrowed(self._numbered(live))
-        if merges := self._merges(live):
-            self._require_keys()
-            last = self._numbered(merges).groupBy(self.keys).agg(F.max(_WRITE_ID).alias("_last"))
-            kept = rows.where(~F.col("_deleted").eqNullSafe(True))
-            replaced = F.col(_WRITE_ID) < F.col("_last")
-            rows = lookup(kept, last, self.keys, "left_anti", self.nulls_match, replaced)
-        return rows.select(self.schema.names)
-
-    def _require_keys(self) -> None:
-        if not self.keys:
-            raise ValueError(f"{self.path} takes merges, so it must be opened with its keys")
-
-    @staticmethod
-    def _merges(writes: Sequence[_Write]) -> list[_Write]:
-        return [write for write in writes if write.kind == "merge"]
-
-    def _numbered(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = schema_of(*self.schema, _deleted=BooleanType()).add(_WRITE_ID, TEXT)
-        rows = self._scan([write.path for write in writes], schema)
-        return rows.withColumn(_WRITE_ID, F.substring_index(_WRITE_ID, "_", 1).cast("int"))
+        """Only the rows in the latest write's files, such as those that were just appended."""
+        return self._scan(self._live()[-1:])
 
 
 class PartitionedTable(Dataset):
@@ -253,18 +230,18 @@ class PartitionedTable(Dataset):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, all at once, and leave the others."""
-        self._commit(self._conformed(rows), "partitions", None)
+        self._commit(rows, "partitions", None)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.partitionBy(self.partition).parquet(path)
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         newest = {
             folder.rpartition("/")[2]: folder
             for path in paths
             for folder in matching_paths(self.spark, f"{path}/{self.partition}=*")
         }
-        return super()._scan(list(newest.values()), schema)
+        return super()._scan(list(newest.values()))
 
 
 class TextFiles(Dataset):
@@ -273,8 +250,8 @@ class TextFiles(Dataset):
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.text(path, lineSep="\n")
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.text(list(paths), lineSep="\n").toDF(*schema.names)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.text(list(paths), lineSep="\n").toDF(*self.schema.names)
 
 
 class Warehouse:
@@ -283,6 +260,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
+        self._own_folders: set[str] = set()
 
     def path(self, name: str) -> str:
         """Where the table or folder of this name lies."""
@@ -296,16 +274,18 @@ class Warehouse:
         nulls_match: bool = False,
     ) -> Table:
         """Open a table, whether or not it has been written yet."""
-        return Table(self.spark, self.path(name), schema, keys, nulls_match)
+        table = Table(self.spark, self.path(name), schema, keys, nulls_match)
+        table.own_folders = self._own_folders
+        return table
 
     def partitioned_table(self, name: str, schema: StructType, partition: str) -> PartitionedTable:
         """Open a table that is stored by the values of one column."""
         return PartitionedTable(self.spark, self.path(name), schema, partition)
 
     def superseded(self) -> list[str]:
-        """The folders of all tables that new readers no longer use."""
+        """The data of all tables that new readers no longer use."""
         tables = [Dataset(self.spark, path) for path in matching_paths(self.spark, self.path("*"))]
-        return [folder for table in tables for folder in table.superseded()]
+        return [path for table in tables for path in table.superseded()]
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.salting import HOT_KEY_ROWS_SETTING
-from tallyhouse.plans.loads.fact_upsert import REBUILD_BELOW_BYTES_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import Warehouse
 from tests.awkward_tables import awkward_tables
@@ -38,7 +37,6 @@ def cluster_like_spark(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         HOT_KEY_ROWS_SETTING: "8",
-        REBUILD_BELOW_BYTES_SETTING: "0",
     }.items():
         session.conf.set(name, value)
     return session
@@ -47,6 +45,8 @@ def cluster_like_spark(spark):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -20,7 +20,7 @@ from tallyhouse.sources.inputs import FEEDS
 
 INPUT_SCHEMAS = {
     **{feed.table_name: feed.schema for feed in FEEDS},
-    **{f"{f.name}_delta": schemas.schema_of(*f.schema, etl_nr=schemas.BIGINT) for f in FEEDS},
+    **{feed.delivery_table_name: feed.delivery_schema for feed in FEEDS},
     "stored_fact": schemas.FACT,
     "extract_lines": schemas.EXTRACT_LINE,
     "audit_headers": schemas.AUDIT_HEADER,
@@ -62,10 +62,9 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which each input table is a view."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

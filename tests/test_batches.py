@@ -10,16 +10,17 @@ from tallyhouse.batch import Batch
 from tallyhouse.cli import find_jobs, main
 from tallyhouse.functions.money import GENERAL_FAULT, US_FAULT
 from tallyhouse.operators.audit import AuditLog
-from tallyhouse.plans.audits.gross import GROSS_CHECK
+from tallyhouse.plans.audits.gross import GROSS_CHECK, gross_check_detail, gross_counts
 from tallyhouse.plans.audits.sums import SUM_CHECK, sum_counts, sum_failures
 from tallyhouse.plans.loads.fact_upsert import fact_target
 from tallyhouse.plans.loads.guarded import fact_key_conflicts
-from tallyhouse.plans.loads.marts import FACT_MART, SALES_MART
-from tallyhouse.plans.loads.staging import stage, staged_table
+from tallyhouse.plans.loads.marts import FACT_MART, SALES_MART, item_sums
+from tallyhouse.plans.loads.sql import NEWEST_ITEMS
+from tallyhouse.plans.loads.staging import LatestVersions, each_load, stage, staged_table
 from tallyhouse.plans.loads.targets import sales_target
 from tallyhouse.plans.runs.batches import AUDIT_ONLY, Step, audit_report, process_batch
-from tallyhouse.sources.inputs import FEEDS, ORDERS, PAYMENTS, read_feeds
-from tests.support import bag, frame, write_inputs
+from tallyhouse.sources.inputs import FEEDS, ITEMS, ORDERS, PAYMENTS, read_feeds
+from tests.support import assert_matches_sql, bag, executed_plan, frame, write_inputs
 
 
 def at(day_and_time: str) -> datetime:
@@ -106,6 +107,8 @@ def test_a_first_batch_and_a_second_one_on_unchanged_feeds(shop, warehouse):
         process_batch(shop, warehouse, Batch(etl_nr))
     assert verdicts(warehouse, GROSS_CHECK) == {1: ("F", 1, 6, 1), 2: ("P", 0, 6, 0)}
     assert verdicts(warehouse, SUM_CHECK) == {1: ("P", 0, 3, 0), 2: ("F", 3, 6, 0)}
+    assert "Join" not in executed_plan(gross_counts(fact_target(warehouse).read()))
+    assert "Exchange" not in executed_plan(staged_table(warehouse, ITEMS).read())
 
 
 def test_the_unnumbered_batch_loads_every_time_but_is_audited_once(shop, warehouse):
@@ -146,8 +149,8 @@ def test_a_step_refuses_to_run_before_its_input_is_stored(warehouse, step):
 def test_sum_header_and_details_can_disagree(spark, totals, failed_cnt, detail_cnt):
     items = frame(spark, "order_id bigint, amount bigint", [(1, 4), (1, 6), (2, 5)])
     sales = frame(spark, "order_id bigint, total_amount bigint", [(1, total) for total in totals])
-    assert tuple(sum_counts(items, sales).first()) == (failed_cnt, len(totals))
-    assert sum_failures(items, sales).count() == detail_cnt
+    assert tuple(sum_counts(item_sums(items), sales).first()) == (failed_cnt, len(totals))
+    assert sum_failures(item_sums(items), sales).count() == detail_cnt
 
 
 @pytest.mark.parametrize(("feed", "staged_keys"), [(ORDERS, [1, 2]), (PAYMENTS, [1, 2, 3, 4, 5])])
@@ -160,6 +163,29 @@ def test_only_a_feed_without_a_cursor_takes_late_rows(spark, warehouse, feed, st
     assert bag(staged_table(warehouse, feed).read(), feed.key) == Counter(zip(staged_keys))
 
 
+def test_rows_of_an_unseen_earlier_load_are_refused_loudly(spark, warehouse):
+    rows = frame(spark, PAYMENTS.schema, SHOP["payment_feed"])
+    stage(warehouse, PAYMENTS, rows, 20250923001)
+    stage(warehouse, PAYMENTS, rows.limit(0), 20250916002)
+    with pytest.raises(ValueError, match="too late for 20250916002"):
+        stage(warehouse, PAYMENTS, rows, 20250916002)
+
+
+def test_newest_versions_take_loads_in_any_order_and_repeatedly(spark, awkward_dir, warehouse):
+    latest = LatestVersions(warehouse, ITEMS, "latest")
+    first, second, third = each_load(spark, awkward_dir, [ITEMS])
+    for etl_nr, (rows,) in (third, first, third, second, first):
+        latest.load(rows, etl_nr)
+    assert_matches_sql(latest.table.read(), NEWEST_ITEMS, awkward_dir)
+    unkeyed = ITEMS.read_versions(spark, awkward_dir).where("item_id IS NULL")
+    assert bag(latest.quarantine.read()) == bag(unkeyed)
+
+
+def test_a_later_rerun_returns_the_details_that_its_batch_has(spark, awkward_dir, warehouse):
+    runs = [bag(gross_check_detail(spark, awkward_dir, warehouse.root, Batch(5))) for _ in range(2)]
+    assert runs[0] == runs[1] != Counter()
+
+
 def test_a_strict_load_writes_only_without_conflicts(spark, shop_dir, warehouse, tmp_path):
     colliding = write_inputs(
         tmp_path / "colliding",

@@ -1,4 +1,4 @@
-"""Upserting only the touched keys gives the target that whole rebuilds give."""
+"""Rebuilding only what staging touched gives the tables that whole rebuilds give."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -6,10 +6,13 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.functions.money import FLAT_GROSS, GENERAL_FAULT
+from tallyhouse.operators.incremental import upsert
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
-from tallyhouse.plans.loads.staging import stage_all, staged_table
+from tallyhouse.plans.loads.marts import FACT_KEY, build_fact
+from tallyhouse.plans.loads.refresh import RefreshedFact
+from tallyhouse.plans.loads.staging import read_staged, stage, staged_table
 from tallyhouse.sources.inputs import FEEDS, ITEMS
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.tables import Table, Warehouse
 from tests.support import bag, frame
 
 
@@ -27,12 +30,11 @@ FIRST_READ = {
 
 
 def deliver(warehouse, load_nr, delivery, day):
+    """Stage only the feeds that the delivery has."""
     stamp = {"updated_ts": datetime(2025, 9, day)}
-    sources = [
-        frame(warehouse.spark, feed.schema, [row | stamp for row in delivery.get(feed.name, [])])
-        for feed in FEEDS
-    ]
-    stage_all(warehouse, sources, load_nr)
+    for feed in (feed for feed in FEEDS if feed.name in delivery):
+        rows = frame(warehouse.spark, feed.schema, [row | stamp for row in delivery[feed.name]])
+        stage(warehouse, feed, rows, load_nr)
 
 
 def loaded_once(spark):
@@ -42,39 +44,65 @@ def loaded_once(spark):
     return warehouse
 
 
-def keys_written(warehouse):
-    return {key for (key,) in bag(fact_target(warehouse).read_last_write(), "fct_order_sk")}
+@pytest.fixture
+def merged_keys(monkeypatch):
+    """The fact keys of the rows that each fact table was last given to merge."""
+    keys, merge = {}, Table.merge
+
+    def record_and_merge(table, rows, *arguments, **options):
+        if FACT_KEY in rows.columns:
+            keys[table.name] = {key for (key,) in bag(rows, FACT_KEY)}
+        merge(table, rows, *arguments, **options)
 
+    monkeypatch.setattr(Table, "merge", record_and_merge)
+    return keys
 
-def test_only_touched_keys_are_written(spark, cluster_like_spark):
-    whole, by_key = loaded_once(spark), loaded_once(cluster_like_spark)
+
+def test_only_touched_keys_are_rebuilt(spark, merged_keys):
+    warehouse = loaded_once(spark)
+    target = fact_target(warehouse)
     deliveries = [
         ({"payment": [{"payment_id": 1, "order_id": 12}]}, {"5A", "123"}),
         ({"order_item": [item(1, 1, "B"), item(None, 9, None)]}, {"1B", "123", None}),
         ({"customer": [{"customer_id": 2, "country_code": "GB"}]}, {"5A", None}),
     ]
     for load_nr, (rows, touched) in enumerate(deliveries, 2):
-        for warehouse in (whole, by_key):
-            deliver(warehouse, load_nr, rows, day=load_nr)
-            upsert_fact(warehouse, FLAT_GROSS, load_nr)
-        assert keys_written(by_key) == touched
-        assert bag(fact_target(by_key).read()) == bag(fact_target(whole).read())
+        deliver(warehouse, load_nr, rows, day=load_nr)
+        whole = upsert(target.read(), build_fact(read_staged(warehouse)), target.keys)
+        upsert_fact(warehouse, FLAT_GROSS, load_nr)
+        assert merged_keys[target.name] == touched
+        assert bag(target.read()) == bag(whole)
 
 
 @pytest.mark.parametrize(
-    ("compacted", "rule", "written"),
+    ("rewritten", "rule", "rebuilt"),
     [
         (False, FLAT_GROSS, {"5B"}),
-        (True, FLAT_GROSS, {"5B", "5A", "9A", "123"}),
+        (True, FLAT_GROSS, {"5B"}),
         (False, GENERAL_FAULT, {"5B", "5A", "9A", "123"}),
     ],
 )
-def test_unnumbered_rows_count_and_doubt_means_a_rebuild(
-    cluster_like_spark, compacted, rule, written
+def test_unnumbered_rows_count_and_only_a_new_rule_rebuilds_every_key(
+    spark, merged_keys, rewritten, rule, rebuilt
 ):
-    warehouse = loaded_once(cluster_like_spark)
+    warehouse = loaded_once(spark)
     deliver(warehouse, None, {"order_item": [item(5, 5, "B")]}, day=2)
-    if compacted:
-        staged_table(warehouse, ITEMS).compact()
+    if rewritten:
+        staged_table(warehouse, ITEMS).replace(staged_table(warehouse, ITEMS).read())
     upsert_fact(warehouse, rule, 2)
-    assert keys_written(warehouse) == written
+    assert merged_keys[fact_target(warehouse).name] == rebuilt
+
+
+def test_a_refresh_takes_only_touched_orders_after_partial_and_after_many_deliveries(
+    warehouse, merged_keys
+):
+    deliver(warehouse, 1, FIRST_READ, day=1)
+    fact = RefreshedFact(warehouse)
+    fact.create()
+    refreshes = [([2], item(3, 5, "B")), ([3], item(2, 12, "C")), (range(4, 21), item(3, 5, "D"))]
+    for load_nrs, row in refreshes:
+        for load_nr in load_nrs:
+            deliver(warehouse, load_nr, {"order_item": [row]}, day=load_nr)
+        fact.refresh(load_nr)
+        assert merged_keys[fact.table.name] == {f"{row['order_id']}{row['product_code']}"}
+    assert bag(fact.table.read()) == bag(build_fact(read_staged(warehouse)))

@@ -11,9 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import upsert
-from tallyhouse.sources import tables
 from tallyhouse.sources.schemas import BIGINT, TEXT, conform, schema_of
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, working_copies
 from tallyhouse.sources.tables import PartitionedTable, Warehouse
 from tests.support import bag, frame
 
@@ -50,7 +49,7 @@ def test_strict_upsert_refuses_null_and_repeated_keys(spark, rows):
 def test_merge_deletes_and_can_match_null_keys(spark, warehouse):
     table = warehouse.table("t", PAIR, ["k"], nulls_match=True)
     table.merge(frame(spark, PAIR, [(None, "a"), (0, "a"), (1, "a"), (2, "a")]))
-    table.merge(frame(spark, PAIR, [(None, "b"), (1, "x"), (2, "x")]), delete=F.col("v") == "x")
+    table.merge(frame(spark, PAIR, [(None, "b")]), delete=frame(spark, PAIR, [(1, "x"), (2, "x")]))
     table.merge(frame(spark, PAIR, [(2, "back")]))
     assert bag(table.read()) == Counter([(None, "b"), (0, "a"), (2, "back")])
 
@@ -77,17 +76,35 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     assert (bag(before), bag(table.read())) == (Counter([(1, "old")]), Counter([(1, "new")]))
 
 
-def test_compaction_keeps_rows_and_load_number_and_deletes_nothing(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_COMPACTION", 2)
+def test_a_merge_rewrites_only_the_files_with_its_keys_and_deletes_nothing(spark, warehouse):
     table = warehouse.table("t", PAIR, ["k"])
     for load_nr in range(3):
-        table.merge(frame(spark, PAIR, [(load_nr % 2, str(load_nr))]), load_nr)
-    table.merge(frame(spark, PAIR, [(5, "unnumbered")]))
-    expected = Counter([(0, "2"), (1, "1"), (5, "unnumbered")])
-    assert bag(table.read()) == bag(table.read_with_replaced()) == expected
-    assert bag(table.read_last_write()) == Counter([(5, "unnumbered")])
-    assert table.has_load(2) and not table.has_load(3)
-    assert [Path(urlparse(path).path).is_dir() for path in warehouse.superseded()] == [True] * 3
+        table.append(frame(spark, PAIR, [(load_nr, "a"), (load_nr + 10, "a")]).coalesce(1), load_nr)
+    table.merge(frame(spark, PAIR, [(1, "b")]))
+    assert bag(table.read_last_write()) == Counter([(1, "b"), (11, "a")])
+    table.merge(frame(spark, PAIR, [(5, "new")]))
+    assert bag(table.read_last_write()) == Counter([(5, "new")])
+    unchanged = [(key, "a") for key in (0, 2, 10, 11, 12)]
+    assert bag(table.read()) == Counter([*unchanged, (1, "b"), (5, "new")])
+    assert table.loads() == {0, 1, 2}
+    assert bag(spark.read.parquet(*warehouse.superseded())) == Counter([(1, "a"), (11, "a")])
+
+
+@pytest.mark.parametrize("method", ["append", "merge"])
+def test_only_the_very_load_that_is_stored_is_skipped(spark, warehouse, method):
+    table = warehouse.table("t", PAIR, ["k"])
+    for key, load_nr in enumerate([7, 3, 7, 3]):
+        getattr(table, method)(frame(spark, PAIR, [(key, "a")]), load_nr)
+    assert bag(table.read(), "k") == Counter([(0,), (1,)])
+
+
+def test_a_run_expires_only_the_old_files_that_it_wrote_itself(spark, warehouse):
+    warehouse.table("t", PAIR).replace(frame(spark, PAIR, [(1, "earlier run")]))
+    table = Warehouse(spark, warehouse.root).table("t", PAIR)
+    for value in ("this run", "current"):
+        table.replace(frame(spark, PAIR, [(1, value)]))
+    assert bag(spark.read.parquet(*table.expire_own())) == Counter([(1, "earlier run")])
+    assert bag(table.read()) == Counter([(1, "current")])
 
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
@@ -109,6 +126,14 @@ def test_working_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_working_copies_are_freed_even_after_a_failure(spark):
+    with pytest.raises(KeyError), working_copies(spark, "x") as store:
+        (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+        raise KeyError
+    assert not Path(urlparse(file).path).parent.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
