@@ -1,8 +1,10 @@
 """The warehouse's Structured Streaming jobs.
 
-Source rows can be weeks late and none may be dropped, which rules out watermarks. State that grows
-with the data is therefore kept in the warehouse's tables, where it takes no executor memory.
+Source rows can be weeks late and none may be dropped, which rules out watermarks. State therefore
+grows with the data, and is kept on disk: in Spark's state store where a built-in operator can hold
+it, and otherwise in tables that an increment only appends to and reads by bucket.
 
 Each job is a class whose ``writers`` take any streaming DataFrames and return unstarted writers,
-to be started with any trigger. The ``stream_*`` functions replay an input folder through them.
+to be started with any trigger. The ``stream_*`` functions run them over the files of an input
+folder that they haven't seen yet.
 """

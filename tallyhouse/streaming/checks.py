@@ -16,11 +16,19 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reconcile import CHANGED, MATCH, SOURCE_ONLY
 from tallyhouse.plans.consistency.extracts import FACT_RECORDS
 from tallyhouse.sources.delimited import LINE, REJECT_REASON
-from tallyhouse.sources.inputs import read_extract_lines, read_stored_fact
-from tallyhouse.sources.schemas import BIGINT, DATE, FACT, FACT_LAYOUT, TEXT, schema_of
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.inputs import read_stored_fact
+from tallyhouse.sources.schemas import (
+    BIGINT,
+    DATE,
+    EXTRACT_LINE,
+    FACT,
+    FACT_LAYOUT,
+    TEXT,
+    schema_of,
+)
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import for_each_increment, replay
+from tallyhouse.streaming.runner import drain, for_each_increment, stream_table
+from tallyhouse.streaming.state import BucketedRows
 
 
 class RunningGrossAudit:
@@ -52,31 +60,27 @@ class RunningGrossAudit:
             check_status(failed_cnt).alias("status_cd"),
             money_total(gross_error(), 26).alias("gross_error"),
         )
-        counter = for_each_increment(days, self.warehouse, "gross_audit_days", self._update_days)
+        counter = for_each_increment(days, self.warehouse, "gross_audit_days", self.days.merge)
         failing = fact.where(gross_is_wrong())
         logger = for_each_increment(failing, self.warehouse, "gross_failures", self.failures.append)
         return [counter.outputMode("update"), logger]
 
-    def _update_days(self, days: DataFrame, _load_nr: int) -> None:
-        # A repeated increment must be computed again, or Spark would not save its state. Merging
-        # the same totals twice does no harm, so the load number is not used to skip it.
-        self.days.merge(days)
-
 
 def stream_gross_audit(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Audit fact rows as they arrive: keep a verdict per day of orders, and log the failures."""
     job = RunningGrossAudit(Warehouse(spark, warehouse_dir))
-    replay(job.warehouse, {"stored_fact": read_stored_fact(spark, data_dir)}, job.writers)
+    drain(job.writers(stream_table(job.warehouse, data_dir, "stored_fact", FACT)))
     return job.days.read()
 
 
 class ExtractVerdicts:
     """A verdict for each extract line, compared on its own with a fixed fact.
 
-    The fact is reduced once to its distinct records and its rows per key. A line matches at most
-    one row of each, so a key that is hot on both sides multiplies nothing.
+    The fact's distinct records and its rows per key are stored once, and again only if its files
+    change. A line matches at most one row of each, so a key that is hot on both sides multiplies
+    nothing.
     """
 
     _VERDICTS = schema_of(
@@ -86,9 +90,10 @@ class ExtractVerdicts:
     def __init__(self, warehouse: Warehouse, fact: DataFrame):
         self.warehouse = warehouse
         self.verdicts = warehouse.table("extract_verdicts", self._VERDICTS)
-        key_counts = fact.groupBy(FACT_LAYOUT.key.names).agg(F.count("*").alias("tgt_cnt"))
-        self.key_counts = materialize(key_counts, "fact-keys")
-        self.records = materialize(fact.select(FACT_LAYOUT.schema.names).distinct(), "fact-records")
+        self.key_counts = BucketedRows(warehouse, "fact_key_counts", "order_id")
+        self.records = BucketedRows(warehouse, "fact_records", "order_id")
+        self.key_counts.derive(lambda rows: rows.groupBy(FACT_LAYOUT.key.names).count(), fact)
+        self.records.derive(lambda rows: rows.select(FACT_LAYOUT.schema.names).distinct(), fact)
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
         """Append the verdicts on each increment of extract lines."""
@@ -99,28 +104,20 @@ class ExtractVerdicts:
     def _record() -> Column:
         return F.struct(FACT_LAYOUT.schema.names).alias("record")
 
-    def _load(self, parsed: DataFrame, load_nr: int) -> None:
-        with cached(parsed) as lines:
-            self.verdicts.append(self._assess(lines), load_nr)
-
-    def _assess(self, lines: DataFrame) -> DataFrame:
-        keys = FACT_LAYOUT.key.names
-        rejected = present(REJECT_REASON)
-        accepted = lines.where(~rejected).select("line_id", *keys, self._record())
-        # Inner joins let Spark broadcast a small increment; outer ones would shuffle the fact.
-        counted = lookup(accepted, self.key_counts, keys, nulls_match=True)
-        equal = accepted.join(self.records.select(self._record()), "record")
-        assessed = lines.join(counted.select("line_id", "tgt_cnt"), "line_id", "left").join(
-            equal.select("line_id", F.lit(True).alias("is_equal")), "line_id", "left"
-        )
+    def _load(self, lines: DataFrame, load_nr: int) -> None:
+        keys, rejected = FACT_LAYOUT.key.names, present(REJECT_REASON)
+        records = self.records.matching(lines).select(self._record(), F.lit(True).alias("is_equal"))
+        counted = lookup(lines, self.key_counts.matching(lines), keys, "left", nulls_match=True)
+        assessed = lookup(counted.select("*", self._record()), records, ["record"], "left")
         verdict = (
             F.when(rejected, "REJECTED")
-            .when(F.isnull("tgt_cnt"), SOURCE_ONLY)
+            .when(F.isnull("count"), SOURCE_ONLY)
             .when(F.col("is_equal"), MATCH)
             .otherwise(CHANGED)
         )
-        tgt_cnt = F.when(~rejected, F.coalesce("tgt_cnt", F.lit(0)))
-        return assessed.withColumns({"verdict": verdict, "tgt_cnt": tgt_cnt})
+        tgt_cnt = F.when(~rejected, F.coalesce("count", F.lit(0)))
+        verdicts = assessed.withColumns({"verdict": verdict, "tgt_cnt": tgt_cnt})
+        self.verdicts.append(verdicts, load_nr)
 
 
 def stream_extract_reconcile(
@@ -128,5 +125,5 @@ def stream_extract_reconcile(
 ) -> DataFrame:
     """Check extract records against the stored fact as their files arrive."""
     job = ExtractVerdicts(Warehouse(spark, warehouse_dir), read_stored_fact(spark, data_dir))
-    replay(job.warehouse, {"extract_lines": read_extract_lines(spark, data_dir)}, job.writers)
+    drain(job.writers(stream_table(job.warehouse, data_dir, "extract_lines", EXTRACT_LINE)))
     return job.verdicts.read()

@@ -10,16 +10,47 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import FLAT_GROSS, US_FAULT, GrossRule
 from tallyhouse.functions.totals import money_total, widened
-from tallyhouse.operators.incremental import greatest_per_key
-from tallyhouse.operators.joins import union_all, without_keys_in
-from tallyhouse.operators.salting import find_hot_keys, salted_join
+from tallyhouse.operators.incremental import greatest_per_key, net_changes
+from tallyhouse.operators.joins import with_keys_in, without_keys_in
+from tallyhouse.operators.salting import spread_join
 from tallyhouse.plans.loads.marts import derive_fact_columns, join_order_lines
-from tallyhouse.plans.loads.staging import LatestVersions, catch_up_all
-from tallyhouse.sources.inputs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
-from tallyhouse.sources.schemas import BIGINT, FACT, ORDER_ITEM, TEXT, conform, schema_of
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.plans.loads.staging import catch_up_all
+from tallyhouse.sources.inputs import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Feed
+from tallyhouse.sources.schemas import BIGINT, FACT, TEXT, conform, schema_of
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Warehouse
-from tallyhouse.streaming.runner import STARTING_ROWS, for_each_increment, replay
+from tallyhouse.streaming.runner import STARTING_ROWS, drain, for_each_increment, stream_deliveries
+from tallyhouse.streaming.state import BucketedRows
+
+
+class NewestVersions:
+    """The newest version of each key of a feed. A version is stored only if it beats the others."""
+
+    def __init__(self, warehouse: Warehouse, name: str, feed: Feed):
+        self.feed = feed
+        self.versions = BucketedRows(warehouse, name, feed.key, feed.schema)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the rows that precede the stream, unless that has been done."""
+        self.versions.append(self._newest(rows), STARTING_ROWS)
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The rows that win their key, with ``change_cnt`` 1, and those they displace, with -1."""
+        stored = self._newest(self.versions.matching(rows))
+        offered = conform(rows, self.feed.schema)
+        return net_changes(stored, self._newest(stored.unionByName(offered)))
+
+    def apply(self, changes: DataFrame, load_nr: int) -> None:
+        """Store the winners among some ``changes``."""
+        self.versions.append(changes.where(F.col("change_cnt") > 0), load_nr)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._newest(self.versions.table.read())
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        keyed = conform(rows, self.feed.schema).where(present(self.feed.key))
+        return greatest_per_key(keyed, [self.feed.key], ["updated_ts"])
 
 
 class OrderStaging:
@@ -27,15 +58,21 @@ class OrderStaging:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.orders = LatestVersions(warehouse, ORDERS, "stg_order_latest")
+        self.orders = NewestVersions(warehouse, "stg_order_latest", ORDERS)
+        self.quarantine = warehouse.table("stg_order_latest_quarantine", ORDERS.schema)
 
     def start_from(self, orders: DataFrame) -> None:
         """Load the rows that precede the stream, unless that has been done."""
-        self.orders.load(orders, STARTING_ROWS)
+        self.orders.start_from(orders)
+        self.quarantine.append(orders.where(F.isnull(ORDERS.key)), STARTING_ROWS)
 
     def writers(self, changes: DataFrame) -> list[DataStreamWriter]:
         """Merge each increment of a stream of order changes."""
-        return [for_each_increment(changes, self.warehouse, "order_staging", self.orders.load)]
+        return [for_each_increment(changes, self.warehouse, "order_staging", self._load)]
+
+    def _load(self, orders: DataFrame, load_nr: int) -> None:
+        self.orders.apply(self.orders.changes(orders), load_nr)
+        self.quarantine.append(orders.where(F.isnull(ORDERS.key)), load_nr)
 
 
 def stream_stage_orders(
@@ -44,15 +81,15 @@ def stream_stage_orders(
     """Keep the staged orders current from a stream of changes, the newest version winning."""
     job = OrderStaging(Warehouse(spark, warehouse_dir))
     job.start_from(ORDERS.read(spark, data_dir))
-    replay(job.warehouse, {"order_delta": ORDERS.read_deliveries(spark, data_dir)}, job.writers)
-    return job.orders.table.read()
+    drain(job.writers(stream_deliveries(job.warehouse, data_dir, ORDERS)))
+    return job.orders.read()
 
 
 class StreamedFact:
     """Fact rows made from items as they arrive, against fixed orders, customers and payments.
 
-    Those three are joined once. An increment then needs one inner join, in which Spark can
-    broadcast the increment and only scan the rest.
+    Those three are joined once and stored, and a restart joins them again only if their files have
+    changed. An increment looks up the orders that it mentions.
     """
 
     def __init__(
@@ -65,21 +102,25 @@ class StreamedFact:
     ):
         self.warehouse = warehouse
         self.rule = rule
-        self.headers = materialize(join_order_lines(customers, orders, None, payments), "headers")
+        self.headers = BucketedRows(warehouse, "order_headers", "order_id")
+        self.headers.derive(self._headers, customers, orders, payments)
         origin = schema_of(item_id=BIGINT, etl_nr=BIGINT)
         self.fact = warehouse.table("fct_order_streamed", schema_of(*origin, *FACT))
-        self.unmatched = warehouse.table("items_unmatched", schema_of(*ORDER_ITEM, etl_nr=BIGINT))
+        self.unmatched = warehouse.table("items_unmatched", ITEMS.delivery_schema)
 
     def writers(self, items: DataFrame) -> list[DataStreamWriter]:
         """Append each increment's fact rows, and set aside items without an order or customer."""
         return [for_each_increment(items, self.warehouse, "streamed_fact", self._load)]
 
+    @staticmethod
+    def _headers(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        return join_order_lines(customers, orders, payments=payments)
+
     def _load(self, items: DataFrame, load_nr: int) -> None:
-        sides = [self.headers, items]
-        lines = salted_join(sides, "order_id", find_hot_keys(sides, "order_id"))
-        self.fact.append(derive_fact_columns(lines, self.rule), load_nr)
-        matched = self.fact.read_last_write()
-        self.unmatched.append(without_keys_in(items, matched, ["order_id"]), load_nr)
+        with cached(self.headers.matching(items)) as headers:
+            lines = spread_join([headers, items], "order_id")
+            self.fact.append(derive_fact_columns(lines, self.rule), load_nr)
+            self.unmatched.append(without_keys_in(items, headers, ["order_id"]), load_nr)
 
 
 def stream_order_fact(
@@ -92,7 +133,7 @@ def stream_order_fact(
     warehouse = Warehouse(spark, warehouse_dir)
     staged = catch_up_all(warehouse, data_dir, [ORDERS, CUSTOMERS, PAYMENTS])
     job = StreamedFact(warehouse, *staged, rule)
-    replay(warehouse, {"order_item_delta": ITEMS.read_deliveries(spark, data_dir)}, job.writers)
+    drain(job.writers(stream_deliveries(warehouse, data_dir, ITEMS)))
     return job.fact.read()
 
 
@@ -112,13 +153,14 @@ class ProductTotals:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.items = warehouse.table("product_totals_items", ORDER_ITEM, [ITEMS.key])
+        self.items = NewestVersions(warehouse, "product_totals_items", ITEMS)
         self.totals = warehouse.table("product_totals", self._TOTALS, ["product_code"], True)
 
     def start_from(self, items: DataFrame) -> None:
         """Load the rows that precede the stream, unless that has been done."""
-        self.items.replace(self._newest(items), STARTING_ROWS)
-        self._add(self._contributions(self.items.read(), 1), STARTING_ROWS)
+        self.items.start_from(items)
+        everything = self.items.read().withColumn("change_cnt", F.lit(1))
+        self.totals.replace(self._summed(self._contributions(everything)), STARTING_ROWS)
 
     def writers(self, changes: DataFrame) -> list[DataStreamWriter]:
         """Update the totals after each increment of a stream of item changes."""
@@ -128,44 +170,32 @@ class ProductTotals:
         """The totals of the products that have an item."""
         return self.totals.read().withColumn("total_qty", F.col("total_qty").cast("long"))
 
-    def _load(self, changes: DataFrame, load_nr: int) -> None:
-        if self.items.has_load(load_nr):
-            return
-        with (
-            cached(self.items.read_matching(changes)) as old,
-            cached(self._newest(old.unionByName(conform(changes, ORDER_ITEM)))) as new,
-        ):
-            # The totals go first: after a stop, the old versions must still be there to take back.
-            self._add(self._contributions(new, 1).union(self._contributions(old, -1)), load_nr)
-            self.items.merge(new, load_nr)
-
-    def _add(self, contributions: DataFrame, load_nr: int) -> None:
-        changed = contributions.withColumn("changed", F.lit(True))
-        products = (
-            union_all([self.totals.read(), changed])
-            .groupBy("product_code")
-            .agg(
-                F.sum("item_cnt").alias("item_cnt"),
-                F.coalesce(F.sum("total_qty"), F.lit(0)).alias("total_qty"),
-                money_total("total_amount", 22).alias("total_amount"),
-                F.max("changed").alias("changed"),
-            )
-        )
-        self.totals.merge(products.where("changed"), load_nr, delete=F.col("item_cnt") == 0)
-
-    @staticmethod
-    def _newest(items: DataFrame) -> DataFrame:
-        return greatest_per_key(items.where(present(ITEMS.key)), [ITEMS.key], [ITEMS.cursor])
+    def _load(self, items: DataFrame, load_nr: int) -> None:
+        with cached(self.items.changes(items)) as changes:
+            earlier = with_keys_in(self.totals.read(), changes, self.totals.keys, nulls_match=True)
+            with cached(self._summed(earlier.union(self._contributions(changes)))) as totals:
+                # The totals go first: after a stop, the old versions must be there to take back.
+                self.totals.merge(totals.where(F.col("item_cnt") > 0), load_nr, delete=totals)
+            self.items.apply(changes, load_nr)
 
     @staticmethod
-    def _contributions(items: DataFrame, sign: int) -> DataFrame:
-        return items.select(
+    def _contributions(changes: DataFrame) -> DataFrame:
+        sign = F.col("change_cnt").cast("byte")
+        return changes.select(
             "product_code",
-            F.lit(sign).alias("item_cnt"),
+            sign.alias("item_cnt"),
             (widened("quantity") * sign).alias("total_qty"),
             (F.col("amount") * sign).alias("total_amount"),
         )
 
+    @staticmethod
+    def _summed(contributions: DataFrame) -> DataFrame:
+        return contributions.groupBy("product_code").agg(
+            F.sum("item_cnt").alias("item_cnt"),
+            F.coalesce(F.sum("total_qty"), F.lit(0)).alias("total_qty"),
+            money_total("total_amount", 22).alias("total_amount"),
+        )
+
 
 def stream_product_totals(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -173,5 +203,5 @@ def stream_product_totals(
     """Keep totals per product current from a stream of item changes, corrections included."""
     job = ProductTotals(Warehouse(spark, warehouse_dir))
     job.start_from(ITEMS.read(spark, data_dir))
-    replay(job.warehouse, {"order_item_delta": ITEMS.read_deliveries(spark, data_dir)}, job.writers)
+    drain(job.writers(stream_deliveries(job.warehouse, data_dir, ITEMS)))
     return job.read()

@@ -7,24 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import minutes_between
 from tallyhouse.functions.labels import PAYMENT_COMPLETED, PAYMENT_FAILED
-from tallyhouse.operators.incremental import rows_matching
 from tallyhouse.operators.joins import keys_only_in, union_all
 from tallyhouse.operators.temporal import as_of_join, sessions
 from tallyhouse.sources.inputs import ORDERS, PAYMENTS
 from tallyhouse.sources.schemas import BIGINT, PAYMENT, TEXT, TIMESTAMP, conform, schema_of
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import Table, Warehouse
-from tallyhouse.streaming.runner import for_each_increment, replay
+from tallyhouse.sources.tables import Warehouse
+from tallyhouse.streaming.runner import drain, for_each_increment, stream_deliveries, stream_feed
+from tallyhouse.streaming.state import BucketedRows, UpdatedRows
 
 
-def _extend_history(history: Table, events: DataFrame, load_nr: int) -> DataFrame:
+def _extend_history(history: BucketedRows, events: DataFrame, load_nr: int) -> DataFrame:
     """Store new events, and return all distinct events so far of the orders that they concern."""
     history.append(events, load_nr)
-    return history.read_matching(history.read_last_write()).distinct()
+    return history.matching(events).distinct()
 
 
 class NewPaymentVersions:
@@ -32,18 +33,18 @@ class NewPaymentVersions:
 
     def __init__(self, warehouse: Warehouse, known: DataFrame):
         self.warehouse = warehouse
-        self.known = conform(known, PAYMENT)
+        self.known = BucketedRows(warehouse, "payment_versions_known", PAYMENTS.key, PAYMENT)
+        self.known.derive(lambda rows: conform(rows, PAYMENT), known)
         self.emitted = warehouse.table("payment_versions", PAYMENT)
 
     def writers(self, payments: DataFrame) -> list[DataStreamWriter]:
         """Append the versions that each increment brings for the first time."""
-        versions = conform(payments, PAYMENT)
+        versions = conform(payments, PAYMENT).dropDuplicates()
         return [for_each_increment(versions, self.warehouse, "payment_versions", self._load)]
 
     def _load(self, versions: DataFrame, load_nr: int) -> None:
-        past = self.known.unionByName(self.emitted.read())
-        repeats = rows_matching(past, versions, PAYMENT.names, nulls_match=True)
-        self.emitted.append(keys_only_in(versions, repeats, PAYMENT.names), load_nr)
+        known = self.known.matching(versions)
+        self.emitted.append(keys_only_in(versions, known, PAYMENT.names), load_nr)
 
 
 def stream_payment_dedup(
@@ -51,7 +52,7 @@ def stream_payment_dedup(
 ) -> DataFrame:
     """Pass on each new payment version exactly once from a stream that redelivers rows."""
     job = NewPaymentVersions(Warehouse(spark, warehouse_dir), PAYMENTS.read(spark, data_dir))
-    replay(job.warehouse, {"payment_delta": PAYMENTS.read_deliveries(spark, data_dir)}, job.writers)
+    drain(job.writers(stream_deliveries(job.warehouse, data_dir, PAYMENTS)))
     return job.emitted.read()
 
 
@@ -73,8 +74,9 @@ class PaymentMatcher:
     def __init__(self, warehouse: Warehouse, deadline: timedelta = timedelta(hours=24)):
         self.warehouse = warehouse
         self.deadline = deadline
-        self.events = warehouse.table("order_payment_events", self._EVENTS, ["order_id"])
-        self.outcomes = warehouse.table("order_payment_outcomes", self._OUTCOMES, ["order_id"])
+        self.events = BucketedRows(warehouse, "order_payment_events", "order_id", self._EVENTS)
+        order = ["order_id", "created_ts"]
+        self.outcomes = UpdatedRows(warehouse, "order_payment_outcomes", self._OUTCOMES, order)
 
     def writers(self, orders: DataFrame, payments: DataFrame) -> list[DataStreamWriter]:
         """Decide anew, after each increment of either stream, the orders that it mentions."""
@@ -89,7 +91,7 @@ class PaymentMatcher:
 
     def _load(self, events: DataFrame, load_nr: int) -> None:
         with cached(_extend_history(self.events, events, load_nr)) as history:
-            self.outcomes.merge(self._decide(history), load_nr)
+            self.outcomes.update(self._decide(history), load_nr)
 
     def _decide(self, history: DataFrame) -> DataFrame:
         orders, payments = (
@@ -112,8 +114,7 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Match the order stream with the payment stream, and flag orders not paid within 24 hours."""
     job = PaymentMatcher(Warehouse(spark, warehouse_dir))
-    feeds = {feed.table_name: feed.read(spark, data_dir) for feed in (ORDERS, PAYMENTS)}
-    replay(job.warehouse, feeds, job.writers)
+    drain(job.writers(*(stream_feed(job.warehouse, data_dir, f) for f in (ORDERS, PAYMENTS))))
     return job.outcomes.read()
 
 
@@ -121,14 +122,16 @@ class FailureBursts:
     """Runs of failed payment attempts on one order. A late attempt can join two runs into one."""
 
     _ATTEMPTS = schema_of(order_id=BIGINT, payment_id=BIGINT, payment_ts=TIMESTAMP)
-    _BURSTS = schema_of(order_id=BIGINT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, attempt_cnt=BIGINT)
+    _BURST = schema_of(first_ts=TIMESTAMP, last_ts=TIMESTAMP, attempt_cnt=BIGINT)
+    # Bursts lie a gap apart, so the calendar bounds how many an order has.
+    _BURSTS = schema_of(order_id=BIGINT, bursts=ArrayType(_BURST))
 
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 30, min_attempts: int = 3):
         self.warehouse = warehouse
         self.gap_minutes = gap_minutes
         self.min_attempts = min_attempts
-        self.attempts = warehouse.table("failed_attempts", self._ATTEMPTS, ["order_id"])
-        self.bursts = warehouse.table("payment_bursts", self._BURSTS, ["order_id"])
+        self.attempts = BucketedRows(warehouse, "failed_attempts", "order_id", self._ATTEMPTS)
+        self.bursts = UpdatedRows(warehouse, "payment_bursts", self._BURSTS, ["order_id"])
 
     def writers(self, payments: DataFrame) -> list[DataStreamWriter]:
         """Rebuild, after each increment, the bursts of the orders that failed in it."""
@@ -136,12 +139,17 @@ class FailureBursts:
         attempts = conform(failed, self._ATTEMPTS).where(present(*self._ATTEMPTS.names))
         return [for_each_increment(attempts, self.warehouse, "failure_bursts", self._load)]
 
+    def read(self) -> DataFrame:
+        """One row per burst, including those that a later attempt may still extend."""
+        return self.bursts.read().select("order_id", F.inline("bursts"))
+
     def _load(self, attempts: DataFrame, load_nr: int) -> None:
         history = _extend_history(self.attempts, attempts, load_nr)
         runs = sessions(history, ["order_id"], "payment_ts", self.gap_minutes)
-        bursts = runs.where(F.col("event_cnt") >= self.min_attempts)
+        bursts = runs.where(F.col("event_cnt") >= self.min_attempts).groupBy("order_id")
+        listed = F.collect_list(F.struct("first_ts", "last_ts", "event_cnt")).alias("bursts")
         # Runs only grow, so an order that had a burst still has one, and nothing needs deleting.
-        self.bursts.merge(bursts.withColumnRenamed("event_cnt", "attempt_cnt"), load_nr)
+        self.bursts.update(bursts.agg(listed), load_nr)
 
 
 def stream_payment_bursts(
@@ -149,5 +157,5 @@ def stream_payment_bursts(
 ) -> DataFrame:
     """Detect bursts of failed payment attempts on one order in the payment stream."""
     job = FailureBursts(Warehouse(spark, warehouse_dir))
-    replay(job.warehouse, {PAYMENTS.table_name: PAYMENTS.read(spark, data_dir)}, job.writers)
-    return job.bursts.read()
+    drain(job.writers(stream_feed(job.warehouse, data_dir, PAYMENTS)))
+    return job.read()

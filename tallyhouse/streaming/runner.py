@@ -1,22 +1,55 @@
-"""Starting streams, and replaying stored tables through them."""
+"""Reading input tables as file streams, and running writers over whatever is new."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tallyhouse.session import run_together
-from tallyhouse.sources.files import matching_paths, move
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import Warehouse
+from tallyhouse.sources.files import file_size
+from tallyhouse.sources.inputs import Feed, scan_table, table_path
+from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.tables import Table, Warehouse
 
 # The load number of the rows that a table holds before its stream starts.
 STARTING_ROWS = 0
-REPLAY_INCREMENTS = 3
+
+# A table arrives in this many increments, or in more if each would have too many files.
+_INCREMENTS = 3
+_MOST_FILES_PER_INCREMENT = 1000
+
+
+def stream_table(warehouse: Warehouse, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Stream an input table, a bounded number of files at a time.
+
+    A folder is read where it lies, and each writer's checkpoint decides which of its files are new.
+    A table that is one single file can't be taken in parts, so it is first cut into a few, once.
+    Such a table can't grow, and is refused if it has changed since.
+    """
+    spark, path = warehouse.spark, table_path(data_dir, name)
+    rows, size = scan_table(spark, data_dir, name, schema), file_size(spark, path)
+    pieces = warehouse.table(f"{name}_pieces", schema)
+    if pieces.exists() and not pieces.has_load(size):
+        raise ValueError(f"{path} has changed; only a table that is a folder can take new files")
+    if size is not None:
+        rows = _cut_once(rows, pieces, size)
+        path = f"{pieces.path}/{rows.inputFiles()[0].split('/')[-2]}"
+    files = min(math.ceil(len(rows.inputFiles()) / _INCREMENTS), _MOST_FILES_PER_INCREMENT)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files, 1)).parquet(path)
+
+
+def stream_feed(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's full first read as a stream."""
+    return stream_table(warehouse, data_dir, feed.table_name, feed.schema)
+
+
+def stream_deliveries(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's later deliveries as a stream."""
+    return stream_table(warehouse, data_dir, feed.delivery_table_name, feed.delivery_schema)
 
 
 def for_each_increment(
@@ -30,7 +63,10 @@ def for_each_increment(
     """
 
     def numbered_load(rows: DataFrame, batch_id: int) -> None:
-        load(rows, STARTING_ROWS + 1 + batch_id)
+        # Computing the rows first makes Spark save its state even if the load is skipped. It also
+        # tells Spark their size, so that joins with stored tables can broadcast a small increment.
+        with cached(rows):
+            load(rows, STARTING_ROWS + 1 + batch_id)
 
     progress = warehouse.path(f"stream_progress/{name}")
     return stream.writeStream.foreachBatch(numbered_load).option("checkpointLocation", progress)
@@ -49,39 +85,7 @@ def drain(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    job: Callable[..., Sequence[DataStreamWriter]],
-) -> None:
-    """Backfill a streaming job from stored tables, as if their rows were arriving as files.
-
-    ``job`` takes one stream per table, each reading the inbox of that name. A table with ``etl_nr``
-    arrives delivery by delivery, any other in a few parts that ignore time. The job is resumed
-    from its stored progress for each increment, as it would be on a schedule. Increments that an
-    earlier replay delivered are not delivered again.
-    """
-    spark = warehouse.spark
-    waiting = scratch_folder(spark, "increments")
-    run_together(spark, [partial(_cut, rows, f"{waiting}/{name}") for name, rows in tables.items()])
-    inboxes = {name: warehouse.path(f"inbox/{name}") for name in tables}
-    streams = [
-        spark.readStream.schema(rows.schema).parquet(f"{inboxes[name]}/*")
-        for name, rows in tables.items()
-    ]
-    writers = job(*streams)
-
-    folders = matching_paths(spark, f"{waiting}/*/increment=*")
-    for number in sorted({int(folder.rpartition("=")[2]) for folder in folders}):
-        for name, inbox in inboxes.items():
-            arrival = f"{inbox}/{number}"
-            if not matching_paths(spark, arrival):
-                for folder in matching_paths(spark, f"{waiting}/{name}/increment={number}"):
-                    move(spark, folder, arrival)
-        drain(writers)
-
-
-def _cut(rows: DataFrame, path: str) -> None:
-    by_content = F.pmod(F.xxhash64(*rows.columns), REPLAY_INCREMENTS)
-    increment = F.col("etl_nr") if "etl_nr" in rows.columns else by_content
-    rows.withColumn("increment", increment).write.partitionBy("increment").parquet(path)
+def _cut_once(rows: DataFrame, pieces: Table, file_bytes: int) -> DataFrame:
+    """The pieces are stored under the size of their file, by which a changed file is noticed."""
+    pieces.replace(rows.repartition(_INCREMENTS, F.xxhash64(*rows.columns)), load_nr=file_bytes)
+    return pieces.read()
