@@ -1,21 +1,18 @@
-"""Frequent sets of items, mined with Spark's parallel FP-growth."""
+"""Frequent sets of items, mined level by level (Agrawal and Srikant, VLDB 1994)."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
-from tallyhouse.operators.joins import lookup
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.sources.scratch import materialize, working_copies
 
-# FP-growth ships its trees recursively; a basket of some 350 items overflows a default stack.
-_SAFE_LENGTH = 150
+_SET = ["prefix", "item"]
 
 
 def frequent_sets(
@@ -23,54 +20,39 @@ def frequent_sets(
 ) -> DataFrame:
     """Sets of two or more items held by enough baskets: ``items``, ``basket_cnt``, ``support``.
 
-    Items on too few rows to be frequent are dropped before baskets are gathered. That bounds even
-    a huge basket: the other items number at most the mean rows per basket divided by ``min_share``.
+    A set is written as a sorted ``prefix`` and a last ``item``. A basket proposes a set only if it
+    holds two frequent sets of the level before that differ in just their last item.
 
-    The few very long baskets stay out of FP-growth. Its threshold is lowered by their number, so
-    it misses no set that they could make frequent, and what they hold is counted afterwards.
+    Infrequent items are dropped before baskets are gathered. That bounds even a huge basket: the
+    others number at most the mean rows per basket divided by ``min_share``.
     """
     contents = rows.where(present(basket, item)).select(basket, item).toDF("basket", "item")
-    basket_cnt = contents.select("basket").distinct().count()
-    needed = max(min_baskets, ceil(basket_cnt * min_share))
-
-    common = contents.groupBy("item").count().where(F.col("count") >= needed)
-    gathered = (
-        lookup(contents, materialize(common, "common-items"), ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_set("item").alias("items"))
-    )
-    length = F.size("items")
-    baskets = materialize(gathered.where(length > 1), "baskets")
-
-    mined_lengths = dict(baskets.groupBy(length).count().collect())
-    long_cnt = 0
-    while (longest := max(mined_lengths, default=0)) > _SAFE_LENGTH:
-        if long_cnt + mined_lengths[longest] > needed // 2:
-            break
-        long_cnt += mined_lengths.pop(longest)
-
-    # FP-growth takes a share of its input and rounds up; the half keeps that clear of float error.
-    share = min(1.0, (needed - long_cnt - 0.5) / max(sum(mined_lengths.values()), 1))
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(rows.sparkSession))
-    found = miner.fit(baskets.where(length <= longest)).freqItemsets.where(length > 1)
-    if long_cnt:
-        found = _with_support_from(materialize(found, "item-sets"), baskets.where(length > longest))
-    return found.where(F.col("freq") >= needed).select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("basket_cnt"),
-        (F.col("freq") / basket_cnt).alias("support"),
+    levels = []
+    with working_copies(rows.sparkSession, "baskets") as store:
+        contents = store(contents.distinct())
+        basket_cnt = contents.select("basket").distinct().count()
+        needed = max(min_baskets, ceil(basket_cnt * min_share))
+        proposed = contents.withColumn("prefix", F.array_repeat("item", 0))
+        while True:
+            counts = proposed.groupBy(_SET).agg(F.count("*").alias("basket_cnt"))
+            levels.append(materialize(counts.where(F.col("basket_cnt") >= needed), "item-sets"))
+            if levels[-1].isEmpty():
+                break
+            held = lookup(proposed, levels[-1], _SET, "left_semi").groupBy("basket", "prefix")
+            endings = held.agg(F.sort_array(F.collect_list("item")).alias("endings"))
+            proposed = _extended(store(endings.where(F.size("endings") > 1)))
+    return union_all(levels).where(F.size("prefix") > 0).select(
+        F.array_append("prefix", F.col("item")).alias("items"),
+        "basket_cnt",
+        (F.col("basket_cnt") / basket_cnt).alias("support"),
     )
 
 
-def _with_support_from(sets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Raise each set's ``freq`` by the number of these baskets that hold all of it."""
-    member = F.explode("items").alias("item")
-    holdings = (
-        sets.select("items", member)
-        .join(baskets.select("basket", member), "item")
-        .groupBy("items", "basket")
-        .count()
-        .where(F.col("count") == F.size("items"))
-        .select("items", F.lit(1).alias("freq"))
+def _extended(endings: DataFrame) -> DataFrame:
+    """Each prefix, followed by each two of the endings that it has in a basket."""
+    later = F.slice("endings", F.col("pos") + 2, F.size("endings"))
+    return endings.select("*", F.posexplode("endings").alias("pos", "first")).select(
+        "basket",
+        F.array_append("prefix", F.col("first")).alias("prefix"),
+        F.explode(later).alias("item"),
     )
-    return sets.unionByName(holdings).groupBy("items").agg(F.sum("freq").alias("freq"))

@@ -158,6 +158,18 @@ def test_frequent_sets_cope_with_a_basket_of_every_frequent_item(spark):
     assert [tuple(row[:2]) for row in found.collect()] == [([7, 8], 3)]
 
 
+def test_frequent_sets_cope_with_long_baskets_whose_subsets_are_nearly_frequent(spark):
+    def frequent_in(long_baskets):
+        counts = Counter(item for basket in long_baskets for item in basket)
+        singles = [[item] for item, count in counts.items() for _ in range(3 - count)]
+        rows = [(n, item) for n, basket in enumerate([*long_baskets, *singles]) for item in basket]
+        found = frequent_sets(frame(spark, "b bigint, i bigint", rows), "b", "i", Fraction(0), 3)
+        return [tuple(row[:2]) for row in found.collect()]
+
+    assert frequent_in([range(600), range(600, 1200)]) == []
+    assert frequent_in([range(40), range(40), range(40, 191), (3, 4)]) == [([3, 4], 3)]
+
+
 def test_bitmap_is_exact_at_word_boundaries_and_for_negative_ids(spark):
     known = [0, 63, 64, -1, -64, 2**63 - 1, None]
     unknown = [1, 62, 65, 127, -2, -63, -65, -(2**63)]
