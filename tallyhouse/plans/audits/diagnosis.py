@@ -20,10 +20,11 @@ from tallyhouse.functions.money import (
     gross_amount,
     gross_error,
     gross_is_wrong,
+    tax_amount,
 )
 from tallyhouse.functions.totals import money_total
 from tallyhouse.operators.quantiles import cumulative_weights, weighted_percentile
-from tallyhouse.plans.loads.marts import build_fact
+from tallyhouse.plans.loads.marts import join_order_lines
 from tallyhouse.sources.inputs import read_feeds, read_stored_fact
 
 SCENARIOS = {"FLAT_110": FLAT_GROSS, "US_115": US_FAULT, "ALL_112": GENERAL_FAULT}
@@ -60,7 +61,15 @@ def audit_under_rules(fact: DataFrame, rules: Mapping[str, GrossRule]) -> DataFr
 
 def gross_fault_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gross audit under the right rule and two wrong ones; count what rounding hides."""
-    return audit_under_rules(build_fact(read_feeds(spark, data_dir)), SCENARIOS)
+    feeds = read_feeds(spark, data_dir)
+    lines = join_order_lines(
+        feeds.customers.select("customer_id", "country_code"),
+        feeds.orders.select("order_id", "customer_id"),
+        feeds.items.select("order_id", F.col("amount").alias("line_item_amount")),
+        feeds.payments.select("order_id"),
+    )
+    taxed = lines.withColumn("tax_amount", tax_amount("line_item_amount"))
+    return audit_under_rules(taxed, SCENARIOS)
 
 
 def gross_failure_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.labels import CHECK_FAILED, CHECK_PASSED
 from tallyhouse.functions.text import parse_strictly
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.salting import spread_join
 from tallyhouse.sources.inputs import read_audit_details, read_audit_headers
 
 _KEY_TEXT = r"(?s)\AORDER_ID=(-?[0-9]+)(\|PROD=(.*))?\z"
@@ -65,7 +66,8 @@ def _failed_audits(audits: DataFrame, details: DataFrame) -> DataFrame:
     Repeats are removed first, so a record's window holds at most one row per audit.
     """
     keyed = details.select("dq_header_sk", "key_cde_txt").where(present("key_cde_txt"))
-    failures = keyed.join(audits, "dq_header_sk").select(*_RECORD, "audit_nr").distinct()
+    audited = spread_join([keyed, audits.select("dq_header_sk", *_AUDIT)], "dq_header_sk")
+    failures = audited.select(*_RECORD, "audit_nr").distinct()
     failed_before = F.lag("audit_nr").over(Window.partitionBy(_RECORD).orderBy("audit_nr"))
     return failures.withColumn("is_new", ~F.equal_null(failed_before + 1, "audit_nr"))
 

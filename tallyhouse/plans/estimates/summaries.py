@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import minutes_between, month_of
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.salting import spread_join
 from tallyhouse.operators.sketches import bitmap_difference, heavy_hitters, id_bitmap, in_bitmap
 from tallyhouse.sources.inputs import ITEMS, ORDERS, PAYMENTS
 from tallyhouse.sources.scratch import materialize
@@ -23,9 +24,9 @@ PERCENTILE_ACCURACY = 2000
 
 def monthly_buyer_sketches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per product and month: the exact number of lines, and sketches of buyers and of orders."""
+    lines = items.where(present("product_code")).select("order_id", "product_code")
     return (
-        items.where(present("product_code"))
-        .join(orders, "order_id")
+        spread_join([lines, orders.select("order_id", "customer_id", "order_date")], "order_id")
         .groupBy("product_code", month_of("order_date").alias("order_month"))
         .agg(
             F.count("*").alias("pair_cnt"),
@@ -59,14 +60,16 @@ def approx_product_buyers(
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the minutes from order to payment, by month and payment mode."""
-    pairs = ORDERS.read(spark, data_dir).join(PAYMENTS.read(spark, data_dir), "order_id")
+    orders = ORDERS.read(spark, data_dir).select("order_id", "created_ts")
+    payments = PAYMENTS.read(spark, data_dir).select("order_id", "payment_mode", "payment_ts")
+    dated = [orders.where(present("created_ts")), payments.where(present("payment_ts"))]
     latencies = F.percentile_approx(
         minutes_between("created_ts", "payment_ts"),
         [percent / 100 for percent in PERCENTILES],
         PERCENTILE_ACCURACY,
     )
     groups = (
-        pairs.where(present("created_ts", "payment_ts"))
+        spread_join(dated, "order_id")
         .groupBy(month_of("created_ts").alias("order_month"), "payment_mode")
         .agg(F.count("*").alias("pair_cnt"), latencies.alias("latencies"))
     )

@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.dates import days_between, seconds_elapsed
 from tallyhouse.functions.labels import ORDER_DELIVERED
 from tallyhouse.operators.ordered import previous
+from tallyhouse.operators.salting import spread_join
 from tallyhouse.operators.temporal import state_changes
 from tallyhouse.sources.inputs import CUSTOMERS, ORDERS
 
@@ -22,10 +23,11 @@ def processing_days_distribution(spark: SparkSession, data_dir: str) -> DataFram
         ORDERS.read(spark, data_dir)
         .where(delivered & present("order_id", "created_ts", "updated_ts"))
         .withColumn("processing_days", days_between("created_ts", "updated_ts"))
+        .select("customer_id", "order_id", "channel", "processing_days")
     )
     countries = CUSTOMERS.read(spark, data_dir).select("customer_id", "country_code").distinct()
     histogram = (
-        orders.join(countries, "customer_id")
+        spread_join([orders, countries], "customer_id")
         .groupBy("country_code", "channel", "processing_days")
         .agg(F.count_distinct("order_id").alias("order_cnt"))
     )

@@ -9,9 +9,10 @@ from tallyhouse.operators.incremental import changed_since
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import Ordered, row_number
 from tallyhouse.operators.salting import HOT_KEY_ROWS_SETTING, find_hot_keys, salted_join
+from tallyhouse.plans.audits.diagnosis import gross_fault_scenarios
 from tallyhouse.plans.audits.gross import gross_counts
 from tallyhouse.plans.consistency.comparison import reconcile_rows
-from tallyhouse.plans.loads.marts import build_fact
+from tallyhouse.plans.loads.marts import build_fact, build_sales, paid_lines
 from tallyhouse.plans.reports.revenue import top_products
 from tallyhouse.sources.inputs import ORDERS, read_feeds, read_stored_fact
 from tests.support import executed_plan, settings
@@ -87,6 +88,21 @@ def test_the_fact_shuffles_each_feed_once_and_only_the_orders_again(spark, data_
     assert not re.search("Python|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize(("job", "column_cnt"), [(gross_fault_scenarios, 7), (paid_lines, 10)])
+def test_salting_reads_no_further_columns(spark, data_dir, job, column_cnt):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 8}):
+        plan = executed_plan(job(spark, data_dir))
+    assert "_salt" in plan
+    assert len(",".join(re.findall(r"FileScan parquet \[(.*?)\]", plan)).split(",")) == column_cnt
+
+
+def test_the_sales_summary_takes_seven_shuffles_with_the_guest_account_split(spark, data_dir):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 50}):
+        plan = executed_plan(build_sales(read_feeds(spark, data_dir)))
+    assert re.search(r"hashpartitioning\(customer_id#\w+, _salt", plan)
+    assert plan.count("Exchange ") == 7
+
+
 def test_reconciliation_takes_one_shuffle_and_splits_each_line_once(spark, data_dir):
     plan = executed_plan(reconcile_rows(spark, data_dir))
     assert (plan.count("Exchange "), plan.count("split(")) == (1, 1)
