@@ -1,4 +1,4 @@
-"""The command line: run a batch or some of its steps, run any single job, or list the jobs."""
+"""The command line: run batches and single jobs, and query or look after a warehouse."""
 
 from __future__ import annotations
 
@@ -12,16 +12,24 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse import plans, streaming
 from tallyhouse.batch import UNNUMBERED, Batch
 from tallyhouse.functions.money import FLAT_GROSS, GENERAL_FAULT, US_FAULT
+from tallyhouse.plans.audits.gross import GROSS_CHECK
+from tallyhouse.plans.audits.sums import SUM_CHECK
 from tallyhouse.plans.runs.batches import FULL_RUN, Step, process_batch, storage_report
-from tallyhouse.session import build_session
+from tallyhouse.plans.runs.catalog import run_sql
+from tallyhouse.plans.upkeep.balances import balance_marts, reconcile_fact
+from tallyhouse.plans.upkeep.erasure import erase_customers
+from tallyhouse.plans.upkeep.rebuild import current_sources, rebuild_tables
+from tallyhouse.session import build_session, one_row
 from tallyhouse.sources.inputs import read_catalog_feeds, read_feeds
 from tallyhouse.sources.tables import Warehouse
 
 GROSS_RULES = {"flat": FLAT_GROSS, "us-fault": US_FAULT, "general-fault": GENERAL_FAULT}
+CHECK_NAMES = {"gross": GROSS_CHECK, "sum": SUM_CHECK}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -29,6 +37,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if found.name.endswith(".sql"):
+                continue
             module = importlib.import_module(found.name)
             jobs.update(inspect.getmembers(module, lambda value: _is_job(value, module.__name__)))
     return jobs
@@ -51,28 +61,42 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
-    batch = commands.add_parser("batch", help="stage, load and audit one batch")
-    batch.set_defaults(command=_run_batch)
+    def on_warehouse(name: str, run: Callable, description: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=description)
+        command.set_defaults(command=run)
+        command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+        return command
+
+    batch = on_warehouse("batch", _run_batch, "stage, load and audit one batch")
     source = batch.add_mutually_exclusive_group()
     source.add_argument("--input", help="folder of the four feeds; only the stage step needs them")
     source.add_argument("--namespace", help="catalog namespace of the four feeds")
-    batch.add_argument("--warehouse", required=True, help="folder of the stored tables")
     batch.add_argument("--steps", nargs="+", choices=[step.value for step in Step])
+    batch.add_argument("--checks", nargs="+", choices=CHECK_NAMES, help="default: both")
 
     job = commands.add_parser("job", help="run one job")
     job.set_defaults(command=_run_job)
     job.add_argument("name", help="a name from the list")
     job.add_argument("--input", required=True, help="folder of the input tables")
     job.add_argument("--warehouse", help="folder of the stored tables; default: a new one")
-    job.add_argument("--output", help="new folder for the result as Parquet; default: show it")
-
-    superseded = commands.add_parser("superseded", help="list old table folders that may expire")
-    superseded.set_defaults(command=_list_superseded)
-    superseded.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
+    sql = on_warehouse("sql", _run_sql, "query the stored tables by name")
+    sql.add_argument("query")
+    reconcile = on_warehouse("reconcile", _reconcile, "compare the fact with the staged tables")
+    balance = on_warehouse("balance", _balance, "compare the sales table with the fact")
+    rebuild = on_warehouse("rebuild", _rebuild, "rebuild incremental tables from scratch")
+    rebuild.add_argument("--input", help="folder of the feeds; only staged tables need them")
+    rebuild.add_argument("--tables", nargs="+", help="default: the staged tables and both marts")
+    erase = on_warehouse("erase", _erase, "erase customers' names and email addresses")
+    erase.add_argument("customer_ids", nargs="+", type=int)
+    on_warehouse("superseded", _list_superseded, "list old table files that may expire")
+
+    for command in (job, sql, reconcile, balance):
+        command.add_argument("--output", help="new folder for the result; default: show it")
     for command in (batch, job):
         command.add_argument("--etl-nr", type=int, help="batch number")
         command.add_argument("--run-date", type=date.fromisoformat, help="business date of the run")
+    for command in (batch, job, rebuild):
         command.add_argument("--gross-rule", choices=GROSS_RULES, help="how gross is computed")
     return parser
 
@@ -88,8 +112,8 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 
 def _list_superseded(options: argparse.Namespace) -> None:
-    for folder in Warehouse(build_session(), options.warehouse).superseded():
-        print(folder)
+    for path in _warehouse(options).superseded():
+        print(path)
 
 
 def _run_batch(options: argparse.Namespace) -> None:
@@ -103,7 +127,8 @@ def _run_batch(options: argparse.Namespace) -> None:
         sources = read_feeds(spark, options.input)
     elif options.namespace:
         sources = read_catalog_feeds(spark, options.namespace)
-    process_batch(sources, warehouse, batch, GROSS_RULES[options.gross_rule or "flat"], steps)
+    rule, checks = GROSS_RULES[options.gross_rule or "flat"], options.checks or CHECK_NAMES
+    process_batch(sources, warehouse, batch, rule, steps, [CHECK_NAMES[name] for name in checks])
     storage_report(warehouse, batch).show(truncate=False)
 
 
@@ -121,7 +146,42 @@ def _run_job(options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value is not None}
     if unused := sorted(arguments.keys() - accepted.keys()):
         raise SystemExit(f"{options.name} takes no {', '.join(unused)}")
-    result = job(build_session(), options.input, **arguments)
+    _deliver(job(build_session(), options.input, **arguments), options)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    _deliver(run_sql(_warehouse(options), options.query), options)
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    _deliver(reconcile_fact(_warehouse(options)), options)
+
+
+def _balance(options: argparse.Namespace) -> None:
+    _deliver(balance_marts(_warehouse(options)), options)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    sources = current_sources(warehouse.spark, options.input) if options.input else None
+    rule = GROSS_RULES[options.gross_rule or "flat"]
+    rebuild_tables(warehouse, sources, options.tables, rule).show(truncate=False)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    listed = one_row(warehouse.spark, ids=options.customer_ids)
+    accounts = listed.select(F.explode(F.col("ids").cast("array<long>")).alias("customer_id"))
+    if old_versions := erase_customers(warehouse, accounts):
+        print(*old_versions, sep="\n")
+        raise SystemExit("the erasure is complete only once the old files listed above are deleted")
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
