@@ -37,6 +37,9 @@ from tallyhouse.llm.findings import (
 # The characters of hex, base64 and URL-safe keys.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
+_BASE32 = string.ascii_uppercase + "234567"
+# Characters whose runs draw lines or stand in for a value.
+_FILLERS = "-_/+xXA0"
 _TOKEN_BYTES = byte_class(ALPHABET.encode())
 # State 0 is the start of a token, and any character outside the alphabet.
 _STATES = bytes(ALPHABET.find(chr(value)) + 1 for value in range(256))
@@ -87,8 +90,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Make training rows (``sample``, ``is_random``) from at most ``max_documents`` texts.
 
     The texts with the least hashes are taken, less any secret of a known form. Their words are
-    ordinary, and so are the identifiers that join neighbouring words in the usual styles. The
-    random strings are digests of the same words, in the encodings that keys are written in.
+    ordinary, and so are dates, fillers and the identifiers that join neighbouring words in the
+    usual styles. The random strings are digests of the words, in the encodings of keys.
     """
     texts = docs.select(text_column().alias("text")).where(F.col("text") != "")
     chosen = texts.withColumn("rank", F.xxhash64("text")).orderBy("rank").limit(max_documents)
@@ -107,9 +110,12 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
         F.concat_ws("-", a, b),
         F.concat_ws("/", a, b),
         F.concat(a, F.pmod(F.hash(a, b), 100).cast("string"), F.lit("_"), b),
+        F.concat_ws("/", a, F.date_from_unix_date(F.pmod(F.hash(a, b), 25_000))),
+        F.repeat(F.substring(F.lit(_FILLERS), F.pmod(F.hash(a, b), len(_FILLERS)) + 1, 1), 8),
     )
     base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
     base62 = F.translate(base64, "+/", "")
+    base32 = F.translate(base64, ALPHABET[:64], 2 * _BASE32)
     encodings = F.array(
         digest,
         F.upper(digest),
@@ -117,6 +123,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
         F.translate(base64, "+/", "-_"),
         F.upper(base62),
         F.lower(base62),
+        base32,
+        F.lower(base32),
     )
     identifier, key = (F.get(f, F.pmod(F.hash(digest), F.size(f))) for f in (styles, encodings))
     labelled = (F.col("a"), False), (identifier, False), (key, True)
