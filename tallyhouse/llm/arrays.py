@@ -155,7 +155,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range. Those of up to 16 bytes, most words, take no Python call."""
+    """A 64-bit hash of each byte range. Those of up to 16 bytes take no Python call."""
     sizes, integers = ends - starts, integers_at(raw, 8)
     hashes = combine(mix(integers[starts] & _LOW_BYTES[np.minimum(sizes, 8)]), sizes)
     medium = np.flatnonzero((sizes > 8) & (sizes <= 16))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import CONTINUATION_BYTES, TextBlock, hash_spans, in_blocks, mix
 from tallyhouse.llm.corpus import DOC_KEY, keyed_texts
 from tallyhouse.llm.spans import copied_spans, cut_out, first_occurrences, merged_spans, recurring
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import working_copies
 
 # The hash is shifted by one bit per byte, so its 16 bits remember the last 16 bytes.
 _HASH_BITS = 16
@@ -54,11 +54,12 @@ def remove_repeated_chunks(
     share an id are ordered by their hash. Rows that repeat both id and text tie for first place and
     get the same result. No documents give no rows.
     """
-    chunks = recurring(materialize(content_defined_chunks(docs, sizes), "chunks"), "digest")
-    copies = copied_spans(chunks, first_occurrences(chunks, ["digest"]), ["digest"], keep_first)
     long_runs = F.filter("spans", lambda span: span.end - span.start >= min_run_bytes)
-    removals = merged_spans(copies).withColumn("spans", long_runs)
-    return cut_out(docs, removals.where(F.size("spans") > 0))
+    with working_copies(docs.sparkSession, "chunks") as store:
+        chunks = recurring(store(content_defined_chunks(docs, sizes)), "digest", store)
+        copies = copied_spans(chunks, first_occurrences(chunks, ["digest"]), ["digest"], keep_first)
+        removals = merged_spans(copies).withColumn("spans", long_runs)
+        return cut_out(docs, removals.where(F.size("spans") > 0))
 
 
 def content_defined_chunks(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) -> DataFrame:

@@ -41,7 +41,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """The ``DOC_KEY`` of each document, and all its columns out of the way in the struct ``row``."""
+    """The ``DOC_KEY`` of each document, and all its own columns in the struct ``row``."""
     return keyed(docs, F.struct("*").alias("row"))
 
 

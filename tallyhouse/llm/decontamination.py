@@ -31,7 +31,7 @@ from tallyhouse.llm.corpus import DOC_KEY, keyed, keyed_rows, keyed_texts, text_
 from tallyhouse.llm.screening import excluding
 from tallyhouse.llm.spans import merged_spans, no_spans, total_length
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, working_copies
 
 # Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case.
 _WORD_BYTES = byte_class([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)])
@@ -40,7 +40,7 @@ _MOST_FILTER_BYTES = 1 << 23
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as an occurrence: ``window_words`` of an item, with ``max_changed_words`` replaced.
+    """An occurrence is ``window_words`` of an item, with up to ``max_changed_words`` replaced.
 
     An item with fewer words is one window, and must occur unchanged. ``shingle_words`` only
     steers the search.
@@ -97,18 +97,23 @@ def drop_contaminated(
 def _occurrences(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Every verified occurrence: the ``DOC_KEY``, ``start``, ``end`` and ``item_id``."""
     texts = keyed_texts(docs)
-    windows = materialize(_windows(benchmark, overlap), "benchmark-windows")
-    prefixes = materialize(_prefixes(windows, texts, overlap), "window-prefixes")
-    candidates = _postings(texts, _TokenFilter.of(prefixes), overlap).join(prefixes, "token")
+    with working_copies(docs.sparkSession, "benchmark") as store:
+        windows = store(_windows(benchmark, overlap))
+        prefixes = store(_prefixes(windows, texts, overlap))
+        candidates = _postings(texts, _TokenFilter.of(prefixes), overlap).join(prefixes, "token")
+        hits = _verified(candidates, overlap).join(windows, "window").drop("window")
+        return materialize(hits, "benchmark-hits")
 
+
+def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
+    """Keep the candidates whose window fits in the document at its place, and matches there."""
     size, first = F.size("window"), F.col("lead") - F.col("offset")
     fits = (first >= 0) & (first + size <= F.size("context"))
     changes = F.zip_with(F.slice("context", first + 1, size), "window", lambda a, b: a != b)
     allowed = F.when(size == overlap.window_words, overlap.max_changed_words).otherwise(0)
-    verified = candidates.where(F.when(fits, F.size(F.array_remove(changes, False)) <= allowed))
+    matches = candidates.where(F.when(fits, F.size(F.array_remove(changes, False)) <= allowed))
     start = F.col("position") - F.col("offset")
-    hits = verified.select(*DOC_KEY, start.alias("start"), (start + size).alias("end"), "window")
-    return materialize(hits.join(windows, "window").drop("window"), "benchmark-hits")
+    return matches.select(*DOC_KEY, start.alias("start"), (start + size).alias("end"), "window")
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:

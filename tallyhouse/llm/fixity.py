@@ -97,7 +97,8 @@ def differing_leaves(levels: list[DataFrame]) -> DataFrame:
     for nodes in reversed(levels):
         if differing is not None:
             parents = differing.select("archive", F.col("node").alias("parent"))
-            nodes = nodes.withColumn("parent", _parent()).join(parents, parents.columns, "left_semi")
+            children = nodes.withColumn("parent", _parent())
+            nodes = children.join(parents, parents.columns, "left_semi")
         compared = nodes.groupBy("archive", "node", "offset", "length").agg(
             F.map_from_entries(F.collect_list(F.struct("replica", "digest"))).alias("digests")
         )

@@ -39,7 +39,7 @@ class State(NamedTuple):
 
 
 class Transfer(NamedTuple):
-    """The best weight, up to a constant, from each state that enters a chunk to each that leaves."""
+    """A chunk's best weight, up to a constant, from each entering to each leaving state."""
 
     entries: list[State]
     exits: list[State]
@@ -112,13 +112,14 @@ class Lattice:
 
         table, size = self._pieces_at(codes, np.array([len(codes)])), len(codes)
         entries = self._states(table, start) if start else [State(NO_PIECE, 0, 0)]
-        exits = self._states(table, end - skipped) if end < len(text) else [State(NO_PIECE, size, size)]
+        is_last = end == len(text)
+        exits = [State(NO_PIECE, size, size)] if is_last else self._states(table, end - skipped)
         entering, _, resumes = np.array(entries).T
         leaving, stops, _ = np.array(exits).T
         best = self._forward(table, resumes, size - resumes, entering)
         at = best.offsets[:-1, None] + stops - resumes[:, None]
         weights = best.weights[at]
-        if end < len(text):
+        if not is_last:
             steps = self._step_weights(best.last[at].ravel(), np.tile(leaving, len(entries)))
             weights += steps.reshape(weights.shape)
         moved = [State(piece, begin + skipped, stop + skipped) for piece, begin, stop in exits]

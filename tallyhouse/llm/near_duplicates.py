@@ -31,7 +31,7 @@ from tallyhouse.llm.screening import excluding, matching
 from tallyhouse.llm.set_join import least_overlap, linked_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Store, materialize, working_copies
 
 # The screen looks at this many times the share of its shingles that a linked text can have alone.
 _SCREEN_MARGIN = 1.5
@@ -62,20 +62,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     any other, and ``component_id`` is null only if its whole class has none. No documents give no
     rows.
     """
-    rows = materialize(keyed(docs), "document-keys")
-    classes = lookup(rows, _text_classes(docs, rows, similarity), ["text_hash"])
     component = F.when(F.col("n_links") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
-    return classes.select("doc_id", "n_shingles", component.alias("component_id"), "n_links")
+    with working_copies(docs.sparkSession, "near-duplicates") as store:
+        rows = store(keyed(docs))
+        classes = lookup(rows, _text_classes(docs, rows, similarity, store), ["text_hash"])
+        classes = classes.select("doc_id", "n_shingles", component.alias("component_id"), "n_links")
+        return materialize(classes, "near-duplicate-classes")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_classes``, with all its columns.
 
-    It is the one with the smallest id. Ties go to the smaller hash of the text, and then of the row.
+    It is the one with the smallest id. Ties go to the smaller hash of the text, then of the row.
     """
-    classes = _text_classes(docs, materialize(keyed(docs), "document-keys"), similarity)
-    linked = classes.where(F.col("n_links") > 0).select("text_hash", "first")
-    linked = materialize(linked, "linked-texts")
+    with working_copies(docs.sparkSession, "near-duplicates") as store:
+        linked = _text_classes(docs, keyed(docs), similarity, store).where(F.col("n_links") > 0)
+        linked = materialize(linked.select("text_hash", "first"), "linked-texts")
     firsts = linked.where(F.col("text_hash") == F.col("first.text_hash")).select("first.*")
     rows = keyed_rows(docs)
     kept = matching(rows, firsts, DOC_KEY).groupBy(*DOC_KEY)
@@ -83,23 +85,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return excluding(rows, linked.drop("first"), ["text_hash"]).unionByName(kept).select("row.*")
 
 
-def _text_classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _text_classes(
+    docs: DataFrame, rows: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """Per distinct text: ``n_shingles``, ``n_links``, and the ``first`` document of its class."""
     texts = rows.groupBy("text_hash").agg(
         F.count("*").alias("copies"), F.min(corpus_order()).alias("first")
     )
-    texts = materialize(texts.join(_screened(docs, similarity), "text_hash"), "texts")
+    texts = store(texts.join(_screened(docs, similarity), "text_hash"))
     originals = texts.where("may_link").select("first.doc_id", "text_hash")
-    shingled = _with_tokens(matching(keyed_texts(docs), originals, DOC_KEY), similarity)
-    shingled = materialize(shingled, "shingle-sets")
+    shingled = store(_with_tokens(matching(keyed_texts(docs), originals, DOC_KEY), similarity))
 
     members = texts.join(shingled.select("text_hash", "set_id").distinct(), "text_hash")
     sets = members.groupBy("set_id").agg(
         F.sum("copies").alias("copies"), F.min("first").alias("first")
     )
-    sets = materialize(sets, "sets")
     tokens = shingled.select("set_id", "tokens").dropDuplicates(["set_id"])
-    classes = _set_classes(sets, tokens, similarity)
+    classes = _set_classes(store(sets), tokens, similarity, store)
 
     joined = lookup(members.select("text_hash", "n_shingles", "set_id"), classes, ["set_id"])
     among_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
@@ -108,18 +110,16 @@ def _text_classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> D
     return joined.select(columns).unionByName(alone.select(columns))
 
 
-def _set_classes(sets: DataFrame, tokens: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct set: ``n_links`` of each of its rows, and the ``first`` document of its class."""
-    links = linked_sets(
-        tokens.join(sets.drop("first"), "set_id"),
-        similarity.threshold,
-        similarity.cell_sets,
-        similarity.small_up_to,
-    )
-    links = materialize(links, "links")
+def _set_classes(
+    sets: DataFrame, tokens: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Per distinct set: ``n_links`` of each of its rows, and its class's ``first`` document."""
+    weighted = tokens.join(sets.drop("first"), "set_id")
+    division = similarity.cell_sets, similarity.small_up_to
+    links = store(linked_sets(weighted, similarity.threshold, store, *division))
     # Each set goes with its least root, so only the roots are left for the distributed search.
     linked = links.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("links").alias("links"))
-    bridges = links.join(linked, "set_id").select(F.col("root").alias("a"), F.col("node").alias("b"))
+    bridges = links.join(linked, "set_id").select("root", "node").toDF("a", "b")
     linked = lookup(linked, connected_components(bridges), ["node"], "left")
     labelled = sets.join(linked, "set_id", "left").select(
         "set_id",
@@ -127,7 +127,7 @@ def _set_classes(sets: DataFrame, tokens: DataFrame, similarity: Similarity) ->
         F.coalesce("component", "node", "set_id").alias("label"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    labelled = materialize(labelled, "labelled-sets")
+    labelled = store(labelled)
     firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
     return lookup(labelled.drop("first"), firsts, ["label"]).drop("label")
 

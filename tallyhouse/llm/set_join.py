@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_lists, owners_of, run_starts
 from tallyhouse.llm.screening import matching
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.sources.scratch import Store
 
 _SUBSET_SIZE = 2
 # Tokens in fewer sets than this all count as equally rare, and need no count joined to them.
@@ -37,7 +37,11 @@ _MATRIX_COLUMNS = 4096
 
 
 def linked_sets(
-    sets: DataFrame, threshold: Fraction, cell_sets: int = 512, small_up_to: int | None = None
+    sets: DataFrame,
+    threshold: Fraction,
+    store: Store,
+    cell_sets: int = 512,
+    small_up_to: int | None = None,
 ) -> DataFrame:
     """Join distinct, non-empty ``sets`` (``set_id``, ``copies``, ``tokens``) with themselves.
 
@@ -51,12 +55,13 @@ def linked_sets(
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("the threshold must be above 0.5 and at most 1")
-    prefixes = materialize(rarest_prefixes(sets, threshold), "set-prefixes")
+    prefixes = store(rarest_prefixes(sets, threshold, store))
     if small_up_to is None:
         small_up_to = cheapest_boundary(prefixes)
-    postings = _shared_postings(_postings(prefixes, threshold, small_up_to))
-    members = materialize(_cells(postings, cell_sets), "cells")
-    seats = _seats(members, _meetings(postings, members, threshold), cell_sets)
+    postings = store(_shared_postings(_postings(prefixes, threshold, small_up_to)))
+    members = store(_cells(postings, cell_sets))
+    guests = _meetings(postings, members, threshold).join(members, "cell")
+    seats = _seats(members, store(guests.select("host", "set_id", "places")), cell_sets)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, threshold)
@@ -65,11 +70,11 @@ def linked_sets(
     return tiles.applyInArrow(verify, "set_id long, root long, links long")
 
 
-def rarest_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def rarest_prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Each set's ``size``, its ``prefix``, and the estimated ``entries`` of that prefix's lists."""
     held = sets.select("set_id", F.explode("tokens").alias("token"))
     common = held.groupBy("token").count().where(F.col("count") >= _COMMON_FROM)
-    held = matching(held, materialize(common, "common-tokens"), ["token"])
+    held = matching(held, store(common), ["token"])
     ranked = F.sort_array(F.collect_list(F.struct("count", "token")))
     sets = sets.join(held.groupBy("set_id").agg(ranked.alias("common")), "set_id", "left")
 
@@ -124,7 +129,7 @@ def _postings(prefixes: DataFrame, threshold: Fraction, small_up_to: int) -> Dat
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
     lengths = postings.groupBy("key").agg(F.count("*").alias("length"))
-    return materialize(lookup(postings, lengths.where(F.col("length") > 1), ["key"]), "postings")
+    return lookup(postings, lengths.where(F.col("length") > 1), ["key"])
 
 
 def _cells(postings: DataFrame, cell_sets: int) -> DataFrame:
@@ -157,19 +162,16 @@ def _meetings(postings: DataFrame, members: DataFrame, threshold: Fraction) -> D
     return shared.where(F.col("evidence") >= _SUBSET_SIZE).drop("evidence")
 
 
-def _seats(members: DataFrame, meetings: DataFrame, cell_sets: int) -> DataFrame:
+def _seats(members: DataFrame, guests: DataFrame, cell_sets: int) -> DataFrame:
     """Seat each host cell with its guests, in as many sittings as keep the guests few enough."""
-    guests = materialize(meetings.join(members, "cell").select("host", "set_id", "places"), "guests")
     sittings = guests.groupBy("host").agg(F.ceil(F.sum("places") / cell_sets).alias("sittings"))
     hosts = lookup(members.withColumnRenamed("cell", "host"), sittings, ["host"], "left")
     every_sitting = F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1))
     one_sitting = F.pmod(F.xxhash64("set_id"), "sittings")
-
-    def seat(sets: DataFrame, sitting: Column, is_guest: bool) -> DataFrame:
-        return sets.select("host", sitting.alias("sitting"), "set_id", F.lit(is_guest).alias("guest"))
-
-    seated_guests = seat(lookup(guests, sittings, ["host"]), one_sitting, True)
-    return seat(hosts, every_sitting, False).unionByName(seated_guests)
+    hosts = hosts.withColumn("sitting", every_sitting).withColumn("guest", F.lit(False))
+    guests = lookup(guests, sittings, ["host"])
+    guests = guests.withColumns({"sitting": one_sitting, "guest": F.lit(True)})
+    return union_all([hosts, guests]).select("host", "sitting", "set_id", "guest")
 
 
 def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import DOC_KEY, corpus_order, keyed_texts
 from tallyhouse.llm.screening import matching, screen
 from tallyhouse.operators.joins import lookup, repeated_keys
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Store, materialize
 
 SPAN_COLUMNS = (*DOC_KEY, "start", "end")
 
 
-def recurring(spans: DataFrame, key: str) -> DataFrame:
+def recurring(spans: DataFrame, key: str, store: Store) -> DataFrame:
     """The spans whose ``key`` occurs more than once. Most don't, and they go no further."""
-    repeated = materialize(repeated_keys(spans, key), "repeated-keys")
-    return materialize(matching(spans, repeated, [key]), "recurring-spans")
+    return store(matching(spans, store(repeated_keys(spans, key)), [key]))
 
 
 def first_occurrences(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,8 +51,9 @@ def merged_spans(spans: DataFrame) -> DataFrame:
     # Repeated rows bring the same spans, so one document's spans are bounded by its length.
     marked = spans.select(*SPAN_COLUMNS).distinct().withColumn("gap", F.col("start") > reach)
     runs = marked.withColumn("run", F.count_if("gap").over(earlier)).groupBy(*DOC_KEY, "run")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return runs.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    runs = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return runs.groupBy(*DOC_KEY).agg(in_order.alias("spans"))
 
 
 def no_spans() -> Column:
@@ -69,6 +69,7 @@ def total_length(spans: Column | str) -> Column:
 def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """Remove the byte ranges that ``merged_spans`` gave from the texts.
 
+    The ranges are stored at once, so whatever they were derived from can then be freed.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans``, the remaining bytes as ``kept``, and
     the same as ``text``, in which U+FFFD stands for what is left of a character that was cut.
     """

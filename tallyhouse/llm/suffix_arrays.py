@@ -13,7 +13,7 @@ _COMPARED_AT_ONCE = 1024
 
 
 class SuffixArray(NamedTuple):
-    """Suffix numbers in sorted ``order``, and the bytes that each ``shares`` with the one before."""
+    """Suffix numbers in sorted ``order``, and the bytes each ``shares`` with the one before."""
 
     order: np.ndarray
     shares: np.ndarray

@@ -43,7 +43,7 @@ from tallyhouse.llm.suffix_arrays import (
     suffix_array,
 )
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Store, working_copies
 
 _SPAN = "doc_id long, text_hash long, start long, end long"
 _STRETCH = f"{_SPAN}, anchor long, bucket long, digest long"
@@ -68,26 +68,27 @@ def remove_repeated_substrings(
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
-    stretches = recurring(materialize(_stretches(docs, min_bytes), "stretches"), "bucket")
     strip_width = _anchor_choices(min_bytes)
     removals, sortable = [], []
-    while True:
-        firsts = materialize(first_occurrences(stretches, _IDENTITY), "first-stretches")
-        removals.append(copied_spans(stretches, firsts, _IDENTITY, keep_first))
-        crowds = firsts.groupBy("bucket").agg(F.count("*").alias("crowd"))
-        rivals = lookup(firsts.drop("copies"), crowds.where(F.col("crowd") > 1), ["bucket"])
-        if "bytes" not in rivals.columns:
-            rivals = _with_bytes(rivals, docs)
-        rivals = materialize(rivals, "rival-stretches")
-        sortable.append(rivals.where(F.col("crowd") <= bucket_limit))
-        crowded = rivals.where(F.col("crowd") > bucket_limit)
-        # At a width of one, a bucket is a single window and all its stretches fold into one.
-        if crowded.isEmpty():
-            break
-        strip_width = math.ceil(strip_width / _STRIPS_PER_DIVISION)
-        stretches = _divided(crowded, strip_width, min_bytes)
-    removals.append(_matched_windows(union_all(sortable), min_bytes, keep_first, bucket_limit))
-    return cut_out(docs, merged_spans(union_all(removals)))
+    with working_copies(docs.sparkSession, "stretches") as store:
+        stretches = recurring(store(_stretches(docs, min_bytes)), "bucket", store)
+        while True:
+            firsts = store(first_occurrences(stretches, _IDENTITY))
+            removals.append(copied_spans(stretches, firsts, _IDENTITY, keep_first))
+            crowds = firsts.groupBy("bucket").agg(F.count("*").alias("crowd"))
+            rivals = lookup(firsts.drop("copies"), crowds.where(F.col("crowd") > 1), ["bucket"])
+            if "bytes" not in rivals.columns:
+                rivals = _with_bytes(rivals, docs, store)
+            rivals = store(rivals)
+            sortable.append(rivals.where(F.col("crowd") <= bucket_limit))
+            crowded = rivals.where(F.col("crowd") > bucket_limit)
+            # At a width of one, a bucket is a single window and all its stretches fold into one.
+            if crowded.isEmpty():
+                break
+            strip_width = math.ceil(strip_width / _STRIPS_PER_DIVISION)
+            stretches = _divided(crowded, strip_width, min_bytes)
+        removals.append(_matched_windows(union_all(sortable), min_bytes, keep_first, bucket_limit))
+        return cut_out(docs, merged_spans(union_all(removals)))
 
 
 def _anchor_choices(min_bytes: int) -> int:
@@ -132,17 +133,18 @@ def _least_ahead(raw: bytes, width: int) -> np.ndarray:
     return ranked.astype(np.uint32)
 
 
-def _with_bytes(stretches: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_bytes(stretches: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
     """Fetch each stretch's ``bytes``. A text crosses the network once, however many it holds."""
     fields = [name for name in stretches.columns if name not in DOC_KEY]
     wanted = stretches.groupBy(*DOC_KEY).agg(F.collect_list(F.struct(*fields)).alias("wanted"))
-    texts = matching(keyed_texts(docs), materialize(wanted, "wanted-stretches"), DOC_KEY)
+    texts = matching(keyed_texts(docs), store(wanted), DOC_KEY)
 
     def slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
             block, parts = TextBlock.of(batch["text"]), batch["wanted"].flatten()
             rows = owners_of(offsets_of(batch["wanted"].value_lengths().to_numpy()))
-            starts, ends = (parts.field(n).to_numpy() + block.offsets[rows] for n in ("start", "end"))
+            starts = block.offsets[rows] + parts.field("start").to_numpy()
+            ends = block.offsets[rows] + parts.field("end").to_numpy()
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(rows) for name in DOC_KEY},

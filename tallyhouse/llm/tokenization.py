@@ -68,7 +68,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
         padded = pa.array([vocabulary.adds_space and p[0] == WORD_MARK for p in vocabulary.pieces])
         for batch in batches:
-            parts = (batch.slice(i, _DECODED_AT_ONCE) for i in range(0, len(batch), _DECODED_AT_ONCE))
+            starts = range(0, len(batch), _DECODED_AT_ONCE)
+            parts = (batch.slice(start, _DECODED_AT_ONCE) for start in starts)
             yield pa.concat_arrays([_decode_lists(part, surfaces, padded) for part in parts])
 
     return decoded(ids)
@@ -79,9 +80,8 @@ def _scan(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFra
         partial(_cut, vocabulary, chunk_chars), f"{_CHUNK}, text string, start long, end long"
     )
     # This spreads the chunks over the cluster, and folds the chunks of repeated rows.
-    chunks = chunks.groupBy("document", "number").agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("text", "start", "end"))
-    )
+    contents = (F.first(name).alias(name) for name in ("text", "start", "end"))
+    chunks = chunks.groupBy("document", "number").agg(F.count("*").alias("copies"), *contents)
     matrices = chunks.mapInArrow(
         partial(_transfer_matrices, vocabulary),
         f"{_CHUNK}, entries {_STATES}, exits {_STATES}, weights array<double>",
@@ -116,7 +116,7 @@ def _trace_whole(
 def _cut(
     vocabulary: Vocabulary, chunk_chars: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut normalized texts into even chunks, from ``start`` to ``end`` of a slightly longer text."""
+    """Cut normalized texts into even chunks, each ``text[start:end]`` with a margin around."""
     normalize, margin = _normalizer(vocabulary), vocabulary.longest_piece
     for batch in batches:
         for document, value in zip(batch["document"], batch["text"]):
@@ -128,7 +128,7 @@ def _cut(
                 {
                     "document": pa.repeat(document, count),
                     "number": np.arange(count),
-                    "text": [text[origin : end + margin] for origin, end in zip(origins, edges[1:])],
+                    "text": [text[a : b + margin] for a, b in zip(origins, edges[1:])],
                     "start": edges[:-1] - origins,
                     "end": edges[1:] - origins,
                 }
@@ -155,7 +155,7 @@ def _transfer_matrices(
 
 
 def _route(chunks: pa.Table) -> pa.Table:
-    """Tell each chunk of a document to trace from ``first`` to ``last``, after the piece ``before``."""
+    """Tell each chunk to trace from ``first`` to ``last``, following the piece ``before``."""
     chunks = chunks.sort_by("number")
     entries, exits, weights = (chunks[n].to_pylist() for n in ("entries", "exits", "weights"))
     matrices = [np.reshape(flat, (len(states), -1)) for flat, states in zip(weights, entries)]
@@ -185,5 +185,6 @@ def _decode_lists(lists: pa.ListArray, surfaces: pa.Array, padded: pa.Array) ->
     ids, offsets = ids.filter(visible), np.searchsorted(rows, np.arange(len(lists) + 1))
     joined = pc.binary_join(list_array(surfaces.take(ids), offsets), pa.scalar(b"", surfaces.type))
     skips = padded.take(ids.take(pa.array(offsets[:-1], mask=np.diff(offsets) == 0))).to_pylist()
-    texts = [raw[bool(skip) :].decode(errors="replace") for raw, skip in zip(joined.to_pylist(), skips)]
+    unpadded = (raw[bool(skip) :] for raw, skip in zip(joined.to_pylist(), skips))
+    texts = [raw.decode(errors="replace") for raw in unpadded]
     return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)

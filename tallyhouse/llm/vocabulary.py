@@ -69,8 +69,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     """
     serialized = Path(path or default_model_path()).read_bytes()
     model = ModelProto.FromString(serialized)
-    trainer = model.trainer_spec
-    if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not trainer.byte_fallback:
+    trainer, supported = model.trainer_spec, (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
+    if trainer.model_type not in supported or not trainer.byte_fallback:
         raise ValueError("only unigram and BPE models with byte fallback are supported")
     if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces):
         raise ValueError("models with user-defined or unused pieces are not supported")

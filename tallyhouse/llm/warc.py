@@ -11,7 +11,7 @@ import base64
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -102,7 +102,9 @@ def open_archive(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def map_rows(rows: DataFrame, transform, schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
     """Pass each partition through a generator of dicts, in small Arrow batches."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -124,8 +126,8 @@ def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
     """A record with the fields that have a value, followed by the block's digest and length."""
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
     fields = {**fields, "WARC-Block-Digest": f"sha1:{digest}", "Content-Length": str(len(block))}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def parse_record(content: bytes) -> Record:
@@ -149,8 +151,8 @@ def _write_archive(uri: str, pages: Iterable[dict], date: str) -> Iterator[dict]
         for number, page in enumerate(pages):
             record = _response(page, f"{name}/{number}", date)
             member = zlib.compress(record, level=1, wbits=_GZIP)
-            digest = hashlib.sha256(member).digest()
-            yield {**page, "number": number, "offset": file.tell(), "length": len(member), "sha256": digest}
+            place = {"number": number, "offset": file.tell(), "length": len(member)}
+            yield {**page, **place, "sha256": hashlib.sha256(member).digest()}
             file.write(member)
     file_system.move(unfinished, path)
 
