@@ -81,4 +81,7 @@ def _personal_tables(warehouse: Warehouse) -> list[Table]:
 
 def _erase_from(table: Table, accounts: DataFrame) -> None:
     blanks = {name: F.lit(None) for name in PERSONAL_COLUMNS if name in table.schema.names}
-    table.merge(with_keys_in(table.read(), accounts, table.keys).withColumns(blanks))
+    stored = table.read()
+    named = with_keys_in(stored.where(present(F.coalesce(*blanks))), accounts, table.keys)
+    if not named.isEmpty():
+        table.merge(with_keys_in(stored, accounts, table.keys).withColumns(blanks))
