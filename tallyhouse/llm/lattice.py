@@ -1,16 +1,14 @@
 """The lattice of a SentencePiece vocabulary over a text, and best paths in the max-plus semiring.
 
 For a unigram model a piece weighs its score, and the best path is the Viterbi path. For a BPE model
-a piece weighs 0 if merging it with the piece before gives those two back, and minus infinity if
-not. Exactly one path is then finite, and it is the one that greedy merging finds (compare Berglund
-and van der Merwe, "Formalizing BPE Tokenization", 2023).
+a piece weighs 0 if the merge rules let it follow the piece before, and minus infinity if not.
+Exactly one path is then finite, and it is the one that greedy merging finds.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,11 +17,9 @@ import pandas as pd
 import pyarrow as pa
 
 from tallyhouse.llm.arrays import offsets_of, ranges
+from tallyhouse.llm.merges import NO_PIECE, Neighbours
 from tallyhouse.llm.vocabulary import Vocabulary
 
-# Stands before the first piece of a text, and after its last.
-NO_PIECE = -1
-
 _CODE_BITS = sys.maxunicode.bit_length()
 _PAIR_BITS = 20
 # A lone surrogate is in no text and no piece.
@@ -67,7 +63,7 @@ class Lattice:
         self._edges = pd.Index(vocabulary.trie.parents << _CODE_BITS | vocabulary.trie.codes)
         self._joined = np.zeros(1 << _PAIR_BITS, np.bool_)
         self._joined[_pair_slots(*vocabulary.trie.neighbours())] = True
-        self._survives: Callable[[int], bool] = lru_cache(1 << 18)(self._survives_merging)
+        self._neighbours = vocabulary.merge_rules and Neighbours(vocabulary.merge_rules)
 
     def best_paths(
         self, texts: Sequence[str], before: Sequence[int]
@@ -101,10 +97,10 @@ class Lattice:
         The text must go on for the length of the longest piece on either side, unless the document
         starts or ends there.
         """
-        codes, reach = code_points(text), self._vocabulary.longest_piece
+        codes = code_points(text)
         # What lies between two breaks adds the same to every path, and can be left out.
         inner = np.flatnonzero(self._breaks(codes))
-        inner = inner[(inner >= start + reach) & (inner <= end - reach)]
+        inner = inner[(inner >= start) & (inner < end)]
         skipped = 0
         if len(inner) > 1:
             skipped = int(inner[-1] - inner[0] - 1)
@@ -116,7 +112,9 @@ class Lattice:
         exits = [State(NO_PIECE, size, size)] if is_last else self._states(table, end - skipped)
         entering, _, resumes = np.array(entries).T
         leaving, stops, _ = np.array(exits).T
-        best = self._forward(table, resumes, size - resumes, entering)
+        # Paths are needed only up to the last place where a leaving piece starts.
+        table[np.indices(table.shape).sum(axis=0) >= stops.max()] = NO_PIECE
+        best = self._forward(table, resumes, stops.max() - resumes, entering)
         at = best.offsets[:-1, None] + stops - resumes[:, None]
         weights = best.weights[at]
         if not is_last:
@@ -150,7 +148,7 @@ class Lattice:
     @staticmethod
     def _states(table: np.ndarray, edge: int) -> list[State]:
         """The pieces that cover the character before ``edge``."""
-        first = edge - table.shape[1]
+        first = max(edge - table.shape[1], 0)
         return [
             State(int(table[first + row, depth]), first + row, first + row + depth + 1)
             for row, depth in np.argwhere(table[first:edge] != NO_PIECE).tolist()
@@ -164,15 +162,15 @@ class Lattice:
         offsets = offsets_of(sizes + 1)
         weights, last = np.full(offsets[-1], -np.inf), np.full(offsets[-1], NO_PIECE)
         weights[offsets[:-1]], last[offsets[:-1]] = 0, before
-        running = np.arange(len(sizes))
+        running, longest = np.arange(len(sizes)), table.shape[1]
         for step in range(sizes.max(initial=0)):
             running = running[sizes[running] > step]
-            offered = table[starts[running] + step].ravel()
+            offered = table.take(starts[running] + step, axis=0).ravel()
             edges = np.flatnonzero(offered != NO_PIECE)
-            rows, depths = np.divmod(edges, table.shape[1])
+            rows = edges // longest
             pieces, sources = offered[edges], (offsets[running] + step)[rows]
             reached = weights[sources] + self._step_weights(last[sources], pieces)
-            targets = sources + depths + 1
+            targets = sources + (edges - rows * longest) + 1
             better = np.flatnonzero(reached > weights[targets])
             weights[targets[better]], last[targets[better]] = reached[better], pieces[better]
         return _Prefixes(weights, last, offsets)
@@ -206,24 +204,9 @@ class Lattice:
         return ids, counts
 
     def _step_weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        if not self._vocabulary.is_bpe:
+        if self._neighbours is None:
             return self._vocabulary.scores[pieces]
-        kinds, pairs = pd.factorize(previous << 32 | pieces)
-        allowed = np.fromiter(map(self._survives, pairs.tolist()), np.bool_, len(pairs))
-        return np.where(allowed, 0.0, -np.inf)[kinds]
-
-    def _survives_merging(self, pair: int) -> bool:
-        vocabulary = self._vocabulary
-        ids = (i for i in divmod(pair, 1 << 32) if i not in (NO_PIECE, vocabulary.unknown))
-        expected = [vocabulary.pieces[i] for i in ids]
-        symbols, priority = list("".join(expected)), vocabulary.merge_priorities.get
-        while len(symbols) > 1:
-            offers = [priority(left + right, -np.inf) for left, right in pairwise(symbols)]
-            at = offers.index(max(offers))
-            if offers[at] == -np.inf:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == expected
+        return np.where(self._neighbours.allowed(previous, pieces), 0.0, -np.inf)
 
 
 def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -22,14 +22,15 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.arrays import in_blocks, list_array
 from tallyhouse.llm.corpus import DOC_KEY, keyed_texts
-from tallyhouse.llm.lattice import NO_PIECE, Lattice, best_states
-from tallyhouse.llm.vocabulary import WORD_MARK, Vocabulary
+from tallyhouse.llm.lattice import Lattice, best_states
+from tallyhouse.llm.merges import NO_PIECE
+from tallyhouse.llm.vocabulary import Vocabulary
 
 _DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 _CHUNK = f"{_DOCUMENT}, number long"
 _STATES = "array<array<long>>"
 # Larger blocks repeat more words, and each distinct word of a block is solved once.
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 _DECODED_AT_ONCE = 256
 
 
@@ -64,13 +65,9 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
-        padded = pa.array([vocabulary.adds_space and p[0] == WORD_MARK for p in vocabulary.pieces])
-        for batch in batches:
-            starts = range(0, len(batch), _DECODED_AT_ONCE)
-            parts = (batch.slice(start, _DECODED_AT_ONCE) for start in starts)
-            yield pa.concat_arrays([_decode_lists(part, surfaces, padded) for part in parts])
+    def decoded(lists: pa.Array) -> pa.Array:
+        parts = (lists.slice(i, _DECODED_AT_ONCE) for i in range(0, len(lists), _DECODED_AT_ONCE))
+        return pa.concat_arrays([_decode_lists(part, vocabulary) for part in parts])
 
     return decoded(ids)
 
@@ -177,9 +174,9 @@ def _trace_chunks(
         yield batch.select(["document", "number", "copies"]).append_column("ids", ids)
 
 
-def _decode_lists(lists: pa.ListArray, surfaces: pa.Array, padded: pa.Array) -> pa.Array:
+def _decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     """Join the ids' bytes, less the space that normalization put before the first visible piece."""
-    ids = lists.flatten()
+    ids, surfaces, padded = lists.flatten(), vocabulary.surfaces, vocabulary.padded
     visible = pc.fill_null(pc.greater(pc.binary_length(surfaces).take(ids), 0), False)
     rows = pc.list_parent_indices(lists).filter(visible).to_numpy()
     ids, offsets = ids.filter(visible), np.searchsorted(rows, np.arange(len(lists) + 1))

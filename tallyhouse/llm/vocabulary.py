@@ -7,10 +7,12 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-WORD_MARK = "▁"
+from tallyhouse.llm.merges import MergeRules
 
+_WORD_MARK = "▁"
 _Piece = ModelProto.SentencePiece
 # How far below the least likely piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
@@ -41,16 +43,18 @@ class Trie(NamedTuple):
 
 
 class Vocabulary(NamedTuple):
-    """A unigram or BPE model. Lists and arrays are indexed by id, and ``byte_ids`` by byte."""
+    """A BPE model, or a unigram model if it has no ``merge_rules``.
+
+    ``byte_ids`` is indexed by byte, and the other arrays by id. ``surfaces`` holds the bytes that
+    an id decodes to, and ``padded`` whether, as a text's first, they start with an added space.
+    """
 
     serialized: bytes
-    is_bpe: bool
-    adds_space: bool
-    pieces: list[str]
-    surfaces: list[bytes]
+    surfaces: pa.Array
+    padded: pa.Array
     lengths: np.ndarray
     scores: np.ndarray
-    merge_priorities: dict[str, float]
+    merge_rules: MergeRules | None
     unknown: int
     byte_ids: np.ndarray
     trie: Trie
@@ -78,18 +82,16 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == _Piece.NORMAL}
     pieces = [piece.piece for piece in model.pieces]
     scores = np.array([piece.score for piece in model.pieces])
-    priorities = {piece: float(scores[i]) for piece, i in ids.items()}
     unknown = next(i for i, piece in enumerate(model.pieces) if piece.type == _Piece.UNKNOWN)
-    scores[unknown] = min(priorities.values()) - _UNKNOWN_PENALTY
+    scores[unknown] = scores[list(ids.values())].min() - _UNKNOWN_PENALTY
+    adds_space = model.normalizer_spec.add_dummy_prefix
     return Vocabulary(
         serialized=serialized,
-        is_bpe=trainer.model_type == TrainerSpec.BPE,
-        adds_space=model.normalizer_spec.add_dummy_prefix,
-        pieces=pieces,
-        surfaces=[_surface(piece, trainer) for piece in model.pieces],
+        surfaces=pa.array([_surface(piece, trainer) for piece in model.pieces], pa.large_binary()),
+        padded=pa.array([adds_space and piece.startswith(_WORD_MARK) for piece in pieces]),
         lengths=np.array([len(piece) if piece in ids else 1 for piece in pieces]),
         scores=scores,
-        merge_priorities=priorities,
+        merge_rules=MergeRules.of(ids, scores) if trainer.model_type == TrainerSpec.BPE else None,
         unknown=unknown,
         byte_ids=np.array([pieces.index(f"<0x{value:02X}>") for value in range(256)], np.int32),
         trie=Trie.of(ids),
@@ -102,4 +104,4 @@ def _surface(piece: ModelProto.SentencePiece, trainer: TrainerSpec) -> bytes:
         return bytes.fromhex(piece.piece[3:5])
     if piece.type == _Piece.UNKNOWN:
         return trainer.unk_surface.encode()
-    return b"" if piece.type == _Piece.CONTROL else piece.piece.replace(WORD_MARK, " ").encode()
+    return b"" if piece.type == _Piece.CONTROL else piece.piece.replace(_WORD_MARK, " ").encode()
