@@ -16,19 +16,13 @@ from tallyhouse.llm.language import identify_languages, train_language_filters
 from tallyhouse.llm.near_duplicates import Similarity, near_duplicate_classes
 from tallyhouse.llm.quality import assess_quality
 from tallyhouse.llm.suffix_dedup import remove_repeated_substrings
-from tallyhouse.llm.tokenization import decode, encode_documents
+from tallyhouse.llm.tokenization import encode_documents
 from tallyhouse.llm.vocabulary import load_vocabulary
 
 
 def token_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, and check that decoding its ids gives the text back."""
-    vocabulary = load_vocabulary(model_path)
-    return encode_documents(read_documents(spark, data_dir), vocabulary).select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(decode("ids", vocabulary)) == F.col("text_hash")).alias("round_trip"),
-    )
+    return encode_documents(read_documents(spark, data_dir), load_vocabulary(model_path))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,9 @@ _DECODED_AT_ONCE = 256
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 14
 ) -> DataFrame:
-    """Encode each whole text: ``doc_id``, ``text_hash`` (its ``xxhash64``) and ``ids``.
+    """Encode each whole text: ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``.
 
+    ``round_trip`` tells whether decoding the ids gives the text back.
     ``chunk_chars`` divides the work and changes no id. A text of one chunk has known states at both
     edges, so it is traced where it lies; only longer ones are shuffled.
 
@@ -51,10 +52,12 @@ def encode_documents(
     texts = keyed_texts(docs)
     is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
     whole = texts.where(~is_long).mapInArrow(
-        partial(_trace_whole, vocabulary), "doc_id long, text_hash long, ids array<int>"
+        partial(_trace_whole, vocabulary), "doc_id long, ids array<int>, round_trip boolean"
     )
     long_texts = texts.where(is_long).select(F.struct(*DOC_KEY).alias("document"), "text")
-    return whole.unionByName(_scan(long_texts, vocabulary, chunk_chars))
+    encoded = whole.unionByName(_scan(long_texts, vocabulary, chunk_chars))
+    n_tokens = F.array_size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -91,8 +94,9 @@ def _scan(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFra
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids"))).ids
     whole = traced.groupBy("document", "copies").agg(F.flatten(in_order).alias("ids"))
+    round_trip = F.xxhash64(decode("ids", vocabulary)) == F.col("document.text_hash")
     repeated = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("document.*", "ids")
+    return repeated.select("document.doc_id", "ids", round_trip.alias("round_trip"))
 
 
 def _normalizer(vocabulary: Vocabulary) -> Callable[[str], str]:
@@ -107,7 +111,8 @@ def _trace_whole(
         texts = [normalize(text or "") for text in batch["text"].to_pylist()]
         ids = list_array(*lattice.best_paths(texts, [NO_PIECE] * len(texts)))
         ids = pc.if_else(batch["text"].is_valid(), ids, None)
-        yield batch.select(DOC_KEY).append_column("ids", ids)
+        round_trip = pc.fill_null(pc.equal(_decode_lists(ids, vocabulary), batch["text"]), True)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
 
 
 def _cut(

@@ -50,4 +50,4 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, chance, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, input_folder(spark, tmp_path, [], []))
-    assert encoded.columns == ["doc_id", "n_tokens", "ids"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "n_tokens", "ids", "round_trip"] and encoded.isEmpty()

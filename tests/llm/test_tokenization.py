@@ -105,6 +105,12 @@ def test_decoding_of_control_pieces_stray_bytes_and_nulls(spark, vocabulary, seq
     assert [text for _, text in sorted(decoded.collect())] == expected
 
 
+def test_a_text_that_the_format_cannot_give_back_is_marked(spark, vocabulary):
+    texts = {"a b": True, "a▁b": False, "a b" * 30: True, "a▁b" * 30: False, None: True}
+    encoded = encode_documents(documents(spark, list(enumerate(texts))), vocabulary, 64)
+    assert [row.round_trip for row in sorted(encoded.collect())] == list(texts.values())
+
+
 def test_the_report_encodes_the_sample(spark, sequential, sample_dir):
     texts = dict(read_documents(spark, sample_dir).select("doc_id", "text").collect())
     expected = {doc_id: sequential.encode(text) for doc_id, text in texts.items()}
