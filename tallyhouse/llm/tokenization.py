@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tallyhouse.functions.columns import present
 from tallyhouse.llm.arrays import in_blocks, list_array
 from tallyhouse.llm.corpus import DOC_KEY, keyed_texts
 from tallyhouse.llm.lattice import Lattice, best_states
@@ -79,6 +80,8 @@ def _scan(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFra
     chunks = texts.mapInArrow(
         partial(_cut, vocabulary, chunk_chars), f"{_CHUNK}, text string, start long, end long"
     )
+    # The join below implies this filter. Stating it here lets both readers share one shuffle.
+    chunks = chunks.where(present("document", "number"))
     # This spreads the chunks over the cluster, and folds the chunks of repeated rows.
     contents = (F.first(name).alias(name) for name in ("text", "start", "end"))
     chunks = chunks.groupBy("document", "number").agg(F.count("*").alias("copies"), *contents)
