@@ -51,9 +51,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``doc_id``, ``n_tokens`` and ``ids``, which are null for a null text."""
-    encoded = encode_documents(docs, load_vocabulary())
-    return encoded.select("doc_id", F.array_size("ids").cast("long").alias("n_tokens"), "ids")
+    """Give each row its token ``ids``, null for a null text, and check that they decode to it."""
+    return encode_documents(docs, load_vocabulary())
 
 
 STAGES = [
