@@ -136,9 +136,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, overlap: Overlap) -> DataFra
     width = F.least(F.size("window"), F.lit(overlap.shingle_words))
     distinct = windows.select("window", width.alias("width")).distinct()
     tokens = _shingle_tokens(F.array_join("window", " "), F.col("width"))
-    shingles = distinct.withColumn("tokens", tokens).select(
-        "window", "width", F.posexplode("tokens").alias("offset", "token")
-    )
+    shingles = distinct.select("window", "width", F.posexplode(tokens).alias("offset", "token"))
     counts = _corpus_counts(texts, _TokenFilter.of(shingles))
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "token", "offset")
     ranked = shingles.join(counts, "token", "left").withColumn("rank", F.rank().over(by_rarity))
