@@ -24,7 +24,7 @@ from tallyhouse.llm.arrays import (
     offsets_of,
     owners_of,
 )
-from tallyhouse.llm.corpus import text_column
+from tallyhouse.llm.corpus import DOC_KEY, keyed_texts, text_column
 from tallyhouse.llm.findings import (
     FINDINGS_TYPE,
     Finding,
@@ -89,12 +89,12 @@ class RandomnessModel(NamedTuple):
 def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Make training rows (``sample``, ``is_random``) from at most ``max_documents`` texts.
 
-    The texts with the least hashes are taken, less any secret of a known form. Their words are
+    The documents with the least hashes are taken, less any secret of a known form. Their words are
     ordinary, and so are dates, fillers and the identifiers that join neighbouring words in the
     usual styles. The random strings are digests of the words, in the encodings of keys.
     """
-    texts = docs.select(text_column().alias("text")).where(F.col("text") != "")
-    chosen = texts.withColumn("rank", F.xxhash64("text")).orderBy("rank").limit(max_documents)
+    texts = keyed_texts(docs).where(F.col("text") != "")
+    chosen = texts.withColumn("rank", F.xxhash64(*DOC_KEY)).orderBy("rank").limit(max_documents)
     known = "|".join(form.pattern for form in KNOWN_FORMS).replace("?P<secret>", "")
     words = F.regexp_extract_all(F.regexp_replace("text", known, " "), F.lit("[A-Za-z]+"), 0)
     pairs = chosen.repartition("rank").select(words.alias("a"))
