@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.warc import map_rows, open_archive
 from tallyhouse.operators.joins import union_all
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 FANOUT = 32
@@ -26,6 +27,7 @@ FANOUT = 32
 INDEX = "index"
 
 _READ_BYTES = 1 << 22
+_BYTES_PER_TASK = 1 << 28
 
 
 def audit_replicas(index: DataFrame, replicas: Mapping[str, str]) -> DataFrame:
@@ -69,7 +71,11 @@ def hash_ranges(ranges: DataFrame, folder: str) -> DataFrame:
         for archive, its_ranges in groupby(rows, lambda row: row["archive"]):
             yield from _hash_archive(f"{folder}/{archive}", its_ranges)
 
-    return map_rows(ranges.drop("sha256"), read, ranges.schema.toDDL())
+    total_bytes = ranges.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total_bytes // _BYTES_PER_TASK, shuffle_partitions(ranges.sparkSession))
+    section = F.floor(F.col("offset") / _BYTES_PER_TASK)
+    dealt = ranges.drop("sha256").repartition(tasks, "archive", section)
+    return map_rows(dealt.sortWithinPartitions("archive", "offset"), read, ranges.schema.toDDL())
 
 
 def merkle_trees(leaves: DataFrame) -> list[DataFrame]:
@@ -121,7 +127,7 @@ def _parents(children: DataFrame) -> DataFrame:
 
 
 def _ranges(index: DataFrame) -> DataFrame:
-    """The records in offset order, and after each archive's last an empty range for its end."""
+    """The records, and after each archive's last an empty range for its end."""
     records = index.select("archive", "number", "offset", "length", "sha256").dropna().distinct()
     ends = records.groupBy("archive").agg(
         (F.max("number") + 1).alias("number"),
@@ -129,7 +135,7 @@ def _ranges(index: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("length"),
         F.lit(hashlib.sha256().digest()).alias("sha256"),
     )
-    return materialize(records.unionByName(ends).orderBy("archive", "offset"), "archive-ranges")
+    return materialize(records.unionByName(ends), "archive-ranges")
 
 
 def _hash_archive(uri: str, ranges: Iterable[dict]) -> Iterator[dict]:

@@ -65,8 +65,9 @@ def write_warc(
     count = max(total_bytes // archive_bytes + 1, shuffle_partitions(pages.sparkSession))
     # The partition id spreads a page that is repeated very often.
     number = F.pmod(F.xxhash64("page_id", "url", "html", F.spark_partition_id()), count)
-    dealt = pages.withColumn("archive", F.format_string("pages-%06d.warc.gz", number))
-    dealt = dealt.repartition(count, "archive").sortWithinPartitions("archive", *pages.columns)
+    dealt = pages.withColumn("archive", number.cast("int")).repartitionById(count, "archive")
+    dealt = dealt.sortWithinPartitions("archive", *pages.columns)
+    dealt = dealt.withColumn("archive", F.format_string("pages-%06d.warc.gz", "archive"))
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
