@@ -21,6 +21,7 @@ STARTING_ROWS = 0
 # A table arrives in this many increments, or in more if each would have too many files.
 _INCREMENTS = 3
 _MOST_FILES_PER_INCREMENT = 1000
+_MOST_BYTES_PER_PIECE = 1 << 27
 
 
 def stream_table(warehouse: Warehouse, data_dir: str, name: str, schema: StructType) -> DataFrame:
@@ -87,5 +88,6 @@ def drain(writers: Sequence[DataStreamWriter]) -> None:
 
 def _cut_once(rows: DataFrame, pieces: Table, file_bytes: int) -> DataFrame:
     """The pieces are stored under the size of their file, by which a changed file is noticed."""
-    pieces.replace(rows.repartition(_INCREMENTS, F.xxhash64(*rows.columns)), load_nr=file_bytes)
+    count = max(math.ceil(file_bytes / _MOST_BYTES_PER_PIECE), _INCREMENTS)
+    pieces.replace(rows.repartition(count, F.xxhash64(*rows.columns)), load_nr=file_bytes)
     return pieces.read()
