@@ -13,13 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import TextBlock, block_slices, in_blocks, integers_at
 from tallyhouse.llm.corpus import text_column
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import working_copies
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -54,21 +53,15 @@ def train_language_filters(docs: DataFrame, grams_per_language: int = 50_000) ->
     """
     labelled = docs.select(F.col("lang").cast("string"), text_column().alias("text")).dropna()
     counts = labelled.mapInArrow(_count_grams, "lang string, gram long, count long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "gram-counts")
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    languages = sorted(row.lang for row in totals.take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the documents have more than {MAX_LANGUAGES} languages")
-
-    rate = F.col("count") / F.col("total")
-    common = lookup(counts, totals, ["lang"]).where(rate * grams_per_language >= 1)
-    uses = common.groupBy("gram").agg(
-        F.max(rate).alias("top"), F.collect_list(F.struct("lang", rate.alias("rate"))).alias("uses")
-    )
-    held = uses.select("gram", "top", F.inline("uses"))
-    held = held.where(F.col("rate") * _DOMINANCE >= F.col("top")).select("lang", "gram")
-    return _bit_sliced(languages, held.toArrow())
+    with working_copies(docs.sparkSession, "gram-counts") as store:
+        counts = store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        languages = sorted(row.lang for row in totals.take(MAX_LANGUAGES + 1))
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"the documents have more than {MAX_LANGUAGES} languages")
+        rate = F.col("count") / F.col("total")
+        common = counts.join(F.broadcast(totals), "lang").where(rate * grams_per_language >= 1)
+        return _bit_sliced(languages, _undominated(common.withColumn("rate", rate)).toArrow())
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -77,11 +70,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     ``score`` is the estimated share of the text's n-grams that the language holds. Ties go to the
     first language in sort order. A text that is null or has no letter is ``und`` with score 0, as
     is every text if no language was learned. Every row gets its own result, whatever its id, and
-    nothing is shuffled.
+    other columns are ignored. No documents give no rows. Nothing is shuffled.
     """
-    return docs.select("doc_id", language_of(text_column(), filters).alias("guess")).select(
-        "doc_id", "guess.*"
-    )
+    guess = language_of(text_column(), filters).alias("guess")
+    return docs.select("doc_id", guess).select("doc_id", "guess.*")
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:
@@ -123,6 +115,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["lang", "gram", "count"])
 
 
+def _undominated(rates: DataFrame) -> DataFrame:
+    top = F.max("rate").over(Window.partitionBy("gram"))
+    held = rates.withColumn("top", top).where(F.col("rate") * _DOMINANCE >= F.col("top"))
+    return held.select("lang", "gram")
+
+
 def _bit_sliced(languages: list[str], held: pa.Table) -> LanguageFilters:
     bits = np.zeros((len(languages), 1 << _SLOT_BITS), np.bool_)
     rows = pc.index_in(held["lang"], pa.array(languages, pa.string())).to_numpy()
