@@ -52,7 +52,8 @@ def remove_repeated_chunks(
 
     A null text stays null and an empty one empty. Documents without an id come last, and texts that
     share an id are ordered by their hash. Rows that repeat both id and text tie for first place and
-    get the same result. No documents give no rows.
+    get the same result. Long texts are cut whole, other columns are ignored, and no documents give
+    no rows.
     """
     long_runs = F.filter("spans", lambda span: span.end - span.start >= min_run_bytes)
     with working_copies(docs.sparkSession, "chunks") as store:

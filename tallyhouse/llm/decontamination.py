@@ -70,7 +70,8 @@ def find_contamination(
 
     A null or empty text, of a document or an item, has no words and matches nothing. An item
     without an id hits but isn't listed. Repeated items count once; repeated documents each get a
-    row. An empty benchmark leaves all documents clean.
+    row, as do those without an id. Other columns are ignored. An empty benchmark leaves all
+    documents clean, and no documents give no rows.
     """
     hits = _occurrences(docs, benchmark, overlap)
     items = hits.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

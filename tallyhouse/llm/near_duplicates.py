@@ -59,8 +59,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A null or wordless text has no shingles and links with nothing. A similarity exactly at the
     threshold links. Repeated rows are copies and each get a result. A row without an id links like
-    any other, and ``component_id`` is null only if its whole class has none. No documents give no
-    rows.
+    any other, and ``component_id`` is null only if its whole class has none. Long texts are
+    compared whole, other columns are ignored, and no documents give no rows.
     """
     component = F.when(F.col("n_links") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     with working_copies(docs.sparkSession, "near-duplicates") as store:

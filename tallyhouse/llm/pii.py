@@ -180,8 +180,8 @@ def find_pii(
 
     Each recognizer takes its leftmost matches that don't overlap, and drops those it can't confirm.
     Spans of different kinds may overlap; of two at one start, the longer comes first. A null or
-    empty text has no findings. Every row gets its own result, whatever its id, and nothing is
-    shuffled.
+    empty text has no findings. Every row gets its own result, whatever its id, and other columns
+    are ignored. No documents give no rows. Nothing is shuffled.
     """
 
     @F.arrow_udf(FINDINGS_TYPE)
@@ -196,7 +196,10 @@ def redact_pii(
     recognizers: Sequence[Recognizer] = RECOGNIZERS,
     min_score: float = DEFAULT_MIN_SCORE,
 ) -> DataFrame:
-    """Replace what ``find_pii`` finds with marks such as ``<EMAIL>``. A null text stays null."""
+    """Replace what ``find_pii`` finds with marks such as ``<EMAIL>``.
+
+    A null text stays null. All rows stay, and so do their other columns.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

@@ -81,9 +81,9 @@ def assess_quality(
     ``MEASURES``, ``base_failed``, ``failed``, ``host``, ``host_failure_rate``, ``host_blocked``
     and ``kept``.
 
-    A null or empty text has no words and fails. A document without an origin has no host and is
-    judged alone. Repeated rows each count and each get a result. A value exactly at a limit
-    passes. No documents give no rows.
+    A null or empty text has no words and fails; a long one is measured whole. A document without an
+    origin has no host and is judged alone. Repeated rows each count and each get a result. A value
+    exactly at a limit passes. Other columns are ignored, and no documents give no rows.
     """
     measures = F.col("measures")
     measured = docs.select(

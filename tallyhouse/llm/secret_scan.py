@@ -165,7 +165,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     Each of the ``KNOWN_FORMS`` gives its leftmost matches that don't overlap, as base findings.
     The model adds tokens of kind ``random`` that no such match covers, and scores all findings from
     0 to 1. Of two at one start, the longer comes first. A null or empty text has no findings. Every
-    row gets its own result, whatever its id, and nothing is shuffled.
+    row gets its own result, whatever its id, and other columns are ignored. No documents give no
+    rows. Nothing is shuffled.
     """
 
     @F.arrow_udf(FINDINGS_TYPE)
@@ -176,7 +177,10 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Replace what ``find_secrets`` finds with marks such as ``<HEX>``. A null text stays null."""
+    """Replace what ``find_secrets`` finds with marks such as ``<HEX>``.
+
+    A null text stays null. All rows stay, and so do their other columns.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

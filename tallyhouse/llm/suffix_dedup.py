@@ -64,7 +64,8 @@ def remove_repeated_substrings(
 
     A null text stays null and an empty one empty. Documents without an id come last, and texts that
     share an id are ordered by their hash. Rows that repeat both id and text are copies that tie for
-    first place, and get the same result. No documents give no rows.
+    first place, and get the same result. Long texts are searched whole, other columns are ignored,
+    and no documents give no rows.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")

@@ -45,8 +45,8 @@ def encode_documents(
     edges, so it is traced where it lies; only longer ones are shuffled.
 
     A null text has null ids and an empty one none. Every row gets a result, whatever its id, and
-    repeated rows get the same. Of two unigram paths that tie, either may be taken. No documents
-    give no rows.
+    repeated rows get the same. Of two unigram paths that tie, either may be taken. Other columns
+    are ignored, and no documents give no rows.
     """
     if chunk_chars < 4 * vocabulary.longest_piece:
         raise ValueError("a chunk must be at least four times as long as the longest piece")

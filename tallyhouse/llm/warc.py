@@ -56,7 +56,7 @@ def write_warc(
 
     A null page is stored as a response without content, and a null id or URL is left out of the
     header. Control characters and spaces in a URL are percent-encoded. Repeated rows each get a
-    record. No pages give no archives.
+    record, and a page of any length one. Other columns are ignored, and no pages give no archives.
     """
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
