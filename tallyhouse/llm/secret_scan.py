@@ -89,12 +89,14 @@ class RandomnessModel(NamedTuple):
 def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Make training rows (``sample``, ``is_random``) from at most ``max_documents`` texts.
 
-    The documents with the least hashes are taken, less any secret of a known form. Their words are
+    The documents are drawn by hash, and any secret of a known form is left out. Their words are
     ordinary, and so are dates, fillers and the identifiers that join neighbouring words in the
     usual styles. The random strings are digests of the words, in the encodings of keys.
     """
-    texts = keyed_texts(docs).where(F.col("text") != "")
-    chosen = texts.withColumn("rank", F.xxhash64(*DOC_KEY)).orderBy("rank").limit(max_documents)
+    texts = keyed_texts(docs).where(F.col("text") != "").withColumn("rank", F.xxhash64(*DOC_KEY))
+    # A limit alone would send that many texts from every partition to one task.
+    one_in = max(docs.count() // (2 * max_documents), 1)
+    chosen = texts.where(F.col("rank") % one_in == 0).orderBy("rank").limit(max_documents)
     known = "|".join(form.pattern for form in KNOWN_FORMS).replace("?P<secret>", "")
     words = F.regexp_extract_all(F.regexp_replace("text", known, " "), F.lit("[A-Za-z]+"), 0)
     pairs = chosen.repartition("rank").select(words.alias("a"))
