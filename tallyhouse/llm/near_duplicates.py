@@ -65,7 +65,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     component = F.when(F.col("n_links") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
     with working_copies(docs.sparkSession, "near-duplicates") as store:
         rows = store(keyed(docs))
-        classes = lookup(rows, _text_classes(docs, rows, similarity, store), ["text_hash"])
+        classes = _text_classes(docs, rows, similarity, store, count_links=True)
+        classes = lookup(rows, classes, ["text_hash"])
         classes = classes.select("doc_id", "n_shingles", component.alias("component_id"), "n_links")
         return materialize(classes, "near-duplicate-classes")
 
@@ -74,10 +75,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each of the ``near_duplicate_classes``, with all its columns.
 
     It is the one with the smallest id. Ties go to the smaller hash of the text, then of the row.
+    Links aren't counted here, so a large family's texts that link to its hub need no comparison
+    with each other.
     """
     with working_copies(docs.sparkSession, "near-duplicates") as store:
-        linked = _text_classes(docs, keyed(docs), similarity, store).where(F.col("n_links") > 0)
-        linked = materialize(linked.select("text_hash", "first"), "linked-texts")
+        classes = _text_classes(docs, keyed(docs), similarity, store, count_links=False)
+        linked = classes.where(F.col("n_links") > 0).select("text_hash", "first")
+        linked = materialize(linked, "linked-texts")
     firsts = linked.where(F.col("text_hash") == F.col("first.text_hash")).select("first.*")
     rows = keyed_rows(docs)
     kept = matching(rows, firsts, DOC_KEY).groupBy(*DOC_KEY)
@@ -86,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _text_classes(
-    docs: DataFrame, rows: DataFrame, similarity: Similarity, store: Store
+    docs: DataFrame, rows: DataFrame, similarity: Similarity, store: Store, count_links: bool
 ) -> DataFrame:
     """Per distinct text: ``n_shingles``, ``n_links``, and the ``first`` document of its class."""
     texts = rows.groupBy("text_hash").agg(
@@ -101,7 +105,7 @@ def _text_classes(
         F.sum("copies").alias("copies"), F.min("first").alias("first")
     )
     tokens = shingled.select("set_id", "tokens").dropDuplicates(["set_id"])
-    classes = _set_classes(store(sets), tokens, similarity, store)
+    classes = _set_classes(store(tokens.join(sets, "set_id")), similarity, store, count_links)
 
     joined = lookup(members.select("text_hash", "n_shingles", "set_id"), classes, ["set_id"])
     among_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
@@ -111,12 +115,11 @@ def _text_classes(
 
 
 def _set_classes(
-    sets: DataFrame, tokens: DataFrame, similarity: Similarity, store: Store
+    sets: DataFrame, similarity: Similarity, store: Store, count_links: bool
 ) -> DataFrame:
     """Per distinct set: ``n_links`` of each of its rows, and its class's ``first`` document."""
-    weighted = tokens.join(sets.drop("first"), "set_id")
-    division = similarity.cell_sets, similarity.small_up_to
-    links = store(linked_sets(weighted, similarity.threshold, store, *division))
+    options = similarity.cell_sets, similarity.small_up_to, count_links
+    links = store(linked_sets(sets.drop("first"), similarity.threshold, store, *options))
     # Each set goes with its least root, so only the roots are left for the distributed search.
     linked = links.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("links").alias("links"))
     bridges = links.join(linked, "set_id").select("root", "node").toDF("a", "b")

@@ -33,13 +33,6 @@ def matching(rows: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(screen(rows, notes, keys)[0], notes, keys, nulls_match=True)
 
 
-def annotated(rows: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join to ``notes``, which is read twice, as is ``rows``. Null keys equal each other."""
-    possible, others = screen(rows, notes, keys)
-    joined = lookup(possible, notes, keys, "left", nulls_match=True)
-    return joined.unionByName(others, allowMissingColumns=True)
-
-
 def excluding(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti join that reads both sides twice. Null keys equal each other."""
     possible, others = screen(rows, unwanted, keys)

@@ -7,6 +7,10 @@ common lists make a candidate. The boundary between the two is where the estimat
 
 Candidates are never listed as pairs. Sets are packed into *cells* of bounded size by their longest
 list, lists tell which cells must meet, and a task verifies a cell against its guests in one matrix.
+
+A list too long for one cell is usually a family of near copies. Its sets are first compared with
+its most typical one, the *hub*. Those close to the hub form a *circle*, whose links follow from
+that closeness, so its members are never compared with each other.
 """
 
 from __future__ import annotations
@@ -14,14 +18,12 @@ from __future__ import annotations
 from fractions import Fraction
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import flat_lists, owners_of, run_starts
-from tallyhouse.llm.screening import matching
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.llm.screening import matching, screen
+from tallyhouse.llm.tiles import differences_from_host, seated, tile_links
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Store
 
 _SUBSET_SIZE = 2
@@ -33,7 +35,6 @@ _LONGEST_ENUMERATED_PREFIX = 64
 _ENTRIES_PER_ROW = 256
 # For the size of a cell, a set counts as one more for every so many tokens.
 _TOKENS_PER_PLACE = 2048
-_MATRIX_COLUMNS = 4096
 
 
 def linked_sets(
@@ -42,32 +43,36 @@ def linked_sets(
     store: Store,
     cell_sets: int = 512,
     small_up_to: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """Join distinct, non-empty ``sets`` (``set_id``, ``copies``, ``tokens``) with themselves.
 
     Two sets link if their Jaccard similarity is at least ``threshold``, which must exceed 1/2.
     Returns ``set_id``, ``root`` and ``links`` for the sets that have a link, in one or more rows.
     A set's ``links`` add up to the ``copies`` of all its partners, and the edges from sets to roots
-    connect exactly what the links connect.
+    connect exactly what the links connect. Without ``count_links`` the edges are still exact, but
+    ``links`` may be too high, which lets a circle take every set that links to its hub.
 
     ``cell_sets`` bounds the sets in a cell, and ``small_up_to`` overrides the greatest size of a
-    small set. Neither changes the links.
+    small set. Neither changes the links. The sets are read several times, so store them first.
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("the threshold must be above 0.5 and at most 1")
     prefixes = store(rarest_prefixes(sets, threshold, store))
     if small_up_to is None:
         small_up_to = cheapest_boundary(prefixes)
-    postings = store(_shared_postings(_postings(prefixes, threshold, small_up_to)))
-    members = store(_cells(postings, cell_sets))
-    guests = _meetings(postings, members, threshold).join(members, "cell")
-    seats = _seats(members, store(guests.select("host", "set_id", "places")), cell_sets)
+    postings = store(_useful_postings(_postings(prefixes, threshold, small_up_to)))
+    homes = store(_homes(postings, _hubs(postings, prefixes, cell_sets)))
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, threshold)
+    close = _links_to_all_as_close(threshold) if count_links else _links_to_hub(threshold)
+    circles = _differences_from_hubs(sets, homes, cell_sets).where(close)
+    circles = store(circles.select("set_id", "copies", F.col("host").alias("circle")))
 
-    tiles = seats.join(sets, "set_id").groupBy("host", "sitting")
-    return tiles.applyInArrow(verify, "set_id long, root long, links long")
+    members = store(_cells(homes, circles, cell_sets))
+    hosts = members.select("set_id", F.col("cell").alias("host"), "settled")
+    guests = _meetings(postings, members).join(members, "cell")
+    seats = seated(hosts, store(guests.select("host", "set_id", "places")), cell_sets)
+    return tile_links(sets, seats, threshold).unionByName(_circle_links(circles))
 
 
 def rarest_prefixes(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
@@ -109,114 +114,128 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
 
 
 def _postings(prefixes: DataFrame, threshold: Fraction, small_up_to: int) -> DataFrame:
-    """The lists (``key``) that each set is on. A list's ``evidence`` is its number of tokens."""
+    """The lists (``key``) that each set is on. A list's ``evidence`` is its number of tokens.
+
+    The later in a set its first shared tokens come, the fewer are left to share. So each posting
+    tells the size of the ``largest_partner`` that it may be needed to find.
+    """
     prefix, size = F.col("prefix"), F.col("size")
+    reach = F.least(size, size - F.col("position") + _SUBSET_SIZE - 1)
+    both_sizes = reach * (threshold.numerator + threshold.denominator)
+    largest_partner = F.call_function("div", both_sizes, F.lit(threshold.numerator)) - size
+
+    def entry(key: Column, position: Column) -> Column:
+        return F.struct(key.alias("key"), position.alias("position"))
 
-    def subsets_from(first: Column, index: Column) -> Column:
-        later = F.slice(prefix, index + 2, F.size(prefix))
-        return F.transform(later, lambda second: F.xxhash64(first, second))
+    def subsets_ending(second: Column, position: Column) -> Column:
+        earlier = F.slice(prefix, 1, position)
+        return F.transform(earlier, lambda first: entry(F.xxhash64(first, second), position))
 
-    def post(chosen: Column, keys: Column, evidence: int) -> DataFrame:
-        return prefixes.where(chosen).select(
-            "set_id", "size", F.explode(keys).alias("key"), F.lit(evidence).alias("evidence")
-        )
+    def post(chosen: Column, entries: Column, evidence: int) -> DataFrame:
+        listed = prefixes.where(chosen).select("set_id", "size", F.inline(entries))
+        added = {"largest_partner": largest_partner, "evidence": F.lit(evidence)}
+        return listed.withColumns(added).drop("position")
 
-    subsets = post(size <= small_up_to, F.flatten(F.transform(prefix, subsets_from)), _SUBSET_SIZE)
+    subsets = F.flatten(F.transform(prefix, subsets_ending))
     # The largest small sets can link to large ones, so they are on the inverted lists too.
     may_meet_large = size >= least_overlap(F.lit(small_up_to + 1).cast("long"), threshold)
-    return subsets.unionByName(post(may_meet_large, prefix, 1))
+    inverted = post(may_meet_large, F.transform(prefix, entry), 1)
+    return post(size <= small_up_to, subsets, _SUBSET_SIZE).unionByName(inverted)
 
 
-def _shared_postings(postings: DataFrame) -> DataFrame:
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length"))
-    return lookup(postings, lengths.where(F.col("length") > 1), ["key"])
+def _useful_postings(postings: DataFrame) -> DataFrame:
+    """The postings whose list may hold a partner, with its ``length`` and ``mean_size``."""
+    lists = postings.groupBy("key").agg(
+        F.count("*").alias("length"), F.min("size").alias("least"), F.avg("size").alias("mean_size")
+    )
+    shared = lookup(postings, lists.where(F.col("length") > 1), ["key"])
+    return shared.where(F.col("largest_partner") >= F.col("least")).drop("least")
 
 
-def _cells(postings: DataFrame, cell_sets: int) -> DataFrame:
-    """Put each set in a ``cell`` with others that have the same longest list.
+def _hubs(postings: DataFrame, prefixes: DataFrame, cell_sets: int) -> DataFrame:
+    """Each long list's ``hub``: the set of usual size whose rarest tokens are the most common."""
+    crowded = postings.where(F.col("length") > cell_sets)
+    rated = crowded.join(prefixes.select("set_id", "entries"), "set_id")
+    typicality = F.col("entries") / F.greatest("size", "mean_size")
+    hub = F.max(F.struct(typicality, "set_id")).set_id
+    return rated.groupBy(F.col("key").alias("home")).agg(hub.alias("hub"))
 
-    A family of near copies so fills few cells, and one that is too large is dealt over several.
-    """
+
+def _homes(postings: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each set's longest list as its ``home``, that list's ``hub`` if any, and its ``places``."""
     homes = postings.groupBy("set_id").agg(
         F.max(F.struct("length", "key")).key.alias("home"),
         F.ceil(F.max("size") / _TOKENS_PER_PLACE).alias("places"),
     )
+    return lookup(homes, hubs, ["home"], "left")
+
+
+def _differences_from_hubs(sets: DataFrame, homes: DataFrame, cell_sets: int) -> DataFrame:
+    guests = homes.where(F.isnotnull("hub")).select(F.col("hub").alias("host"), "set_id", "places")
+    hubs = guests.select("host", F.col("host").alias("set_id"), F.lit(True).alias("settled"))
+    wanted, _ = screen(sets, guests.select("set_id").union(hubs.select("set_id")), ["set_id"])
+    return differences_from_host(wanted, seated(hubs.distinct(), guests, cell_sets))
+
+
+def _links_to_hub(threshold: Fraction) -> Column:
+    union = F.col("shared") + F.col("missing") + F.col("extra")
+    return F.col("shared") * threshold.denominator >= union * threshold.numerator
+
+
+def _links_to_all_as_close(threshold: Fraction) -> Column:
+    """Whether a set uses at most half of the difference from its hub that the threshold allows.
+
+    Two sets share at least the hub less what either misses, and their union is at most the hub plus
+    what either adds. So any two that pass this test link.
+    """
+    used = F.col("missing") * threshold.denominator + F.col("extra") * threshold.numerator
+    hub_size = F.col("shared") + F.col("missing")
+    return 2 * used <= hub_size * (threshold.denominator - threshold.numerator)
+
+
+def _circle_links(circles: DataFrame) -> DataFrame:
+    totals = circles.groupBy("circle").agg(F.sum("copies").alias("total"))
+    links = lookup(circles, totals, ["circle"]).select(
+        "set_id", F.col("circle").alias("root"), (F.col("total") - F.col("copies")).alias("links")
+    )
+    return links.where(F.col("links") > 0)
+
+
+def _cells(homes: DataFrame, circles: DataFrame, cell_sets: int) -> DataFrame:
+    """Put each set in a ``cell`` with others of its circle, or else of its home.
+
+    A ``crowd`` that is too large for one cell is dealt over several. The cells of a circle are
+    ``settled`` and form one ``party``; any other cell is a party of its own.
+    """
+    homes = homes.join(circles.drop("copies"), "set_id", "left")
+    homes = homes.withColumn("home", F.coalesce("circle", "home"))
     crowds = homes.groupBy("home").agg(F.sum("places").alias("crowd"))
     part = F.pmod("set_id", F.ceil(F.col("crowd") / cell_sets))
-    cell = F.xxhash64("home", part).alias("cell")
-    return lookup(homes, crowds, ["home"]).select("set_id", "places", "crowd", cell)
+    cell = F.xxhash64("home", part, "circle")
+    return lookup(homes, crowds, ["home"]).select(
+        "set_id",
+        "places",
+        "crowd",
+        cell.alias("cell"),
+        F.coalesce("circle", cell).alias("party"),
+        F.isnotnull("circle").alias("settled"),
+    )
 
 
-def _meetings(postings: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of cells that hold candidates. The one from the larger crowd is the ``host``."""
-    listed = postings.join(members, "set_id").groupBy("key", "evidence", "crowd", "cell")
-    listed = listed.agg(F.min("size").alias("least"), F.max("size").alias("most"))
+def _meetings(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """The cells of different parties that hold candidates. The larger crowd's is the ``host``."""
+    rank = F.struct("crowd", "party").alias("rank")
+    listed = postings.join(members, "set_id").groupBy("key", "evidence", rank, "cell")
+    listed = listed.agg(F.min("size").alias("least"), F.max("largest_partner").alias("most"))
+    # A list's top party is nobody's guest, so the join never pairs its cells with each other.
+    tops = listed.groupBy("key").agg(F.max("rank").alias("top"))
+    below_top = lookup(listed, tops, ["key"], "left_semi", condition=F.col("rank") < F.col("top"))
     may_link = (
-        (F.struct("host.crowd", "host.cell") > F.struct("guest.crowd", "guest.cell"))
-        & (F.col("host.most") >= least_overlap(F.col("guest.least"), threshold))
-        & (F.col("guest.most") >= least_overlap(F.col("host.least"), threshold))
+        (F.col("host.rank") > F.col("guest.rank"))
+        & (F.col("host.most") >= F.col("guest.least"))
+        & (F.col("guest.most") >= F.col("host.least"))
     )
-    met = listed.alias("host").join(listed.alias("guest"), ["key", "evidence"]).where(may_link)
+    met = listed.alias("host").join(below_top.alias("guest"), ["key", "evidence"]).where(may_link)
     pairs = met.groupBy(F.col("host.cell").alias("host"), F.col("guest.cell").alias("cell"))
     shared = pairs.agg(F.sum("evidence").alias("evidence"))
     return shared.where(F.col("evidence") >= _SUBSET_SIZE).drop("evidence")
-
-
-def _seats(members: DataFrame, guests: DataFrame, cell_sets: int) -> DataFrame:
-    """Seat each host cell with its guests, in as many sittings as keep the guests few enough."""
-    sittings = guests.groupBy("host").agg(F.ceil(F.sum("places") / cell_sets).alias("sittings"))
-    hosts = lookup(members.withColumnRenamed("cell", "host"), sittings, ["host"], "left")
-    every_sitting = F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1))
-    one_sitting = F.pmod(F.xxhash64("set_id"), "sittings")
-    hosts = hosts.withColumn("sitting", every_sitting).withColumn("guest", F.lit(False))
-    guests = lookup(guests, sittings, ["host"])
-    guests = guests.withColumns({"sitting": one_sitting, "guest": F.lit(True)})
-    return union_all([hosts, guests]).select("host", "sitting", "set_id", "guest")
-
-
-def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare the hosts with their guests, and in the first sitting with each other."""
-    tile = tile.sort_by([("guest", "ascending"), ("set_id", "ascending")])
-    tokens, offsets = flat_lists(tile["tokens"])
-    sizes, copies = np.diff(offsets), tile["copies"].to_numpy()
-    n_hosts = len(tile) - int(tile["guest"].to_numpy().sum())
-    overlaps = _overlaps(tokens, offsets, n_hosts)
-    unions = sizes[:n_hosts, None] + sizes - overlaps
-
-    linked = np.zeros((len(tile), len(tile)), np.bool_)
-    linked[:n_hosts] = overlaps * threshold.denominator >= unions * threshold.numerator
-    if tile["sitting"][0].as_py():
-        linked[:, :n_hosts] = False
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    set_ids = tile["set_id"].to_numpy()
-    found = {"set_id": set_ids, "root": set_ids[_roots(linked)], "links": linked @ copies}
-    return pa.table(found).filter(linked.any(axis=1))
-
-
-def _overlaps(tokens: np.ndarray, offsets: np.ndarray, n_hosts: int) -> np.ndarray:
-    """The number of tokens that each of the first ``n_hosts`` sets shares with each other set."""
-    order = np.argsort(tokens, kind="stable")
-    holders, opens = owners_of(offsets)[order], run_starts(tokens[order])
-    lengths = np.diff(np.flatnonzero(opens), append=len(opens))
-    useful = np.repeat((lengths > 1) & (holders[opens] < n_hosts), lengths)
-    holders, columns = holders[useful], np.cumsum(opens[useful]) - 1
-
-    overlaps = np.zeros((n_hosts, len(offsets) - 1), np.int64)
-    cuts = np.flatnonzero(run_starts(columns // _MATRIX_COLUMNS))
-    for rows, slab in zip(np.split(holders, cuts)[1:], np.split(columns, cuts)[1:]):
-        holds = np.zeros((len(offsets) - 1, slab[-1] - slab[0] + 1), np.float32)
-        holds[rows, slab - slab[0]] = 1
-        overlaps += (holds[:n_hosts] @ holds.T).astype(np.int64)
-    return overlaps
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's connected component in a symmetric matrix."""
-    roots = np.full(len(linked), -1)
-    for root in range(len(linked)):
-        frontier = [root] if roots[root] < 0 else []
-        while len(frontier):
-            roots[frontier] = root
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots

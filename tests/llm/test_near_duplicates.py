@@ -5,10 +5,13 @@ from fractions import Fraction
 
 import pytest
 
+from tallyhouse.llm import set_join
 from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.reports import near_duplicate_report
-from tallyhouse.llm.set_join import cheapest_boundary
+from tallyhouse.llm.set_join import cheapest_boundary, linked_sets
 from tallyhouse.llm.sql import NEAR_DUPLICATE_CLASSES
+from tallyhouse.llm.tiles import tile_links
+from tallyhouse.sources.scratch import working_copies
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import assert_matches_sql, bag, frame
 
@@ -73,6 +76,41 @@ def test_one_row_of_each_class_stays(spark, chance):
     assert bag(kept) == bag(documents(spark, [*set(odd), (3, original), (-2, "")]))
 
 
+def test_the_first_of_each_brute_force_class_stays_when_links_are_not_counted(spark, chance):
+    rows = list(enumerate(text for _, text in families(chance)))
+    similarity = Similarity(cell_sets=4)
+    firsts = {(component,) for _, _, component, _ in brute_force(rows, similarity)}
+    kept = drop_near_duplicates(documents(spark, rows), similarity)
+    assert bag(kept, "doc_id") == Counter(firsts)
+
+
+@pytest.mark.parametrize(("count_links", "changed"), [(True, 5), (False, 10)])
+def test_a_family_around_a_hub_is_not_compared_in_pairs(
+    spark, chance, monkeypatch, count_links, changed
+):
+    """Each copy is exactly as far from the original as a circle allows. Strays link to nothing."""
+    original = range(90)
+
+    def copy(number, changes):
+        own = range(100 * number, 100 * number + changes)
+        return number, 1, [*chance.sample(original, len(original) - changes), *own]
+
+    family = [copy(0, 0), *(copy(number, changed) for number in range(1, 400))]
+    strays = [copy(number, 15) for number in range(400, 410)]
+    sets = frame(spark, "set_id long, copies long, tokens array<long>", [*family, *strays])
+    compared = set()
+
+    def watched(sets, seats, threshold):
+        compared.update(row.set_id for row in seats.where("guest OR mingles").collect())
+        return tile_links(sets, seats, threshold)
+
+    monkeypatch.setattr(set_join, "tile_links", watched)
+    with working_copies(spark, "family") as store:
+        links = linked_sets(sets, Fraction(4, 5), store, 16, 0, count_links)
+        assert bag(links) == Counter((number, 0, 399) for number in range(400))
+    assert compared <= {number for number, _, _ in strays}
+
+
 def test_the_boundary_rises_where_inverted_lists_are_long(spark):
     def boundary(entries):
         rows = [(5 * length, list(range(length)), entries) for length in (2, 3, 10, 40, 500)]
