@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import lookup, without_keys_in
+from tallyhouse.operators.joins import with_keys_in, without_keys_in
 from tallyhouse.sources.files import matching_paths, read_text, remove, write_text
 from tallyhouse.sources.schemas import conform
 from tallyhouse.sources.scratch import scratch_folder
@@ -194,24 +194,23 @@ class Table(Dataset):
 
         The keys in ``delete`` lose their stored rows too. A null key matches nothing, unless the
         table was opened with ``nulls_match``. Only the files that hold one of the keys are
-        rewritten. The arguments are read more than once, so store them first if they are costly.
+        rewritten, and a first load gives each file a range of keys, so that changes to recent ids
+        meet few files. The arguments are read more than once, so store them first if costly.
         """
         if not self.keys:
             raise ValueError(f"{self.path} must be opened with its keys to take a merge")
         if self.has_load(load_nr) or not self.exists():
-            self.replace(rows, load_nr)
+            self.replace(_in_key_ranges(rows, self.keys), load_nr)
             return
         keys = rows.select(self.keys)
         if delete is not None:
             keys = keys.unionByName(delete.select(self.keys))
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        marked = keys.distinct().withColumn("_hit", F.lit(True))
-        located = self.read().select(*self.keys, file)
-        found = lookup(located, marked, self.keys, "left", self.nulls_match)
-        hits = dict(found.groupBy("_file").agg(F.count("_hit")).collect())
-
-        kept = sorted(name for name, count in hits.items() if not count)
-        rewritten = self._scan([f"{self.path}/{name}" for name, count in hits.items() if count])
+        located = self.read().select(*self.keys, F.col("_metadata.file_path").alias("_file"))
+        found = with_keys_in(located, keys, self.keys, self.nulls_match).select("_file").distinct()
+        touched = {_name_in_table(path) for (path,) in found.collect()}
+
+        kept = sorted(set(map(_name_in_table, located.inputFiles())) - touched)
+        rewritten = self._scan([f"{self.path}/{name}" for name in sorted(touched)])
         survivors = without_keys_in(rewritten, keys, self.keys, self.nulls_match)
         merged = survivors.unionByName(conform(rows, self.schema))
         self._commit(merged, "merge" if kept else "full", load_nr, kept)
@@ -221,6 +220,16 @@ class Table(Dataset):
         return self._scan(self._live()[-1:])
 
 
+def _in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each task a range of keys. A hot key is cut by the partitions that it comes from."""
+    origin = rows.withColumn("_origin", F.spark_partition_id())
+    return origin.repartitionByRange(*keys, "_origin").drop("_origin")
+
+
+def _name_in_table(path: str) -> str:
+    return "/".join(path.split("/")[-2:])
+
+
 class PartitionedTable(Dataset):
     """A dataset with one folder per value of a column, whose folders can be replaced singly."""
 

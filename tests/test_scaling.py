@@ -79,6 +79,17 @@ def test_adaptive_execution_can_split_a_lookup_between_aggregations(spark, skewe
         assert "skew=true" in plan(lookup(skewed, summary, ["k"]))
 
 
+def test_a_first_load_spreads_a_hot_key_and_keeps_recent_keys_together(warehouse, skewed):
+    table = warehouse.table("t", keys=["k"])
+    table.merge(skewed)
+    per_file = table.read().groupBy(F.input_file_name()).count()
+    assert max(count for _, count in per_file.collect()) < 0.1 * ROWS
+
+    table.merge(skewed.where(F.col("k") > ROWS - 1000))
+    assert table.read_last_write().count() < 0.1 * ROWS
+    assert table.read().count() == ROWS
+
+
 def test_the_fact_shuffles_each_feed_once_and_only_the_orders_again(spark, data_dir):
     plan = executed_plan(build_fact(read_feeds(spark, data_dir)))
     assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == [
