@@ -30,7 +30,8 @@ from tallyhouse.llm.arrays import (
     shingles_of,
 )
 from tallyhouse.llm.corpus import text_column
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.screening import excluding
+from tallyhouse.operators.salting import find_hot_keys, salted_join
 from tallyhouse.sources.scratch import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -39,6 +40,8 @@ REPEAT_WINDOW_WORDS = 5
 _SYMBOLS = byte_class(b"#*$%&|<>")
 # The weight of the prior in documents: at least that of a flat prior, and finite.
 _PRIOR_WEIGHTS = (2.0, 1e6)
+# A blocked host beyond this many of the largest holds too small a share of the rows to be hot.
+_LARGEST_BLOCKED_HOSTS = 1000
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,7 @@ def assess_quality(
     )
     measured = materialize(measured, "text-measures")
     hosts = host_verdicts(measured, rules).select("host", "host_failure_rate", "host_blocked")
-    judged = lookup(measured, hosts, ["host"], "left").fillna({"host_blocked": False})
+    judged = _with_host_verdicts(measured, hosts).fillna({"host_blocked": False})
     return judged.withColumn("kept", ~F.col("failed") & ~F.col("host_blocked"))
 
 
@@ -107,15 +110,21 @@ def drop_low_quality(
     """The documents that ``assess_quality`` keeps, with all their columns.
 
     Texts are measured a second time, which costs less than shuffling them to meet their verdicts.
+    The largest blocked hosts are filtered out by name, and only texts that may come from one of the
+    others take a join.
     """
-    judged = docs.select(
-        host_of(docs[origin]).alias("host"),
-        measure(text_column()).alias("measures"),
-        F.struct("*").alias("row"),
-    ).withColumn("failed", rules.failed(F.col("measures")))
-    blocked = host_verdicts(judged, rules).where("host_blocked").select("host")
+
+    def judged(rows: DataFrame) -> DataFrame:
+        measured = rows.withColumn("measures", measure(F.col("row.text").cast("string")))
+        return measured.withColumn("failed", rules.failed(F.col("measures")))
+
+    hosted = docs.select(host_of(docs[origin]).alias("host"), F.struct("*").alias("row"))
+    blocked = host_verdicts(judged(hosted), rules).where("host_blocked").select("host", "n_docs")
     blocked = materialize(blocked, "blocked-hosts")
-    return lookup(judged.where(~F.col("failed")), blocked, ["host"], "left_anti").select("row.*")
+    largest = [row.host for row in blocked.orderBy(F.desc("n_docs")).take(_LARGEST_BLOCKED_HOSTS)]
+    others = hosted.where(F.isnull("host") | ~F.col("host").isin(largest))
+    allowed = excluding(others, blocked.select("host"), ["host"])
+    return judged(allowed).where(~F.col("failed")).select("row.*")
 
 
 def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -130,6 +139,14 @@ def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) ->
     )
 
 
+def _with_host_verdicts(measured: DataFrame, hosts: DataFrame) -> DataFrame:
+    """A left join that salts the hot hosts. Rows without a host count as one, and match nothing."""
+    named = measured.fillna({"host": ""})
+    joined = salted_join([named, hosts], "host", find_hot_keys([named], "host"), last_optional=True)
+    columns = dict.fromkeys([*measured.columns, *hosts.columns])
+    return joined.withColumn("host", F.nullif("host", F.lit(""))).select(*columns)
+
+
 def fit_beta_prior(counts: DataFrame) -> BetaPrior:
     """Fit the spread of true failure rates to each host's ``n_failed`` of ``n_docs``, by moments.
 
@@ -168,7 +185,8 @@ def measure(text: Column) -> Column:
         blocks = (TextBlock.of(texts[rows]) for rows in block_slices(texts))
         return pa.concat_arrays([_measure_block(block) for block in blocks])
 
-    return text_measures(text)
+    # Spark would otherwise push a filter on the measures, and their cost, into every branch below.
+    return text_measures.asNondeterministic()(text)
 
 
 def _measure_block(block: TextBlock) -> pa.StructArray:

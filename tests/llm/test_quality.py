@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import quality
 from tallyhouse.llm.corpus import read_documents
 from tallyhouse.llm.quality import (
     MEASURES,
@@ -80,6 +81,30 @@ def test_only_a_host_with_enough_bad_pages_loses_its_good_ones(spark, chance):
     assert assessed.where("kept").count() == expected.count()
 
 
+def test_hot_hosts_are_split_without_changing_a_verdict(cluster_like_spark, chance, monkeypatch):
+    monkeypatch.setattr(quality, "_LARGEST_BLOCKED_HOSTS", 1)
+    records = {f"site{n}.test": (0, 3) for n in range(20)}
+    records |= {"hot.test": (5, 200), None: (5, 100), "farm.test": (90, 10), "barn.test": (45, 5)}
+    good = prose(chance, 10)
+    rows = [
+        (None, text, source)
+        for source, (n_bad, n_good) in records.items()
+        for text in ["junk"] * n_bad + [good] * n_good
+    ]
+    expected = [row for row in rows if row[1] == good and row[2] not in ("farm.test", "barn.test")]
+    docs = documents(cluster_like_spark, rows, SCHEMA).withColumn("tags", F.create_map())
+
+    assessed = assess_quality(docs)
+    assert "_salt" in assessed._jdf.queryExecution().executedPlan().toString()
+    assert bag(assessed, "host") == Counter((source,) for *_, source in rows)
+    assert bag(assessed.where("kept"), "host") == Counter((source,) for *_, source in expected)
+
+    kept = drop_low_quality(docs)
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert kept.columns == docs.columns
+    assert bag(kept, "doc_id", "text", "source") == Counter(expected)
+
+
 def test_a_value_at_a_limit_passes(spark, chance):
     phrase = prose(chance, 5)
     texts = [
