@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from ipaddress import AddressValueError, IPv6Address
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -63,6 +64,14 @@ def _ip(match: str) -> int:
     return len(match) if all(len(part) <= 3 and int(part) <= 255 for part in parts) else 0
 
 
+def _ipv6(match: str) -> int:
+    try:
+        IPv6Address(match)
+    except AddressValueError:
+        return 0
+    return len(match)
+
+
 def _iban(match: str) -> int:
     """A capitalised word after the account looks like one more group, so shorter ones are tried."""
     for prefix in reversed(list(accumulate(match.split(" "), "{} {}".format))):
@@ -94,7 +103,8 @@ class Recognizer(NamedTuple):
     base: bool = False
 
 
-_CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
+_CARD_WORDS = "amex card carte credit cvc cvv debit karte kreditkarte mastercard tarjeta visa"
+_IP_WORDS = "address client host ip server"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon teléfono telephone téléphone"
 
 # `++(*SKIP)` gives up a whole run when the rest fails, which keeps long runs from taking
@@ -115,7 +125,7 @@ RECOGNIZERS = (
         hint=r"[0-9](?:\.[0-9]+){3}",
         confirm=_ip,
         score=0.6,
-        context="address client host ip server",
+        context=_IP_WORDS,
         base=True,
     ),
     Recognizer(
@@ -152,6 +162,23 @@ RECOGNIZERS = (
         score=0.3,
         context=_CARD_WORDS,
     ),
+    # A card next to its expiry date or security code, which make the whole run of digits fail.
+    Recognizer(
+        kind="card",
+        pattern=r"(?<![0-9])[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}(?![0-9])",
+        hint=r"[0-9](?:[ -]?[0-9]){16}",
+        confirm=_card(16, 16),
+        score=0.4,
+        context=_CARD_WORDS,
+    ),
+    Recognizer(
+        kind="ip",
+        pattern=r"(?i)(?<!\w)[23f][0-9a-f]{3}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}(?!:?\w)",
+        hint=r"[0-9A-Fa-f]{4}:[0-9A-Fa-f]{0,4}:",
+        confirm=_ipv6,
+        score=0.6,
+        context=_IP_WORDS,
+    ),
     Recognizer(
         kind="phone",
         pattern=r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]{2,}+){1,4}+(?!\w)",

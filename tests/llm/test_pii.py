@@ -67,6 +67,15 @@ def test_validators_and_context_decide_the_added_kinds(spark):
         "Amex: 378282246310005": [("card", "378282246310005", 0.6)],
         "just 378282246310005": [],
         "Amex: 378282246310006": [],
+        "card 4111 1111 1111 1111 12/29": [("card", "4111 1111 1111 1111", 0.7)],
+        "cvv 738 4111-1111-1111-1111": [("card", "4111-1111-1111-1111", 0.7)],
+        # These 19 digits pass the checksum together, so they are one base finding.
+        "cvv 737 4111-1111-1111-1111": [("card", "737 4111-1111-1111-1111", 1.0)],
+        "card 4111 1111 1111 1112 12/29": [],
+        "rows 4111 1111 1111 1111 1111": [],
+        "from 2001:db8::8a2e:370:7334.": [("ip", "2001:db8::8a2e:370:7334", 0.6)],
+        "client [FE80::1]:443": [("ip", "FE80::1", 0.9)],
+        "at 2024:12:30 in std::deque": [],
         "call (555) 555-0134": [("phone", "(555) 555-0134", 0.6)],
         "call about invoice 555-555-0134": [],
         "call +1 (555) 555-0134": [("phone", "+1 (555) 555-0134", 0.9)],
@@ -77,7 +86,7 @@ def test_validators_and_context_decide_the_added_kinds(spark):
     assert dict(zip(cases, found_in(spark, cases))) == cases
 
 
-@pytest.mark.parametrize("run", ["a", "7", "7 ", "7.", "a@"])
+@pytest.mark.parametrize("run", ["a", "7", "7 ", "7.", "a@", "2001:"])
 def test_a_long_run_takes_linear_time(spark, run):
     (found,) = found_in(spark, [run * 100_000 + "9999, x@y.test, 1.2.3.4"])
     assert [text for _, text, _ in found[-2:]] == ["x@y.test", "1.2.3.4"]
