@@ -96,6 +96,9 @@ def in_blocks(
     for batch in batches:
         for rows in block_slices(batch["text"], block_bytes):
             yield batch[rows]
+    # Workers are reused, and would otherwise carry their greatest need into all later tasks.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:

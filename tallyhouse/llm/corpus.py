@@ -8,9 +8,26 @@ from pyspark.sql import functions as F
 # An id alone may be null or name several texts. Rows that agree in both are interchangeable.
 DOC_KEY = ("doc_id", "text_hash")
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 1 << 22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the Java heap, which at Spark's default size
+    takes hundreds of megabytes. No result depends on the setting, which lasts for the session.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    This also makes the session ``use_small_batches``.
+    """
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
