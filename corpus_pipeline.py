@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_benchmark, read_documents
+from tallyhouse.llm.corpus import read_benchmark, read_documents, use_small_batches
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.pii import redact_pii
@@ -26,6 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts go. A document without a source is judged alone, and repeated rows alike.
     """
+    use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -34,6 +35,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     It is the one with the smallest id, once, even if its row repeats. Texts without words all stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,16 +44,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and bring ``n_chars`` up to date. Every row stays; null stays null."""
+    use_small_batches(spark)
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ``ids``, null for a null text, and check that they decode to it."""
+    use_small_batches(spark)
     return encode_documents(docs, load_vocabulary())
 
 
