@@ -2,6 +2,9 @@
 
 A text is cut wherever the hash of the last few bytes is small. Cuts depend on content and not on
 position, so a passage falls into the same chunks whatever was inserted before it.
+
+Equal digests settle the inside of a repeat. Its ends share their chunks with other text, and a
+short repeat may hold no whole chunk, so what the digests leave open is searched byte by byte.
 """
 
 from __future__ import annotations
@@ -13,11 +16,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import CONTINUATION_BYTES, TextBlock, hash_spans, in_blocks, mix
 from tallyhouse.llm.corpus import DOC_KEY, keyed_texts
 from tallyhouse.llm.spans import copied_spans, cut_out, first_occurrences, merged_spans, recurring
+from tallyhouse.llm.suffix_dedup import repeated_spans
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.scratch import working_copies
 
 # The hash is shifted by one bit per byte, so its 16 bits remember the last 16 bytes.
@@ -44,33 +48,49 @@ def remove_repeated_chunks(
     min_run_bytes: int = 96,
     keep_first: bool = True,
 ) -> DataFrame:
-    """Remove the chunks whose digest occurred before, in the same text or one with a smaller id.
+    """Remove the passages that occurred before, in the same text or one with a smaller id.
 
-    Only runs of such chunks of at least ``min_run_bytes`` go, so that stock phrases don't leave
-    holes in sentences. Without ``keep_first`` the first occurrence goes too. Returns the columns of
-    ``cut_out``, with spans in bytes; no character is ever cut.
+    Every repeat of at least ``min_run_bytes``, which must be 16 or more, goes from its first byte
+    to its last. A shorter one stays, so that stock phrases don't leave holes in sentences, unless
+    it is a whole text that equals another. Without ``keep_first`` the first occurrence goes too.
+    The ``sizes`` change no result. Returns the columns of ``cut_out``, with spans in bytes; no
+    character is ever cut, so one that is only partly repeated stays.
 
     A null text stays null and an empty one empty. Documents without an id come last, and texts that
     share an id are ordered by their hash. Rows that repeat both id and text tie for first place and
     get the same result. Long texts are cut whole, other columns are ignored, and no documents give
     no rows.
     """
-    long_runs = F.filter("spans", lambda span: span.end - span.start >= min_run_bytes)
-    with working_copies(docs.sparkSession, "chunks") as store:
-        chunks = recurring(store(content_defined_chunks(docs, sizes)), "digest", store)
-        copies = copied_spans(chunks, first_occurrences(chunks, ["digest"]), ["digest"], keep_first)
-        removals = merged_spans(copies).withColumn("spans", long_runs)
-        return cut_out(docs, removals.where(F.size("spans") > 0))
-
+    if min_run_bytes < 16:
+        raise ValueError("min_run_bytes must be at least 16")
+    with working_copies(docs.sparkSession, "repeats") as store:
+        with working_copies(docs.sparkSession, "chunks") as store_briefly:
+            chunks = store_briefly(content_defined_chunks(docs, sizes, min_run_bytes - 1))
+            chunks = recurring(chunks, "digest", store_briefly)
+            firsts = store(first_occurrences(chunks, ["digest"]))
+            copies = store(copied_spans(chunks, firsts, ["digest"], keep_first=True))
+        rest = repeated_spans(docs, min_run_bytes, keep_first, store, known=copies)
+        removals = union_all([copies, rest] if keep_first else [copies, rest, firsts])
+        return cut_out(docs, merged_spans(removals), whole_characters=True)
+
+
+def content_defined_chunks(
+    docs: DataFrame, sizes: ChunkSizes = ChunkSizes(), overlap: int = 0
+) -> DataFrame:
+    """Cut every text into chunks: the ``DOC_KEY``, ``start``, ``end`` and a 64-bit ``digest``.
 
-def content_defined_chunks(docs: DataFrame, sizes: ChunkSizes = ChunkSizes()) -> DataFrame:
-    """Cut every text into chunks: the ``DOC_KEY``, ``start``, ``end`` and a 64-bit ``digest``."""
+    Each chunk also takes in the next ``overlap`` bytes of its text. One that then lies wholly
+    within the chunk before it is left out.
+    """
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
             block = TextBlock.of(batch["text"])
             starts, ends = _chunk_bounds(block, sizes)
             rows = np.searchsorted(block.offsets, starts, "right") - 1
+            ends = np.minimum(ends + overlap, block.offsets[rows + 1] - 1)
+            needed = (ends - starts > overlap) | (starts == block.offsets[rows])
+            starts, ends, rows = starts[needed], ends[needed], rows[needed]
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(rows) for name in DOC_KEY},

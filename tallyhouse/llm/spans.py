@@ -66,12 +66,13 @@ def total_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
 
 
-def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
+def cut_out(docs: DataFrame, removals: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove the byte ranges that ``merged_spans`` gave from the texts.
 
     The ranges are stored at once, so whatever they were derived from can then be freed.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans``, the remaining bytes as ``kept``, and
     the same as ``text``, in which U+FFFD stands for what is left of a character that was cut.
+    With ``whole_characters``, the ranges are narrowed so that none is.
     """
 
     @F.arrow_udf("binary")
@@ -82,6 +83,8 @@ def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
     possible, untouched = screen(keyed_texts(docs), removals, DOC_KEY)
     raw = F.col("text").cast("binary")
     cut = lookup(possible, removals, DOC_KEY, "left", nulls_match=True)
+    if whole_characters:
+        cut = cut.withColumn("spans", _narrowed_to_characters("spans", raw))
     cut = cut.withColumn("kept", remaining_bytes(raw, "spans"))
     spans = F.coalesce("spans", no_spans())
     return cut.unionByName(untouched.withColumn("kept", raw), allowMissingColumns=True).select(
@@ -94,6 +97,20 @@ def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
     )
 
 
+def _narrowed_to_characters(spans: Column | str, raw: Column) -> Column:
+    def boundary(position: Column, step: int) -> Column:
+        # A character has at most three continuation bytes.
+        tried = [position + step * distance for distance in range(3)]
+        values = [F.substring(raw, (at + 1).cast("int"), 1) for at in tried]
+        opens = [~value.between(F.lit(b"\x80"), F.lit(b"\xbf")) for value in values]
+        return F.coalesce(*map(F.when, opens, tried), position + step * 3)
+
+    def narrowed(span: Column) -> Column:
+        return F.struct(boundary(span.start, 1).alias("start"), boundary(span.end, -1).alias("end"))
+
+    return F.transform(spans, narrowed)
+
+
 def _without(raw: bytes | None, spans: list[dict] | None) -> bytes | None:
     if not spans:
         return raw

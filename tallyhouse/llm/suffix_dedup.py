@@ -35,7 +35,7 @@ from tallyhouse.llm.arrays import (
     run_starts,
 )
 from tallyhouse.llm.corpus import DOC_KEY, keyed_texts
-from tallyhouse.llm.screening import matching
+from tallyhouse.llm.screening import matching, screen
 from tallyhouse.llm.spans import copied_spans, cut_out, first_occurrences, merged_spans, recurring
 from tallyhouse.llm.suffix_arrays import (
     longest_next_factors,
@@ -67,44 +67,85 @@ def remove_repeated_substrings(
     first place, and get the same result. Long texts are searched whole, other columns are ignored,
     and no documents give no rows.
     """
+    with working_copies(docs.sparkSession, "stretches") as store:
+        removals = repeated_spans(docs, min_bytes, keep_first, store, bucket_limit)
+        return cut_out(docs, merged_spans(removals))
+
+
+def repeated_spans(
+    docs: DataFrame,
+    min_bytes: int,
+    keep_first: bool,
+    store: Store,
+    bucket_limit: int = 512,
+    known: DataFrame | None = None,
+) -> DataFrame:
+    """Spans that cover the repeated windows of ``min_bytes``, and may overlap.
+
+    ``known`` are spans whose bytes also start earlier in the corpus. No window inside one of them
+    can be a first occurrence, so those windows are left out of both the search and the result.
+    """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
+    texts = keyed_texts(docs)
+    if known is not None:
+        texts = _with_skips(texts, known, min_bytes, store)
+    with working_copies(docs.sparkSession, "anchors") as store_briefly:
+        stretches = recurring(store_briefly(_stretches(texts, min_bytes)), "bucket", store)
     strip_width = _anchor_choices(min_bytes)
     removals, sortable = [], []
-    with working_copies(docs.sparkSession, "stretches") as store:
-        stretches = recurring(store(_stretches(docs, min_bytes)), "bucket", store)
-        while True:
-            firsts = store(first_occurrences(stretches, _IDENTITY))
-            removals.append(copied_spans(stretches, firsts, _IDENTITY, keep_first))
-            crowds = firsts.groupBy("bucket").agg(F.count("*").alias("crowd"))
-            rivals = lookup(firsts.drop("copies"), crowds.where(F.col("crowd") > 1), ["bucket"])
-            if "bytes" not in rivals.columns:
-                rivals = _with_bytes(rivals, docs, store)
-            rivals = store(rivals)
-            sortable.append(rivals.where(F.col("crowd") <= bucket_limit))
-            crowded = rivals.where(F.col("crowd") > bucket_limit)
-            # At a width of one, a bucket is a single window and all its stretches fold into one.
-            if crowded.isEmpty():
-                break
-            strip_width = math.ceil(strip_width / _STRIPS_PER_DIVISION)
-            stretches = _divided(crowded, strip_width, min_bytes)
-        removals.append(_matched_windows(union_all(sortable), min_bytes, keep_first, bucket_limit))
-        return cut_out(docs, merged_spans(union_all(removals)))
+    while True:
+        firsts = store(first_occurrences(stretches, _IDENTITY))
+        removals.append(copied_spans(stretches, firsts, _IDENTITY, keep_first))
+        crowds = firsts.groupBy("bucket").agg(F.count("*").alias("crowd"))
+        rivals = lookup(firsts.drop("copies"), crowds.where(F.col("crowd") > 1), ["bucket"])
+        if "bytes" not in rivals.columns:
+            rivals = _with_bytes(rivals, docs, store)
+        rivals = store(rivals)
+        sortable.append(rivals.where(F.col("crowd") <= bucket_limit))
+        crowded = rivals.where(F.col("crowd") > bucket_limit)
+        # At a width of one, a bucket is a single window and all its stretches fold into one.
+        if crowded.isEmpty():
+            break
+        strip_width = math.ceil(strip_width / _STRIPS_PER_DIVISION)
+        stretches = _divided(crowded, strip_width, min_bytes)
+    removals.append(_matched_windows(union_all(sortable), min_bytes, keep_first, bucket_limit))
+    return union_all(removals)
 
 
 def _anchor_choices(min_bytes: int) -> int:
     return min_bytes - min_bytes // 2 + 1
 
 
-def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Cover all windows with stretches. ``anchor`` counts from the stretch's start."""
+def _with_skips(texts: DataFrame, known: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """Add ``skips``, the ranges in which the windows of the ``known`` spans start, or null."""
+    starts = known.withColumn("end", F.col("end") - min_bytes + 1)
+    skips = store(merged_spans(starts.where(F.col("end") > F.col("start"))))
+    possible, others = screen(texts, skips, DOC_KEY)
+    marked = lookup(possible, skips, DOC_KEY, "left", nulls_match=True)
+    return union_all([marked, others]).withColumnRenamed("spans", "skips")
+
+
+def _window_starts(batch: pa.RecordBatch, block: TextBlock, min_bytes: int) -> np.ndarray:
+    windows = ranges(block.offsets[:-1], np.maximum(np.diff(block.offsets) - min_bytes, 0))
+    if "skips" not in batch.schema.names:
+        return windows
+    skips, counts = batch["skips"].flatten(), batch["skips"].value_lengths().fill_null(0)
+    starts, ends = skips.field("start").to_numpy(), skips.field("end").to_numpy()
+    wanted = np.ones(len(block.raw), np.bool_)
+    wanted[ranges(np.repeat(block.offsets[:-1], counts.to_numpy()) + starts, ends - starts)] = False
+    return windows[wanted[windows]]
+
+
+def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Cover all windows but the ``skips`` with stretches. ``anchor`` counts from their start."""
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches, _BLOCK_BYTES):
             block = TextBlock.of(batch["text"])
-            windows = ranges(block.offsets[:-1], np.maximum(np.diff(block.offsets) - min_bytes, 0))
+            windows = _window_starts(batch, block, min_bytes)
             anchors = _least_ahead(block.raw, _anchor_choices(min_bytes))[windows]
-            opens = run_starts(anchors)
+            opens = run_starts(anchors) | run_starts(windows - np.arange(len(windows)))
             starts, ends = windows[opens], windows[np.roll(opens, -1)] + min_bytes
             anchors = anchors[opens].astype(np.int64)
             rows = np.searchsorted(block.offsets, starts, "right") - 1
@@ -120,7 +161,7 @@ def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
                 }
             )
 
-    return keyed_texts(docs).mapInArrow(cover, _STRETCH)
+    return texts.mapInArrow(cover, _STRETCH)
 
 
 def _least_ahead(raw: bytes, width: int) -> np.ndarray:

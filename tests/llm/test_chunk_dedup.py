@@ -1,6 +1,8 @@
 """Content-defined chunks against a byte-by-byte chunker, and the passages that they catch."""
 
 from collections import Counter
+from itertools import accumulate
+from string import ascii_lowercase
 
 import pytest
 
@@ -10,7 +12,7 @@ from tallyhouse.llm.chunk_dedup import (
     gear_hashes,
     remove_repeated_chunks,
 )
-from tests.llm.corpora import documents, odd_rows, prose, runs_of
+from tests.llm.corpora import documents, edited, odd_rows, prose, runs_of
 from tests.support import bag
 
 GEAR = [int(gear_hashes(bytes([value]))[0]) for value in range(256)]
@@ -30,6 +32,27 @@ def sequential_chunks(text, sizes=ChunkSizes()):
     return chunks
 
 
+def repeats_by_brute_force(texts, keep_first, width=96):
+    raws = [text.encode() for text in texts]
+    windows = [[raw[i : i + width] for i in range(max(len(raw) - width, 0) + 1)] for raw in raws]
+    counts, seen, expected = Counter(w for its in windows for w in its), set(), {}
+    for doc_id, raw in enumerate(raws):
+        flags = [False] * len(raw)
+        for start, window in enumerate(windows[doc_id]):
+            if window in seen if keep_first else counts[window] > 1:
+                flags[start : start + width] = [True] * len(window)
+            seen.add(window)
+        bounds = list(accumulate((len(letter.encode()) for letter in texts[doc_id]), initial=0))
+        inside = [[at for at in bounds if start <= at <= end] for start, end in runs_of(flags)]
+        expected[doc_id] = [(its[0], its[-1]) for its in inside]
+    return expected
+
+
+def removed_spans(spark, texts, keep_first=True):
+    cut = remove_repeated_chunks(documents(spark, list(enumerate(texts))), keep_first=keep_first)
+    return {row.doc_id: list(map(tuple, row.spans)) for row in cut.collect()}
+
+
 def test_chunks_equal_those_of_a_sequential_chunker(spark, chance):
     rows = [*odd_rows(chance), (1, "a" * 1000), (2, "x" + "\N{GRINNING FACE}" * 300)]
     chunks = content_defined_chunks(documents(spark, rows))
@@ -39,19 +62,34 @@ def test_chunks_equal_those_of_a_sequential_chunker(spark, chance):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_removals_equal_a_pass_over_the_chunks_in_order(spark, chance, keep_first):
+def test_removals_equal_a_pass_over_all_windows_in_order(spark, chance, keep_first):
     passages = [prose(chance, chance.randrange(5, 80)) for _ in range(25)]
     texts = [" ".join([prose(chance, 9), *chance.choices(passages, k=3)]) for _ in range(30)]
-    chunks = [[text.encode()[a:b] for a, b in sequential_chunks(text)] for text in texts]
-    counts, seen, expected = Counter(sum(chunks, [])), set(), {}
-    for doc_id, its_chunks in enumerate(chunks):
-        flags = []
-        for chunk in its_chunks:
-            flags += [chunk in seen if keep_first else counts[chunk] > 1] * len(chunk)
-            seen.add(chunk)
-        expected[doc_id] = [(start, end) for start, end in runs_of(flags) if end - start >= 96]
-    cut = remove_repeated_chunks(documents(spark, list(enumerate(texts))), keep_first=keep_first)
-    assert {row.doc_id: list(map(tuple, row.spans)) for row in cut.collect()} == expected
+    texts += [texts[0], edited(chance, texts[1], 3), "ab" * 400]
+    assert removed_spans(spark, texts, keep_first) == repeats_by_brute_force(texts, keep_first)
+
+
+def test_a_passage_goes_whole_from_the_least_length_on_wherever_the_cuts_fall(spark, chance):
+    passages = ["".join(chance.choices(ascii_lowercase, k=size)) for size in range(90, 200)]
+    texts = [f"({passage})" for passage in passages] + [f"<<<{passage}>" for passage in passages]
+    expected = [[] for _ in passages] + [[(3, 3 + len(p))] * (len(p) >= 96) for p in passages]
+    assert removed_spans(spark, texts) == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_short_text_goes_only_as_a_copy_of_a_whole_text(spark, keep_first):
+    short = "kato mire suna lope dami rena kasu tolo pemi"
+    whole = [(0, len(short))]
+    texts = [short, short, f"{short} nada", short[:-5], "", ""]
+    expected = [[] if keep_first else whole, whole, [], [], [], []]
+    assert removed_spans(spark, texts, keep_first) == dict(enumerate(expected))
+
+
+def test_a_character_that_is_only_partly_repeated_stays(spark, chance):
+    passage = prose(chance, 20)
+    # The characters on either side of the passage differ only in their outermost byte.
+    texts = [f"\U0001f600{passage}\U0001f600", f"\U0005f600{passage}\U0001f601"]
+    assert removed_spans(spark, texts) == {0: [], 1: [(4, 4 + len(passage.encode()))]}
 
 
 def test_shifted_passages_are_caught_and_other_rows_are_left_alone(spark, chance):
