@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import row_digest
+from tallyhouse.operators.reconcile import reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.staging import stage, staged_table
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
 from tallyhouse.sources.inputs import FEEDS, ITEMS
 from tallyhouse.sources.schemas import conform
+from tallyhouse.sources.scratch import working_copies
 from tests.support import bag, frame, settings
 
 ROWS = 10_000
@@ -77,3 +79,16 @@ def test_a_digest_tells_where_a_null_or_a_letter_stands(spark):
     rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None), ("", None), (None, "")]
     digests = frame(spark, "x string, y string", rows).select(row_digest(["x", "y"]))
     assert len(bag(digests)) == len(rows)
+
+
+def test_repeated_keys_are_reconciled_without_shuffling_the_equal_rows(spark):
+    source = feed_rows(spark, ITEMS)
+    target = source.union(feed_rows(spark, ITEMS, 1, day=2)).union(feed_rows(spark, ITEMS, 2))
+    target = target.withColumn("order_id", F.col("order_id").cast("int"))
+    values = ["order_id", "product_code"]
+    with shuffling_less_than(spark, 2 * TEXT_BYTES), working_copies(spark, "test") as store:
+        found = reconcile_repeated_keys(source, target, ["item_id"], values, store).collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 1, 3, 0, 2, "COUNT_DIFFERS", ["product_code"]),
+        (1, 1, 2, 0, 1, "COUNT_DIFFERS", []),
+    ]
