@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import US_FAULT, GrossRule
-from tallyhouse.operators.joins import lookup, union_all, with_keys_in
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.key_filter import pick_keys
 from tallyhouse.plans.loads.changes import has_bookmarks, note_touched
 from tallyhouse.plans.loads.fact_upsert import fact_target
 from tallyhouse.plans.loads.staging import staged_table
@@ -80,8 +81,12 @@ def _personal_tables(warehouse: Warehouse) -> list[Table]:
 
 
 def _erase_from(table: Table, accounts: DataFrame) -> None:
-    blanks = {name: F.lit(None) for name in PERSONAL_COLUMNS if name in table.schema.names}
-    stored = table.read()
-    named = with_keys_in(stored.where(present(F.coalesce(*blanks))), accounts, table.keys)
-    if not named.isEmpty():
-        table.merge(with_keys_in(stored, accounts, table.keys).withColumns(blanks))
+    blank = F.lit(None).cast("string")
+    blanks = {name: blank for name in PERSONAL_COLUMNS if name in table.schema.names}
+    theirs = pick_keys(table.read(), accounts, table.keys)
+    marked = theirs.withColumn("_was_named", present(F.coalesce(*blanks)))
+    with working_copies(table.spark, "erased-rows") as store:
+        # The rows are blanked before they are stored, so that a stop leaves no further copy behind.
+        erased = store(marked.withColumns(blanks))
+        if not erased.where("_was_named").isEmpty():
+            table.merge(erased)

@@ -1,5 +1,6 @@
 """A small change to large tables must not send those tables through a shuffle."""
 
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -10,9 +11,11 @@ from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.staging import stage, staged_table
+from tallyhouse.plans.loads.targets import append_sales
+from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
-from tallyhouse.sources.inputs import FEEDS, ITEMS
-from tallyhouse.sources.schemas import conform
+from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS
+from tallyhouse.sources.schemas import SALES, conform
 from tallyhouse.sources.scratch import working_copies
 from tests.support import bag, frame, settings
 
@@ -92,3 +95,13 @@ def test_repeated_keys_are_reconciled_without_shuffling_the_equal_rows(spark):
         (0, 1, 3, 0, 2, "COUNT_DIFFERS", ["product_code"]),
         (1, 1, 2, 0, 1, "COUNT_DIFFERS", []),
     ]
+
+
+def test_an_erasure_shuffles_only_its_accounts_rows(spark, staged):
+    upsert_fact(staged)
+    append_sales(staged, frame(spark, SALES, [{"customer_id": 7, "customer_name": "x"}]))
+    with shuffling_less_than(spark, TEXT_BYTES / 10):
+        erase_customers(staged, frame(spark, "customer_id long", [(7,)]))
+    for table in (staged_table(staged, CUSTOMERS), fact_target(staged)):
+        assert table.read().count() == ROWS
+        assert bag(table.read().where(F.isnull("customer_name")), "customer_id") == Counter([(7,)])
