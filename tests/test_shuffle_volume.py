@@ -11,7 +11,7 @@ from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.staging import stage, staged_table
-from tallyhouse.plans.loads.targets import append_sales
+from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
 from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
 from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS
@@ -105,3 +105,13 @@ def test_an_erasure_shuffles_only_its_accounts_rows(spark, staged):
     for table in (staged_table(staged, CUSTOMERS), fact_target(staged)):
         assert table.read().count() == ROWS
         assert bag(table.read().where(F.isnull("customer_name")), "customer_id") == Counter([(7,)])
+
+
+def test_a_purge_shuffles_keys_but_not_the_fact(spark, staged):
+    items = staged_table(staged, ITEMS)
+    items.replace(items.read().withColumn("product_code", F.lit("A")))
+    upsert_fact(staged)
+    stage(staged, ITEMS, feed_rows(spark, ITEMS, 1, day=2))
+    with shuffling_less_than(spark, TEXT_BYTES):
+        assert bag(purge_stale_rows(staged)) == Counter([("0A", 1, None)])
+    assert fact_target(staged).read().count() == ROWS - 1
