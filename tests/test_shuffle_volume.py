@@ -115,3 +115,21 @@ def test_a_purge_shuffles_keys_but_not_the_fact(spark, staged):
     with shuffling_less_than(spark, TEXT_BYTES):
         assert bag(purge_stale_rows(staged)) == Counter([("0A", 1, None)])
     assert fact_target(staged).read().count() == ROWS - 1
+
+
+def test_a_fact_upsert_shuffles_only_the_touched_orders(spark, staged):
+    customers = staged_table(staged, CUSTOMERS)
+    customers.replace(customers.read().withColumn("customer_name", F.lit("x")))
+    upsert_fact(staged)
+    stage(staged, CUSTOMERS, feed_rows(spark, CUSTOMERS, 3, day=2))
+    with shuffling_less_than(spark, TEXT_BYTES):
+        upsert_fact(staged)
+    names = bag(fact_target(staged).read(), "customer_name")
+    assert sorted(names.values()) == [1, 1, 1, ROWS - 3]
+
+
+def test_staging_notes_what_it_replaces_without_shuffling_the_staged_table(spark, staged):
+    upsert_fact(staged)
+    with shuffling_less_than(spark, ROWS):
+        stage(staged, ITEMS, feed_rows(spark, ITEMS, 1, day=2))
+    assert sorted(bag(staged_table(staged, ITEMS).read(), "updated_ts").values()) == [1, ROWS - 1]
