@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.batch import FIRST_LOAD
 from tallyhouse.functions.money import FLAT_GROSS, US_FAULT, GrossRule
 from tallyhouse.operators.incremental import net_changes
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.key_filter import pick_at_least, pick_keys
 from tallyhouse.plans.loads.changes import Bookmark, orders_with_new_headers
 from tallyhouse.plans.loads.marts import build_fact
 from tallyhouse.plans.loads.staging import catch_up_all, read_staged, stage_all, staged_table
@@ -47,13 +48,12 @@ class RefreshedFact:
         staged, stored = read_staged(self.warehouse), self.table.required().read()
         with working_copies(self.warehouse.spark, "fact-refresh") as store:
             order_ids = store(self._outdated_orders(staged, stored))
-
-            def of_orders(rows: DataFrame) -> DataFrame:
-                return lookup(rows, order_ids, ["order_id"], "left_semi")
-
-            affected = Feeds(staged.customers, *map(of_orders, staged[1:]))
-            rebuilt = store(build_fact(affected, self.rule))
-            self.changes.replace(net_changes(of_orders(stored), rebuilt), load_nr)
+            orders = store(pick_keys(staged.orders, order_ids, ["order_id"]))
+            # The join with these orders drops the items and payments of any others.
+            children = (pick_at_least(rows, order_ids, ["order_id"]) for rows in staged[2:])
+            rebuilt = store(build_fact(Feeds(staged.customers, orders, *children), self.rule))
+            outdated = pick_keys(stored, order_ids, ["order_id"])
+            self.changes.replace(net_changes(outdated, rebuilt), load_nr)
             self.table.merge(rebuilt, load_nr, delete=order_ids)
         self.bookmark.advance(self.rule)
 

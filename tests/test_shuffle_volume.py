@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
+from tallyhouse.plans.loads.refresh import RefreshedFact
 from tallyhouse.plans.loads.staging import stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
 from tallyhouse.plans.upkeep.erasure import erase_customers
@@ -128,6 +129,17 @@ def test_a_fact_upsert_shuffles_only_the_touched_orders(spark, staged):
     assert sorted(names.values()) == [1, 1, 1, ROWS - 3]
 
 
+def test_a_refresh_shuffles_only_the_touched_orders(spark, staged):
+    customers = staged_table(staged, CUSTOMERS)
+    customers.replace(customers.read().withColumn("customer_name", F.lit("x")))
+    fact = RefreshedFact(staged)
+    fact.create()
+    stage(staged, ITEMS, feed_rows(spark, ITEMS, 1, day=2))
+    with shuffling_less_than(spark, TEXT_BYTES):
+        fact.refresh()
+    assert bag(fact.changes.read(), "order_id", "change_cnt") == Counter([(0, -1), (0, 1)])
+
+
 def test_staging_notes_what_it_replaces_without_shuffling_the_staged_table(spark, staged):
     upsert_fact(staged)
     with shuffling_less_than(spark, ROWS):
