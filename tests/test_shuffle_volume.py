@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import row_digest
-from tallyhouse.operators.reconcile import reconcile_repeated_keys
+from tallyhouse.operators.reconcile import compare_keys, reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.refresh import RefreshedFact
 from tallyhouse.plans.loads.staging import stage, staged_table
@@ -140,6 +140,19 @@ def test_a_refresh_shuffles_only_the_touched_orders(spark, staged):
     assert bag(fact.changes.read(), "order_id", "change_cnt") == Counter([(0, -1), (0, 1)])
 
 
+def test_keys_are_compared_without_shuffling_the_equal_rows(spark):
+    source = feed_rows(spark, ITEMS)
+    target = source.withColumn("quantity", F.when(F.col("item_id") == 7, 2)).where("item_id > 0")
+    with shuffling_less_than(spark, 2 * TEXT_BYTES), working_copies(spark, "test") as store:
+        compared = compare_keys(source, target, ["item_id"], ["product_code", "quantity"], store)
+        found = sorted(map(tuple, compared.collect()))
+    assert len(found) == ROWS
+    assert [row for row in found if row[1:] != (1, 1, "MATCH", None)] == [
+        (0, 1, 0, "SOURCE_ONLY", None),
+        (7, 1, 1, "CHANGED", [("quantity", None, "2")]),
+    ]
+
+
 def test_staging_notes_what_it_replaces_without_shuffling_the_staged_table(spark, staged):
     upsert_fact(staged)
     with shuffling_less_than(spark, ROWS):
