@@ -159,7 +159,7 @@ def recover_late_rows(warehouse: Warehouse, feed: Feed, delivered: DataFrame) ->
     """
     table = staged_table(warehouse, feed)
     candidates = conform(delivered, feed.schema).where(present(feed.key))
-    staged = with_keys_in(table.read(), candidates, table.keys)
+    staged = pick_keys(table.read(), candidates, table.keys)
     marks = staged.groupBy(feed.key).agg(F.max(feed.cursor).alias("staged_ts"))
     newest = greatest_per_key(candidates, table.keys, [feed.cursor])
     nothing_new = F.equal_null("staged_ts", F.greatest("staged_ts", feed.cursor))

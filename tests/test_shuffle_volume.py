@@ -11,7 +11,7 @@ from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import compare_keys, reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.refresh import RefreshedFact
-from tallyhouse.plans.loads.staging import stage, staged_table
+from tallyhouse.plans.loads.staging import recover_late_rows, stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
 from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
@@ -153,6 +153,12 @@ def test_keys_are_compared_without_shuffling_the_equal_rows(spark):
     ]
 
 
+def test_late_rows_are_recovered_without_shuffling_the_staged_table(spark, staged):
+    with shuffling_less_than(spark, ROWS):
+        recovered = recover_late_rows(staged, ITEMS, feed_rows(spark, ITEMS, 1, day=2))
+    assert bag(recovered, "item_id") == Counter([(0,)])
+
+
 def test_staging_notes_what_it_replaces_without_shuffling_the_staged_table(spark, staged):
     upsert_fact(staged)
     with shuffling_less_than(spark, ROWS):
