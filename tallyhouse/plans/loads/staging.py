@@ -16,7 +16,7 @@ from tallyhouse.operators.incremental import (
     for_batch,
     greatest_per_key,
 )
-from tallyhouse.operators.joins import lookup, union_all, with_keys_in
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.key_filter import pick_keys
 from tallyhouse.plans.loads.changes import has_bookmarks, note_touched
 from tallyhouse.session import run_together
@@ -121,7 +121,7 @@ class LatestVersions:
         if self.table.has_load(load_nr):
             return
         keyed = rows.where(present(*keys))
-        versions = with_keys_in(self.table.read(), keyed, keys).unionByName(keyed)
+        versions = pick_keys(self.table.read(), keyed, keys).unionByName(keyed)
         with working_copies(self.table.spark, "newest-versions") as store:
             self.table.merge(store(greatest_per_key(versions, keys, ["updated_ts"])), load_nr)
 

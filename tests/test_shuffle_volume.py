@@ -11,7 +11,7 @@ from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import compare_keys, reconcile_repeated_keys
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.refresh import RefreshedFact
-from tallyhouse.plans.loads.staging import recover_late_rows, stage, staged_table
+from tallyhouse.plans.loads.staging import LatestVersions, recover_late_rows, stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
 from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
@@ -164,3 +164,11 @@ def test_staging_notes_what_it_replaces_without_shuffling_the_staged_table(spark
     with shuffling_less_than(spark, ROWS):
         stage(staged, ITEMS, feed_rows(spark, ITEMS, 1, day=2))
     assert sorted(bag(staged_table(staged, ITEMS).read(), "updated_ts").values()) == [1, ROWS - 1]
+
+
+def test_newest_versions_are_kept_without_shuffling_the_stored_ones(spark, warehouse):
+    latest = LatestVersions(warehouse, ITEMS, "latest")
+    latest.load(feed_rows(spark, ITEMS))
+    with shuffling_less_than(spark, ROWS):
+        latest.load(feed_rows(spark, ITEMS, 1, day=2))
+    assert sorted(bag(latest.table.read(), "updated_ts").values()) == [1, ROWS - 1]
