@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tallyhouse.operators.incremental import greatest_per_key
-from tallyhouse.operators.joins import with_keys_in
+from tallyhouse.operators.key_filter import pick_keys
 from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.schemas import BIGINT, schema_of
 from tallyhouse.sources.tables import Warehouse
@@ -47,7 +47,7 @@ class BucketedRows:
         buckets = batch.agg(F.collect_set(self._bucket())).first()[0]
         listed = ", ".join(map(str, buckets)) or "NULL"
         nearby = self.table.read().where(f"bucket IN ({listed})").drop("bucket")
-        return with_keys_in(nearby, batch, [self.key], nulls_match=True)
+        return pick_keys(nearby, batch, [self.key], nulls_match=True)
 
     def _bucket(self) -> Column:
         run = F.coalesce(F.shiftright(self.key, _RUN_BITS), F.lit(-1))

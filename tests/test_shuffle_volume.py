@@ -18,6 +18,7 @@ from tallyhouse.plans.upkeep.rebuild import rebuild_tables
 from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS
 from tallyhouse.sources.schemas import SALES, conform
 from tallyhouse.sources.scratch import working_copies
+from tallyhouse.streaming.state import BucketedRows
 from tests.support import bag, frame, settings
 
 ROWS = 10_000
@@ -172,3 +173,11 @@ def test_newest_versions_are_kept_without_shuffling_the_stored_ones(spark, wareh
     with shuffling_less_than(spark, ROWS):
         latest.load(feed_rows(spark, ITEMS, 1, day=2))
     assert sorted(bag(latest.table.read(), "updated_ts").values()) == [1, ROWS - 1]
+
+
+def test_an_increment_that_meets_every_bucket_shuffles_only_its_own_rows(spark, warehouse):
+    state = BucketedRows(warehouse, "state", "item_id", ITEMS.schema)
+    state.append(feed_rows(spark, ITEMS), 0)
+    scattered = feed_rows(spark, ITEMS).where("item_id % 64 = 0")
+    with shuffling_less_than(spark, TEXT_BYTES / 4):
+        assert bag(state.matching(scattered)) == bag(scattered)
