@@ -9,6 +9,7 @@ from tallyhouse.operators.key_filter import drop_keys, pick_at_least, pick_keys
 from tallyhouse.plans.consistency.comparison import consistency_job
 from tallyhouse.plans.loads.refresh import fact_incremental_refresh
 from tallyhouse.plans.upkeep.balances import reconcile_warehouse
+from tallyhouse.plans.upkeep.sql import UNPAIRED_KEYS
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import BIGINT, TEXT, schema_of
 from tests.support import assert_matches_sql, bag, frame, settings
@@ -56,8 +57,10 @@ def test_a_merge_keeps_the_rows_and_files_that_were_suspected_wrongly(
 
 
 def test_loads_and_comparisons_match_their_sql(spark, awkward_dir):
+    statements = {**STATEMENTS, reconcile_warehouse: UNPAIRED_KEYS}
+
     def compare(job):
-        return lambda: assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+        return lambda: assert_matches_sql(job(spark, awkward_dir), statements[job], awkward_dir)
 
     jobs = reconcile_warehouse, fact_incremental_refresh, consistency_job
     run_together(spark, map(compare, jobs))
