@@ -13,6 +13,7 @@ from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.refresh import RefreshedFact
 from tallyhouse.plans.loads.staging import LatestVersions, recover_late_rows, stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
+from tallyhouse.plans.upkeep.balances import balance_marts
 from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
 from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS
@@ -181,3 +182,18 @@ def test_an_increment_that_meets_every_bucket_shuffles_only_its_own_rows(spark,
     scattered = feed_rows(spark, ITEMS).where("item_id % 64 = 0")
     with shuffling_less_than(spark, TEXT_BYTES / 4):
         assert bag(state.matching(scattered)) == bag(scattered)
+
+
+def test_a_balance_shuffles_no_totals_of_outdated_summaries(spark, warehouse):
+    fact = fact_target(warehouse)
+    fact.replace(frame(spark, fact.schema, [{"order_id": 0}]))
+    for copy_nr in range(8):
+        noise = F.xxhash64("id", F.lit(copy_nr))
+        values = {"order_id": F.col("id"), "total_qty": F.lit(copy_nr), "total_amount": noise}
+        columns = [values.get(name, F.lit(None)).alias(name) for name in SALES.names]
+        append_sales(warehouse, spark.range(copy_nr, ROWS, numPartitions=1).select(columns))
+    with shuffling_less_than(spark, 2 * TEXT_BYTES):
+        balances = bag(balance_marts(warehouse), "order_id", "sales_cnt", "sales_qty", "status")
+    assert balances == Counter(
+        (order, 1, min(order, 7), "SALES_ONLY" if order else "DIFFERS") for order in range(ROWS)
+    )
