@@ -13,6 +13,7 @@ from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.refresh import RefreshedFact
 from tallyhouse.plans.loads.staging import LatestVersions, recover_late_rows, stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
+from tallyhouse.plans.upkeep import names as table_names
 from tallyhouse.plans.upkeep.balances import balance_marts
 from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
@@ -197,3 +198,13 @@ def test_a_balance_shuffles_no_totals_of_outdated_summaries(spark, warehouse):
     assert balances == Counter(
         (order, 1, min(order, 7), "SALES_ONLY" if order else "DIFFERS") for order in range(ROWS)
     )
+
+
+def test_neighbouring_ids_are_counted_exactly_without_shuffling_each(spark):
+    session = spark.newSession()
+    odd_ids = [{"item_id": key} for key in (None, 0, -1, -1, -64, -65, -(2**63), 2**63 - 1)]
+    items = feed_rows(session, ITEMS).union(frame(session, ITEMS.schema, odd_ids))
+    items.createOrReplaceTempView("stg_order_item")
+    with shuffling_less_than(spark, ROWS):
+        figures = bag(table_names.table_figures(session, "stg_order_item"))
+    assert figures == Counter([("stg_order_item", ROWS + 8, ROWS + 5, None)])
