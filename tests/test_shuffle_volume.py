@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import compare_keys, reconcile_repeated_keys
+from tallyhouse.plans.loads import staging, targets
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
+from tallyhouse.plans.loads.marts import build_sales
 from tallyhouse.plans.loads.refresh import RefreshedFact
 from tallyhouse.plans.loads.staging import LatestVersions, recover_late_rows, stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
@@ -208,3 +210,23 @@ def test_neighbouring_ids_are_counted_exactly_without_shuffling_each(spark):
     with shuffling_less_than(spark, ROWS):
         figures = bag(table_names.table_figures(session, "stg_order_item"))
     assert figures == Counter([("stg_order_item", ROWS + 8, ROWS + 5, None)])
+
+
+def assert_last_summary_is_current(warehouse):
+    appended = targets.sales_target(warehouse).read_last_write()
+    assert bag(appended) == bag(build_sales(staging.read_staged(warehouse)))
+
+
+def test_a_further_sales_summary_shuffles_only_the_touched_orders(spark, staged):
+    customers = staged_table(staged, CUSTOMERS)
+    targets.append_staged_sales(staged)
+    # No note is taken of this change, so the previous summary must not be relied on.
+    customers.replace(customers.read().withColumn("customer_name", F.lit("x")))
+    targets.append_staged_sales(staged)
+    assert_last_summary_is_current(staged)
+
+    stage(staged, CUSTOMERS, feed_rows(spark, CUSTOMERS, 9, day=2).where("customer_id > 6"))
+    stage(staged, ITEMS, feed_rows(spark, ITEMS, 3, day=2).withColumn("order_id", F.lit(5)))
+    with shuffling_less_than(spark, TEXT_BYTES / 2):
+        targets.append_staged_sales(staged)
+    assert_last_summary_is_current(staged)
