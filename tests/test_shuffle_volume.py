@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import row_digest
 from tallyhouse.operators.reconcile import compare_keys, reconcile_repeated_keys
+from tallyhouse.plans.audits import sums
 from tallyhouse.plans.loads import staging, targets
 from tallyhouse.plans.loads.fact_upsert import fact_target, upsert_fact
 from tallyhouse.plans.loads.marts import build_sales
@@ -21,7 +22,7 @@ from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
 from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS
 from tallyhouse.sources.schemas import SALES, conform
-from tallyhouse.sources.scratch import working_copies
+from tallyhouse.sources.scratch import reused, working_copies
 from tallyhouse.streaming.state import BucketedRows
 from tests.support import bag, frame, settings
 
@@ -230,3 +231,14 @@ def test_a_further_sales_summary_shuffles_only_the_touched_orders(spark, staged)
     with shuffling_less_than(spark, TEXT_BYTES / 2):
         targets.append_staged_sales(staged)
     assert_last_summary_is_current(staged)
+
+
+def test_sum_details_after_their_header_shuffle_only_the_failing_orders(spark):
+    baskets = spark.range(ROWS).selectExpr("id AS order_id", "nullif(id, 4) AS item_sum")
+    extra = [(1, 0), (1, 0), (2, 9), (3, None), (4, 1), (None, 1), (-1, 1)]
+    sales = frame(spark, "order_id long, total_amount long", extra).union(baskets)
+    with reused(sums.sold_orders(baskets, sales)) as sold:
+        assert sums.sum_counts(baskets, sales, sold).first().total_cnt == ROWS + len(extra)
+        with shuffling_less_than(spark, ROWS):
+            details = bag(sums.sum_failures(baskets, sales, sold))
+    assert details == Counter([(1, "1", 1, 0), (1, "1", 1, 0), (2, "2", 2, 9)])
