@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# These repeat just often enough for Parquet to choose a dictionary, and too rarely to repay one.
+_WITHOUT_DICTIONARY = (
+    "order_id",
+    "order_created_ts",
+    "payment_ts",
+    "fct_order_sk",
+)
+
 # Version 2 stores rising ids, times and keys as differences, which leaves far less to compress.
-COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "PARQUET_2_0",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _WITHOUT_DICTIONARY},
+}
 
 
 def _resolve(spark: SparkSession, path: str):

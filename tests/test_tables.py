@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import upsert
+from tallyhouse.sources import schemas
 from tallyhouse.sources.schemas import BIGINT, TEXT, conform, schema_of
 from tallyhouse.sources.scratch import scratch_folder, working_copies
 from tallyhouse.sources.tables import PartitionedTable, Warehouse
@@ -138,3 +139,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def stored_bytes_per_row(warehouse, field) -> float:
+    """What a column takes on disk if its values rise and each comes three times."""
+    rows, value = 30_000, F.expr("id div 3")
+    if field.dataType == schemas.TIMESTAMP:
+        value = F.timestamp_seconds(value)
+    values = warehouse.spark.range(rows, numPartitions=1).select(value.alias(field.name))
+    (file,) = warehouse.table("t", schema_of(field)).store(values).inputFiles()
+    return Path(urlparse(file).path).stat().st_size / rows
+
+
+@pytest.mark.parametrize("name", ["order_id", "order_created_ts", "payment_ts", "fct_order_sk"])
+def test_the_facts_ids_and_times_are_stored_as_differences(warehouse, name):
+    assert stored_bytes_per_row(warehouse, schemas.FACT[name]) < 0.5
