@@ -20,7 +20,7 @@ from tallyhouse.plans.upkeep import names as table_names
 from tallyhouse.plans.upkeep.balances import balance_marts
 from tallyhouse.plans.upkeep.erasure import erase_customers
 from tallyhouse.plans.upkeep.rebuild import rebuild_tables
-from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS
+from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS, table_path
 from tallyhouse.sources.schemas import SALES, conform
 from tallyhouse.sources.scratch import reused, working_copies
 from tallyhouse.streaming.state import BucketedRows
@@ -242,3 +242,16 @@ def test_sum_details_after_their_header_shuffle_only_the_failing_orders(spark):
         with shuffling_less_than(spark, ROWS):
             details = bag(sums.sum_failures(baskets, sales, sold))
     assert details == Counter([(1, "1", 1, 0), (1, "1", 1, 0), (2, "2", 2, 9)])
+
+
+def test_sales_loads_shuffle_the_whole_feeds_only_once(spark, tmp_path):
+    data_dir = str(tmp_path)
+    for feed in FEEDS:
+        status = F.sha2(F.col(feed.key).cast("string"), 512)
+        texts = {"customer_name": F.lit("x"), "payment_status": status}
+        first = conform(feed_rows(spark, feed).withColumns(texts), feed.schema)
+        first.write.parquet(table_path(data_dir, feed.table_name))
+        later = feed_rows(spark, feed, 2, day=2).withColumn("etl_nr", F.col(feed.key) + 20250923001)
+        later.write.parquet(table_path(data_dir, feed.delivery_table_name))
+    with shuffling_less_than(spark, 8 * TEXT_BYTES):
+        assert targets.load_sales(spark, data_dir).count() == 3 * ROWS
