@@ -10,6 +10,8 @@ _WITHOUT_DICTIONARY = (
     "order_created_ts",
     "payment_ts",
     "fct_order_sk",
+    "payment_amount",
+    "total_amount",
 )
 
 # Version 2 stores rising ids, times and keys as differences, which leaves far less to compress.

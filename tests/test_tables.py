@@ -154,3 +154,10 @@ def stored_bytes_per_row(warehouse, field) -> float:
 @pytest.mark.parametrize("name", ["order_id", "order_created_ts", "payment_ts", "fct_order_sk"])
 def test_the_facts_ids_and_times_are_stored_as_differences(warehouse, name):
     assert stored_bytes_per_row(warehouse, schemas.FACT[name]) < 0.5
+
+
+@pytest.mark.parametrize(
+    "field", [schemas.PAYMENT["payment_amount"], schemas.SALES["total_amount"]]
+)
+def test_order_totals_are_stored_without_a_dictionary(warehouse, field):
+    assert stored_bytes_per_row(warehouse, field) < 0.5
