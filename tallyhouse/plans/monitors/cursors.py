@@ -78,22 +78,19 @@ def cursor_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_changes(feed: Feed, received: DataFrame, staged: DataFrame) -> DataFrame:
     """The keys whose newest received version is not the staged one, and why."""
-    stacked = union_all(
-        _cursors(feed, rows, F.lit(is_staged).alias("is_staged"))
-        for rows, is_staged in ((received, False), (staged, True))
-    )
-    keys = (
-        stacked.where(present("record_key"))
-        .groupBy("feed_nm", "record_key")
-        .agg(
-            F.max("is_staged").alias("is_staged"),
-            F.max("cursor").alias("newest_ts"),
-            F.max(F.when(F.col("is_staged"), F.col("cursor"))).alias("staged_ts"),
-        )
-    )
-    missed = keys.where(~(F.col("is_staged") & F.equal_null("staged_ts", "newest_ts")))
-    reason = F.when(F.col("is_staged"), "OUTDATED").otherwise("NEVER_LOADED")
-    return missed.select("feed_nm", "record_key", reason.alias("reason"), "newest_ts", "staged_ts")
+
+    def newest(rows: DataFrame, name: str) -> DataFrame:
+        keyed = _cursors(feed, rows).where(present("record_key"))
+        return keyed.groupBy("record_key").agg(F.max("cursor").alias(name))
+
+    # Each side shuffles only keys and cursors, and the join shares those two shuffles.
+    stored = newest(staged, "staged_ts").withColumn("is_staged", F.lit(True))
+    keys = newest(received, "newest_ts").join(stored, "record_key", "left")
+    nothing_new = F.equal_null("staged_ts", F.greatest("staged_ts", "newest_ts"))
+    missed = keys.where(F.isnull("is_staged") | ~nothing_new)
+    reason = F.when(F.col("is_staged"), "OUTDATED").otherwise("NEVER_LOADED").alias("reason")
+    feed_nm = F.lit(feed.name).alias("feed_nm")
+    return missed.select(feed_nm, "record_key", reason, "newest_ts", "staged_ts")
 
 
 def cursor_missed_changes(

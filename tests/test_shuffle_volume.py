@@ -16,6 +16,7 @@ from tallyhouse.plans.loads.marts import build_sales
 from tallyhouse.plans.loads.refresh import RefreshedFact
 from tallyhouse.plans.loads.staging import LatestVersions, recover_late_rows, stage, staged_table
 from tallyhouse.plans.loads.targets import append_sales, purge_stale_rows
+from tallyhouse.plans.monitors.cursors import missed_changes
 from tallyhouse.plans.upkeep import names as table_names
 from tallyhouse.plans.upkeep.balances import balance_marts
 from tallyhouse.plans.upkeep.erasure import erase_customers
@@ -24,7 +25,7 @@ from tallyhouse.sources.inputs import CUSTOMERS, FEEDS, ITEMS, table_path
 from tallyhouse.sources.schemas import SALES, conform
 from tallyhouse.sources.scratch import reused, working_copies
 from tallyhouse.streaming.state import BucketedRows
-from tests.support import bag, frame, settings
+from tests.support import bag, executed_plan, frame, settings
 
 ROWS = 10_000
 # A text of 128 hexadecimal digits can't be compressed to less.
@@ -255,3 +256,17 @@ def test_sales_loads_shuffle_the_whole_feeds_only_once(spark, tmp_path):
         later.write.parquet(table_path(data_dir, feed.delivery_table_name))
     with shuffling_less_than(spark, 8 * TEXT_BYTES):
         assert targets.load_sales(spark, data_dir).count() == 3 * ROWS
+
+
+def test_missed_changes_are_found_by_shuffling_only_keys_and_cursors(spark):
+    stored = feed_rows(spark, ITEMS).union(feed_rows(spark, ITEMS, 3)).where("item_id > 0")
+    received = feed_rows(spark, ITEMS, ROWS - 1).union(feed_rows(spark, ITEMS, 2, day=2))
+    missed = missed_changes(ITEMS, received, stored)
+    plan = executed_plan(missed)
+    assert plan.count("Exchange ") == plan.count("hashpartitioning(record_key") == 2
+    assert plan.count("partial_") == plan.count("partial_max(cursor") == 2
+    old, new = datetime(2025, 9, 1), datetime(2025, 9, 2)
+    assert sorted(map(tuple, missed.collect())) == [
+        ("order_item", 0, "NEVER_LOADED", new, None),
+        ("order_item", 1, "OUTDATED", new, old),
+    ]
