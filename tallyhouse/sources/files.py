@@ -12,6 +12,7 @@ _WITHOUT_DICTIONARY = (
     "fct_order_sk",
     "payment_amount",
     "total_amount",
+    "updated_ts",
 )
 
 # Version 2 stores rising ids, times and keys as differences, which leaves far less to compress.

@@ -161,3 +161,7 @@ def test_the_facts_ids_and_times_are_stored_as_differences(warehouse, name):
 )
 def test_order_totals_are_stored_without_a_dictionary(warehouse, field):
     assert stored_bytes_per_row(warehouse, field) < 0.5
+
+
+def test_change_times_are_stored_as_differences(warehouse):
+    assert stored_bytes_per_row(warehouse, schemas.ORDER_ITEM["updated_ts"]) < 0.5
