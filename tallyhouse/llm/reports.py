@@ -50,9 +50,13 @@ def repeated_chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each document loses when all copies of repeated 400-byte strings are removed."""
+    """Show what each document loses when all copies of repeated 400-byte strings are removed.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
     docs = read_documents(spark, data_dir)
-    return _removal_report(remove_repeated_substrings(docs, min_bytes=400, keep_first=False))
+    cut = remove_repeated_substrings(docs, min_bytes=400, keep_first=False, passage_words=51)
+    return _removal_report(cut, "n_repeated_words")
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +103,14 @@ def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
 
 
-def _removal_report(cut: DataFrame) -> DataFrame:
+def _removal_report(cut: DataFrame, *further: str) -> DataFrame:
     return cut.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+        *further,
     )
 
 

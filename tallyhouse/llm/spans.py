@@ -72,7 +72,8 @@ def cut_out(docs: DataFrame, removals: DataFrame, whole_characters: bool = False
     The ranges are stored at once, so whatever they were derived from can then be freed.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans``, the remaining bytes as ``kept``, and
     the same as ``text``, in which U+FFFD stands for what is left of a character that was cut.
-    With ``whole_characters``, the ranges are narrowed so that none is.
+    With ``whole_characters``, the ranges are narrowed so that none is. Any further columns of
+    ``removals`` follow, and are null for the documents that it doesn't list.
     """
 
     @F.arrow_udf("binary")
@@ -87,6 +88,7 @@ def cut_out(docs: DataFrame, removals: DataFrame, whole_characters: bool = False
         cut = cut.withColumn("spans", _narrowed_to_characters("spans", raw))
     cut = cut.withColumn("kept", remaining_bytes(raw, "spans"))
     spans = F.coalesce("spans", no_spans())
+    further = [name for name in removals.columns if name not in (*DOC_KEY, "spans")]
     return cut.unionByName(untouched.withColumn("kept", raw), allowMissingColumns=True).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -94,6 +96,7 @@ def cut_out(docs: DataFrame, removals: DataFrame, whole_characters: bool = False
         spans.alias("spans"),
         "kept",
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        *further,
     )
 
 

@@ -10,17 +10,19 @@ that any two which agree in their first ``min_bytes`` meet:
   stretches are folded into the first, so a million copies cost what two do.
 * A bucket that is still crowded is divided by longer shared parts of its windows.
 
-Each bucket then gets a suffix array of bounded size.
+Each bucket then gets a suffix array of bounded size. The same search finds repeated passages of
+words, by reading a text as the sequence of its words' hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -36,7 +38,14 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.corpus import DOC_KEY, keyed_texts
 from tallyhouse.llm.screening import matching, screen
-from tallyhouse.llm.spans import copied_spans, cut_out, first_occurrences, merged_spans, recurring
+from tallyhouse.llm.spans import (
+    copied_spans,
+    cut_out,
+    first_occurrences,
+    merged_spans,
+    recurring,
+    total_length,
+)
 from tallyhouse.llm.suffix_arrays import (
     longest_next_factors,
     longest_previous_factors,
@@ -52,8 +61,27 @@ _STRIPS_PER_DIVISION = 6
 _BLOCK_BYTES = 1 << 17
 
 
+class _Window(NamedTuple):
+    """A run of ``size`` symbols, each ``symbol_bytes`` long in the block that ``spell`` gives.
+
+    The block's offsets, and all positions in a search for such windows, count symbols.
+    """
+
+    size: int
+    symbol_bytes: int = 1
+    spell: Callable[[pa.Array], TextBlock] = TextBlock.of
+
+    @property
+    def anchor_choices(self) -> int:
+        return self.size - self.size // 2 + 1
+
+
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, bucket_limit: int = 512
+    docs: DataFrame,
+    min_bytes: int = 400,
+    keep_first: bool = True,
+    bucket_limit: int = 512,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` that also starts earlier in the corpus.
 
@@ -62,14 +90,32 @@ def remove_repeated_substrings(
     counts as well, so no copy remains. ``bucket_limit`` is the number of stretches from which a
     bucket is divided; it bounds memory and changes no result. Returns the columns of ``cut_out``.
 
+    A passage of many short words can repeat and still be too short to remove. ``passage_words``
+    adds the column ``n_repeated_words``: the input's words inside a run of that many which repeats
+    by the same rules, whatever ASCII white space separates them. It changes no other column.
+
     A null text stays null and an empty one empty. Documents without an id come last, and texts that
     share an id are ordered by their hash. Rows that repeat both id and text are copies that tie for
     first place, and get the same result. Long texts are searched whole, other columns are ignored,
     and no documents give no rows.
     """
-    with working_copies(docs.sparkSession, "stretches") as store:
-        removals = repeated_spans(docs, min_bytes, keep_first, store, bucket_limit)
-        return cut_out(docs, merged_spans(removals))
+    with working_copies(docs.sparkSession, "repeats") as store:
+
+        def repeats_of(window: _Window) -> DataFrame:
+            with working_copies(docs.sparkSession, "stretches") as store_briefly:
+                spans = _search(docs, window, keep_first, store_briefly, bucket_limit)
+                return store(merged_spans(spans))
+
+        if passage_words is None:
+            return cut_out(docs, repeats_of(_byte_window(min_bytes)))
+        windows = _byte_window(min_bytes), _word_window(passage_words)
+        removals, passages = map(repeats_of, windows)
+        counts = passages.select(*DOC_KEY, total_length("spans").alias("words"))
+        both = union_all([removals, counts]).groupBy(*DOC_KEY)
+        noted = both.agg(
+            F.any_value("spans", True).alias("spans"), F.max("words").alias("n_repeated_words")
+        )
+        return cut_out(docs, noted).fillna(0, "n_repeated_words")
 
 
 def repeated_spans(
@@ -85,14 +131,43 @@ def repeated_spans(
     ``known`` are spans whose bytes also start earlier in the corpus. No window inside one of them
     can be a first occurrence, so those windows are left out of both the search and the result.
     """
+    return _search(docs, _byte_window(min_bytes), keep_first, store, bucket_limit, known)
+
+
+def _byte_window(min_bytes: int) -> _Window:
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
+    return _Window(min_bytes)
+
+
+def _word_window(passage_words: int) -> _Window:
+    if passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
+    return _Window(passage_words, 8, _word_hashes)
+
+
+def _word_hashes(texts: pa.Array) -> TextBlock:
+    """The 64-bit hashes of each text's words, followed by a zero in place of the line feed."""
+    block = TextBlock.of(texts)
+    starts, ends, offsets = block.words()
+    hashes = np.insert(hash_spans(block.raw, starts, ends), offsets[1:], 0)
+    return TextBlock(hashes.tobytes(), offsets + np.arange(len(offsets)))
+
+
+def _search(
+    docs: DataFrame,
+    window: _Window,
+    keep_first: bool,
+    store: Store,
+    bucket_limit: int,
+    known: DataFrame | None = None,
+) -> DataFrame:
     texts = keyed_texts(docs)
     if known is not None:
-        texts = _with_skips(texts, known, min_bytes, store)
+        texts = _with_skips(texts, known, window.size, store)
     with working_copies(docs.sparkSession, "anchors") as store_briefly:
-        stretches = recurring(store_briefly(_stretches(texts, min_bytes)), "bucket", store)
-    strip_width = _anchor_choices(min_bytes)
+        stretches = recurring(store_briefly(_stretches(texts, window)), "bucket", store)
+    strip_width = window.anchor_choices
     removals, sortable = [], []
     while True:
         firsts = store(first_occurrences(stretches, _IDENTITY))
@@ -100,7 +175,7 @@ def repeated_spans(
         crowds = firsts.groupBy("bucket").agg(F.count("*").alias("crowd"))
         rivals = lookup(firsts.drop("copies"), crowds.where(F.col("crowd") > 1), ["bucket"])
         if "bytes" not in rivals.columns:
-            rivals = _with_bytes(rivals, docs, store)
+            rivals = _with_bytes(rivals, docs, window, store)
         rivals = store(rivals)
         sortable.append(rivals.where(F.col("crowd") <= bucket_limit))
         crowded = rivals.where(F.col("crowd") > bucket_limit)
@@ -108,26 +183,22 @@ def repeated_spans(
         if crowded.isEmpty():
             break
         strip_width = math.ceil(strip_width / _STRIPS_PER_DIVISION)
-        stretches = _divided(crowded, strip_width, min_bytes)
-    removals.append(_matched_windows(union_all(sortable), min_bytes, keep_first, bucket_limit))
+        stretches = _divided(crowded, strip_width, window)
+    removals.append(_matched_windows(union_all(sortable), window, keep_first, bucket_limit))
     return union_all(removals)
 
 
-def _anchor_choices(min_bytes: int) -> int:
-    return min_bytes - min_bytes // 2 + 1
-
-
-def _with_skips(texts: DataFrame, known: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+def _with_skips(texts: DataFrame, known: DataFrame, size: int, store: Store) -> DataFrame:
     """Add ``skips``, the ranges in which the windows of the ``known`` spans start, or null."""
-    starts = known.withColumn("end", F.col("end") - min_bytes + 1)
+    starts = known.withColumn("end", F.col("end") - size + 1)
     skips = store(merged_spans(starts.where(F.col("end") > F.col("start"))))
     possible, others = screen(texts, skips, DOC_KEY)
     marked = lookup(possible, skips, DOC_KEY, "left", nulls_match=True)
     return union_all([marked, others]).withColumnRenamed("spans", "skips")
 
 
-def _window_starts(batch: pa.RecordBatch, block: TextBlock, min_bytes: int) -> np.ndarray:
-    windows = ranges(block.offsets[:-1], np.maximum(np.diff(block.offsets) - min_bytes, 0))
+def _window_starts(batch: pa.RecordBatch, block: TextBlock, size: int) -> np.ndarray:
+    windows = ranges(block.offsets[:-1], np.maximum(np.diff(block.offsets) - size, 0))
     if "skips" not in batch.schema.names:
         return windows
     skips, counts = batch["skips"].flatten(), batch["skips"].value_lengths().fill_null(0)
@@ -137,19 +208,20 @@ def _window_starts(batch: pa.RecordBatch, block: TextBlock, min_bytes: int) -> n
     return windows[wanted[windows]]
 
 
-def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _stretches(texts: DataFrame, window: _Window) -> DataFrame:
     """Cover all windows but the ``skips`` with stretches. ``anchor`` counts from their start."""
+    size, unit, spell = window
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches, _BLOCK_BYTES):
-            block = TextBlock.of(batch["text"])
-            windows = _window_starts(batch, block, min_bytes)
-            anchors = _least_ahead(block.raw, _anchor_choices(min_bytes))[windows]
+            block = spell(batch["text"])
+            windows = _window_starts(batch, block, size)
+            anchors = _least_ahead(block.raw, unit, window.anchor_choices)[windows]
             opens = run_starts(anchors) | run_starts(windows - np.arange(len(windows)))
-            starts, ends = windows[opens], windows[np.roll(opens, -1)] + min_bytes
+            starts, ends = windows[opens], windows[np.roll(opens, -1)] + size
             anchors = anchors[opens].astype(np.int64)
             rows = np.searchsorted(block.offsets, starts, "right") - 1
-            buckets = hash_spans(block.raw, anchors, anchors + min_bytes // 2)
+            buckets = hash_spans(block.raw, anchors * unit, (anchors + size // 2) * unit)
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(rows) for name in DOC_KEY},
@@ -157,16 +229,17 @@ def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
                     "end": ends - block.offsets[rows],
                     "anchor": anchors - starts,
                     "bucket": buckets.view(np.int64),
-                    "digest": hash_spans(block.raw, starts, ends).view(np.int64),
+                    "digest": hash_spans(block.raw, starts * unit, ends * unit).view(np.int64),
                 }
             )
 
     return texts.mapInArrow(cover, _STRETCH)
 
 
-def _least_ahead(raw: bytes, width: int) -> np.ndarray:
+def _least_ahead(raw: bytes, symbol_bytes: int, width: int) -> np.ndarray:
     """Of each ``width`` consecutive positions, the first whose next eight bytes hash least."""
-    ranked = mix(integers_at(raw, 8)[: len(raw)]) << 32 | np.arange(len(raw), dtype=np.uint64)
+    hashes = mix(integers_at(raw, 8)[: len(raw) : symbol_bytes])
+    ranked = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
@@ -175,7 +248,7 @@ def _least_ahead(raw: bytes, width: int) -> np.ndarray:
     return ranked.astype(np.uint32)
 
 
-def _with_bytes(stretches: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+def _with_bytes(stretches: DataFrame, docs: DataFrame, window: _Window, store: Store) -> DataFrame:
     """Fetch each stretch's ``bytes``. A text crosses the network once, however many it holds."""
     fields = [name for name in stretches.columns if name not in DOC_KEY]
     wanted = stretches.groupBy(*DOC_KEY).agg(F.collect_list(F.struct(*fields)).alias("wanted"))
@@ -183,10 +256,10 @@ def _with_bytes(stretches: DataFrame, docs: DataFrame, store: Store) -> DataFram
 
     def slice_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
-            block, parts = TextBlock.of(batch["text"]), batch["wanted"].flatten()
+            block, parts = window.spell(batch["text"]), batch["wanted"].flatten()
             rows = owners_of(offsets_of(batch["wanted"].value_lengths().to_numpy()))
-            starts = block.offsets[rows] + parts.field("start").to_numpy()
-            ends = block.offsets[rows] + parts.field("end").to_numpy()
+            starts = (block.offsets[rows] + parts.field("start").to_numpy()) * window.symbol_bytes
+            ends = (block.offsets[rows] + parts.field("end").to_numpy()) * window.symbol_bytes
             yield pa.record_batch(
                 {
                     **{name: batch[name].take(rows) for name in DOC_KEY},
@@ -199,22 +272,27 @@ def _with_bytes(stretches: DataFrame, docs: DataFrame, store: Store) -> DataFram
     return texts.mapInArrow(slice_texts, schema)
 
 
-def _divided(stretches: DataFrame, width: int, min_bytes: int) -> DataFrame:
+def _divided(stretches: DataFrame, width: int, window: _Window) -> DataFrame:
     """Cut stretches into strips of windows by the anchor's offset, and give them finer buckets.
 
-    All windows of a strip contain the same core, only ``width - 1`` bytes short of a whole window.
+    All windows of a strip contain the same core, only ``width - 1`` symbols short of a window.
     Where the core lies follows from a window's content, so equal windows still meet.
     """
+    size, unit = window.size, window.symbol_bytes
+
+    def symbols(start: Column, count: Column | int) -> Column:
+        return F.substring("bytes", (start * unit + 1).cast("int"), count * unit)
+
     anchor, nearest = F.col("anchor"), F.col("strip") * width
-    last_anchor = anchor - (F.length("bytes") - min_bytes)
+    last_anchor = anchor - (F.col("end") - F.col("start") - size)
     strips = F.sequence(F.floor(last_anchor / width), F.floor(anchor / width))
     first, last = F.least(anchor, nearest + width - 1), F.greatest(last_anchor, nearest)
-    strip = F.substring("bytes", (anchor - first + 1).cast("int"), first - last + min_bytes)
-    core = F.substring("bytes", (anchor - nearest + 1).cast("int"), min_bytes - width + 1)
+    strip = symbols(anchor - first, first - last + size)
+    core = symbols(anchor - nearest, size - width + 1)
     return stretches.withColumn("strip", F.explode(strips)).select(
         *DOC_KEY,
         (F.col("start") + anchor - first).alias("start"),
-        (F.col("start") + anchor - last + min_bytes).alias("end"),
+        (F.col("start") + anchor - last + size).alias("end"),
         first.alias("anchor"),
         F.xxhash64(core, "strip").alias("bucket"),
         F.xxhash64(strip).alias("digest"),
@@ -223,23 +301,26 @@ def _divided(stretches: DataFrame, width: int, min_bytes: int) -> DataFrame:
 
 
 def _matched_windows(
-    stretches: DataFrame, min_bytes: int, keep_first: bool, per_array: int
+    stretches: DataFrame, window: _Window, keep_first: bool, per_array: int
 ) -> DataFrame:
     """Sort the suffixes of whole buckets together, and return the spans that match others."""
+    size, unit = window.size, window.symbol_bytes
+    depth = size * unit
 
     def match(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in (*DOC_KEY, "start")])
         block = TextBlock.of(group["bytes"])
-        counts = np.diff(block.offsets) - min_bytes
-        suffixes = suffix_array(block.raw, ranges(block.offsets[:-1], counts), min_bytes)
-        matched = longest_previous_factors(suffixes) >= min_bytes
+        counts = (np.diff(block.offsets) - 1) // unit - size + 1
+        steps = ranges(np.zeros_like(counts), counts) * unit
+        suffixes = suffix_array(block.raw, np.repeat(block.offsets[:-1], counts) + steps, depth)
+        matched = longest_previous_factors(suffixes) >= depth
         if not keep_first:
-            matched |= longest_next_factors(suffixes) >= min_bytes
+            matched |= longest_next_factors(suffixes) >= depth
         rows = owners_of(offsets_of(counts))[matched]
         positions = ranges(group["start"].to_numpy(), counts)[matched]
         opens = run_starts(rows) | run_starts(positions - np.arange(len(positions)))
         spans = group.select(DOC_KEY).take(rows[opens]).append_column("start", [positions[opens]])
-        return spans.append_column("end", [positions[np.roll(opens, -1)] + min_bytes])
+        return spans.append_column("end", [positions[np.roll(opens, -1)] + size])
 
     array = F.pmod("bucket", F.lit(stretches.count() // per_array + 1))
     # Repeated rows fetched the same stretch once each.

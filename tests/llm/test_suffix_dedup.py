@@ -35,6 +35,20 @@ def brute_force(texts, size, keep_first):
         yield runs_of(removed.tolist()), np.frombuffer(raw, np.uint8)[~removed].tobytes()
 
 
+def repeated_word_counts(texts, size, keep_first):
+    """How many words of each text lie in a repeated run of ``size`` words."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[words[i : i + size] for i in range(len(words) - size + 1)] for words in split]
+    counts, seen = Counter(window for its in windows for window in its), set()
+    for words, its_windows in zip(split, windows):
+        repeated = np.zeros(len(words), bool)
+        for start, window in enumerate(its_windows):
+            if window in seen if keep_first else counts[window] > 1:
+                repeated[start : start + size] = True
+            seen.add(window)
+        yield int(repeated.sum())
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab\0", min_size=6, max_size=80), st.integers(1, 6))
 def test_factors_equal_comparing_every_two_suffixes(text, depth):
@@ -70,6 +84,45 @@ def test_removals_equal_brute_force(spark, chance, size, keep_first, bucket_limi
     )
 
 
+@pytest.mark.parametrize(
+    ("size", "keep_first", "bucket_limit"), [(51, False, 512), (20, True, 3), (2, False, 3)]
+)
+def test_repeated_words_equal_brute_force(spark, chance, size, keep_first, bucket_limit):
+    def letters(count, alphabet="ab"):
+        return " ".join(chance.choices(alphabet, k=count))
+
+    passage, exact, one_short = (prose(chance, count) for count in (120, size, size - 1))
+    halves = [prose(chance, size // 2), prose(chance, size - size // 2)]
+    texts = [f"{letters(chance.randrange(30))} {passage} {letters(9)}" for _ in range(40)]
+    texts += [edited(chance, passage, 1) for _ in range(10)]
+    texts += [f"1 {exact} 2", f"3 {exact} 4", f"5 {one_short} 6", f"7 {one_short} 8"]
+    texts += ["z " * (size + 1), "y " * size, "w x " * size, letters(3000, "aaaaaaab"), None, " "]
+    chance.shuffle(texts)
+    texts += [*halves, " ".join(halves)]
+    docs = documents(spark, list(enumerate(texts)))
+    cut = remove_repeated_substrings(docs, 400, keep_first, bucket_limit, passage_words=size)
+    rows = cut.orderBy("doc_id").collect()
+    counts = list(repeated_word_counts(texts, size, keep_first))
+    assert [row.n_repeated_words for row in rows] == counts
+    assert [(tuple(map(tuple, row.spans)), row.kept or b"") for row in rows] == list(
+        brute_force(texts, 400, keep_first)
+    )
+
+
+def test_the_report_counts_repeated_passages_too_short_to_remove(spark, tmp_path):
+    over_fifty, fifty = [f"a{i}" for i in range(51)], [f"b{i}" for i in range(50)]
+    texts = [
+        " ".join(["one", *over_fifty, "two"]),
+        " \n".join(["three", *over_fifty]),
+        " ".join(["four", *fifty, "five"]),
+        " ".join(["six", *fifty, "seven"]),
+    ]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_substring_report(spark, str(tmp_path))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+    assert bag(report, "doc_id", "n_removed", "n_repeated_words") == Counter(expected)
+
+
 def test_odd_rows_stay_and_a_copy_without_an_id_comes_last(spark, chance):
     odd, copied = odd_rows(chance), prose(chance, 100)
     copies = [(None, copied + "ñ"), (5, copied + "é")]
@@ -82,12 +135,16 @@ def test_the_report_removes_all_copies_including_repeated_rows(spark, chance, te
     sample = read_documents(spark, str(test_data / "sf0.001")).select("doc_id", "text").collect()
     rows = [*odd_rows(chance), *map(tuple, sample)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    expected = Counter()
+    expected, counts = Counter(), repeated_word_counts([t for _, t in rows], 51, False)
     for (doc_id, text), (spans, kept) in zip(rows, brute_force([t for _, t in rows], 400, False)):
         size, digest = len((text or "").encode()), hashlib.sha256(kept).hexdigest()
-        expected[doc_id, size, size - len(kept), len(spans), digest] += 1
+        expected[doc_id, size, size - len(kept), len(spans), digest, next(counts)] += 1
     assert bag(repeated_substring_report(spark, str(tmp_path))) == expected
 
 
 def test_no_documents(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
+
+
+def test_no_documents_to_count_passages_in(spark):
+    assert remove_repeated_substrings(documents(spark, []), passage_words=51).isEmpty()
